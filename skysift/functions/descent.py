@@ -1,0 +1,73 @@
+"""One pass of mini-batch gradient descent over one shard of training rows, inside a task."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from skysift.functions.layers import Layer, apply_layer
+
+# Decay rates of Adam's two running moments (Kingma and Ba, 2015).
+_MOMENTUM, _SMOOTHING = 0.9, 0.999
+
+
+def dense_layers(parameters: np.ndarray, widths: Sequence[int]) -> list[Layer]:
+    """Views of a flat parameter vector as dense layers of those widths, ending in a softmax."""
+    layers, start = [], 0
+    for n_in, n_out in zip(widths, widths[1:]):
+        block = parameters[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
+        layers.append(Layer("dense", block[:-1], block[-1]))
+        start += block.size
+    return [*layers[:-1], layers[-1]._replace(kind="softmax")]
+
+
+def initial_parameters(widths: Sequence[int], seed: int) -> np.ndarray:
+    """Random hidden layers under an output layer that finds every class equally likely."""
+    random = np.random.default_rng(seed)
+    parameters = np.zeros(sum((a + 1) * b for a, b in zip(widths, widths[1:])), np.float32)
+    for layer in dense_layers(parameters, widths)[:-1]:
+        layer.weights[:] = random.normal(0, np.sqrt(2 / len(layer.weights)), layer.weights.shape)
+    return parameters
+
+
+def descend(
+    start: np.ndarray,
+    widths: Sequence[int],
+    batches: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]],
+    learning_rate: float,
+    dropout: float,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """The parameters after one Adam step per batch of inputs, label indices and row weights."""
+    parameters = start.copy()
+    gradient, mean, variance = np.zeros((3, len(start)), start.dtype)
+    layers, slopes = dense_layers(parameters, widths), dense_layers(gradient, widths)
+    for step, batch in enumerate(batches, 1):
+        fill_gradient(layers, slopes, *batch, dropout, random)
+        mean += (1 - _MOMENTUM) * (gradient - mean)
+        variance += (1 - _SMOOTHING) * (gradient * gradient - variance)
+        rate = learning_rate * (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
+        parameters -= rate * mean / (np.sqrt(variance) + 1e-8)
+    return parameters
+
+
+def fill_gradient(
+    layers: Sequence[Layer],
+    slopes: Sequence[Layer],
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    dropout: float,
+    random: np.random.Generator,
+) -> None:
+    """Write the derivative of the batch's mean weighted cross-entropy into ``slopes``."""
+    outputs = [inputs]
+    for layer in layers[:-1]:
+        hidden = apply_layer(layer, outputs[-1])
+        kept = random.random(hidden.shape, np.float32) >= dropout
+        outputs.append(hidden * kept / (1 - dropout))
+    error = apply_layer(layers[-1], outputs[-1])
+    error[np.arange(len(labels)), labels] -= 1
+    error *= weights[:, None] / len(labels)
+    for layer, slope, before in reversed(list(zip(layers, slopes, outputs))):
+        slope.weights[:], slope.bias[:] = before.T @ error, error.sum(axis=0)
+        error = (error @ layer.weights.T) * (before > 0) / (1 - dropout)

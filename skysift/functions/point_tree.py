@@ -1,0 +1,88 @@
+"""Median splits over unit vectors: they tile the sky evenly and search one tile inside a task."""
+
+import numpy as np
+
+_QUERIES_AT_ONCE = 2048
+
+Boxes = list[tuple[np.ndarray, np.ndarray]]
+
+
+def _squared_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors[..., 0] ** 2 + vectors[..., 1] ** 2 + vectors[..., 2] ** 2
+
+
+def nest_boxes(low: np.ndarray, high: np.ndarray) -> Boxes:
+    """The bounding boxes of every level, root first, from those of the leaves."""
+    levels = [(low, high)]
+    while len(low) > 1:
+        low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+        levels.insert(0, (low, high))
+    return levels
+
+
+def leaves_in_reach(
+    boxes: Boxes, queries: np.ndarray, reach: np.ndarray, landmarks: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and leaf whose box lies within the query's squared ``reach``.
+
+    With ``landmarks``, one real point per leaf, the reach shrinks to the nearest one passed on
+    the way down.
+    """
+    reach = reach.copy()
+    query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+    for level, (low, high) in enumerate(boxes):
+        if level:
+            query, node = np.repeat(query, 2), (2 * node[:, None] + [0, 1]).ravel()
+        at = queries[query]
+        if landmarks is not None:
+            landmark = landmarks[(2 * node + 1) * len(landmarks) >> (level + 1)]
+            np.minimum.at(reach, query, _squared_length(landmark - at))
+        gap = np.maximum(np.maximum(low[node] - at, at - high[node]), 0)
+        near = _squared_length(gap) <= reach[query]
+        query, node = query[near], node[near]
+    return query, node
+
+
+class PointTree:
+    """``points`` halved ``depth`` times along their widest axis, into leaves of equal size."""
+
+    def __init__(self, points: np.ndarray, depth: int):
+        n_leaves = 1 << depth
+        members = np.resize(np.arange(len(points)), -(-len(points) // n_leaves) * n_leaves)
+        self.points, self.splits = points, []
+        for level in range(depth):
+            members = members.reshape(1 << level, -1)
+            axis = np.ptp(points.T[:, members], axis=2).argmax(axis=0)
+            half = members.shape[1] // 2
+            halves = np.argpartition(points[members, axis[:, None]], half, axis=1)
+            members = np.take_along_axis(members, halves, axis=1)
+            self.splits.append((axis, points[members[:, half], axis]))
+        self.members = np.sort(members.reshape(n_leaves, -1), axis=1)
+        self.boxes = nest_boxes(points[self.members].min(axis=1), points[self.members].max(axis=1))
+        self.landmarks = points[self.members[:, 0]]
+
+    def leaf_of(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf on whose side of every split each query falls."""
+        rows, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+        for axis, cut in self.splits:
+            node = 2 * node + (queries[rows, axis[node]] >= cut[node])
+        return node
+
+    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of each query's nearest point, the lowest on ties, and the squared distance."""
+        index, distance = np.empty(len(queries), np.int64), np.empty(len(queries))
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            some = queries[part]
+            _, reach = self._best_in_leaf(some, self.leaf_of(some))
+            query, leaf = leaves_in_reach(self.boxes, some, reach, self.landmarks)
+            found, squared = self._best_in_leaf(some[query], leaf)
+            best = np.lexsort((found, squared, query))[np.searchsorted(query, np.arange(len(some)))]
+            index[part], distance[part] = found[best], squared[best]
+        return index, distance
+
+    def _best_in_leaf(self, queries: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        members = self.members[leaf]
+        squared = _squared_length(self.points[members] - queries[:, None])
+        best = np.arange(len(leaf)), squared.argmin(axis=1)
+        return members[best], squared[best]
