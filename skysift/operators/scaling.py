@@ -44,14 +44,20 @@ class Scaler:
     centres: tuple[float, ...]
     spreads: tuple[float, ...]
 
+    def __post_init__(self):
+        if not all(map(math.isfinite, self.centres + self.spreads)):
+            raise ModelError("the scaler holds values that are not finite")
+
     def __add__(self, other: "Scaler") -> "Scaler":
         """The scaler of both vectors, one after the other."""
         return Scaler(*(mine + theirs for mine, theirs in zip(astuple(self), astuple(other))))
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
-        """The scaler that gives these rows mean 0 and deviation 1."""
-        return cls.from_table(scaler_table(rows, feature_vector(features), features), features)
+        """The scaler that gives these rows mean 0 and deviation 1; without rows, the identity."""
+        table = scaler_table(rows, feature_vector(features), features)
+        found = {row.feature: (row.centre, row.spread) for row in collect_bounded(table, "features")}
+        return cls(tuple(features), *zip(*(found.get(name, (0.0, 1.0)) for name in features)))
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str] | None = FEATURES) -> "Scaler":
@@ -62,8 +68,6 @@ class Scaler:
         names = tuple(row.feature for row in rows)
         if missing := [name for name in features or () if name not in names]:
             raise ModelError(f"the scaler lacks the features {missing}")
-        if not all(math.isfinite(row.centre) and math.isfinite(row.spread) for row in rows):
-            raise ModelError("the scaler holds values that are not finite")
         return cls(names, tuple(r.centre for r in rows), tuple(r.spread or 1.0 for r in rows))
 
     def to_table(self, spark: SparkSession) -> DataFrame:

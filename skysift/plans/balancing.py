@@ -74,3 +74,6 @@ def _store_balanced(
     stored = workspace.write(f"sets/{name}", balanced.withColumn("weight", F.lit(1.0)))
     workspace.report(name, **balance_summary(class_sizes))
     return stored.where("synthetic_no IS NOT NULL").select(*synthetic.columns)
+
+
+JOBS = (minority_neighbours, minority_neighbours_approx, oversample_images, oversample_fusion)

@@ -203,3 +203,19 @@ def class_gallery(
     drawn = settle(splitting.sample_classes(shown, "objid", size, seed))
     gallery = rgb_composites(images_of(cutouts, drawn)).join(drawn, "objid")
     return gallery.select(LABEL, "sample_no", "objid", "rgb")
+
+
+JOBS = (
+    feature_store_build,
+    label_encoding,
+    stratified_split,
+    split_class_weights,
+    scaler_fit,
+    saved_scaler_apply,
+    scaled_training_sets,
+    image_label_lookup,
+    fusion_training_sets,
+    epoch_batches,
+    sample_per_class,
+    class_gallery,
+)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.numeric import all_finite, finite
 from skysift.operators import density, profile
-from skysift.operators.execution import records, run_together, settle
+from skysift.operators.execution import local_table, records, run_together, settle
 from skysift.operators.features import complete_rows, measured_rows, with_derived
 from skysift.operators.quantiles import exact_quantiles
 from skysift.operators.ranking import first_rows
@@ -159,8 +159,13 @@ def class_summary(catalog: DataFrame) -> DataFrame:
         *(F.avg(finite(colour)).alias(name) for name, colour in SUMMARY_COLOURS.items()),
     )
     leading = figures.drop("is_total", *SUMMARY_COLOURS).columns
-    joined = figures.join(medians, group, "left")
-    return joined.select(*leading, "redshift_median", *SUMMARY_COLOURS)
+    always = local_table(catalog.sparkSession, [(True, "ALL")], f"is_total boolean, {LABEL} string")
+    return (
+        figures.join(always, group, "full")
+        .fillna({"n_rows": 0, "n_missing_cells": 0})
+        .join(medians, group, "left")
+        .select(*leading, "redshift_median", *SUMMARY_COLOURS)
+    )
 
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -201,3 +206,22 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     writes = [partial(write, null_profile, workspace.root), *(partial(write, t) for t in tables)]
     return run_together(spark, summarise, report_shape, *writes)[0]
+
+
+JOBS = (
+    exploration_report,
+    catalog_overview,
+    catalog_head,
+    class_distribution,
+    catalog_describe,
+    null_profile,
+    feature_stats,
+    redshift_histogram,
+    class_histograms,
+    redshift_density_curve,
+    class_boxplots,
+    correlation_pairwise,
+    correlation_listwise,
+    class_density_grids,
+    color_concentration_quadrants,
+)

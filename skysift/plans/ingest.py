@@ -121,3 +121,13 @@ def image_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     n_skipped = n_files - n_unreadable - seen.get["n_added"]
     workspace.report("image_merge", **seen.get, n_skipped=n_skipped, n_unreadable=n_unreadable)
     return workspace.read(IMAGE_STORE)
+
+
+JOBS = (
+    vote_file_ingest,
+    catalog_text_ingest,
+    image_file_inventory,
+    image_file_decode,
+    frame_file_decode,
+    image_store_merge,
+)

@@ -108,3 +108,13 @@ def heatmap_gallery(
     maps = enlarge_heatmaps(activation_maps(_both_inputs(chosen, examples), network).drop("probs"))
     gallery = rgb_composites(chosen).join(maps, "objid").join(examples, "objid")
     return gallery.select(LABEL, "example_no", "objid", "y_pred", "rgb", "heatmap")
+
+
+JOBS = (
+    score_tabular_saved_model,
+    score_image_saved_model,
+    score_fusion_saved_model,
+    class_activation_maps,
+    image_activation_maps,
+    heatmap_gallery,
+)
