@@ -58,45 +58,61 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--out-dir", help="folder to keep tables and reports in")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+        for parameter in _keyword_parameters(job):
+            if dataclasses.is_dataclass(parameter.default):
+                for field in dataclasses.fields(parameter.default):
+                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+            else:
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    required = default is inspect.Parameter.empty
     if kind is bool:
-        command.add_argument(flag, action="store_true")
-        return
-    required = parameter.default is parameter.empty
-    command.add_argument(
-        flag,
-        type=(typing.get_args(kind) or [kind])[0],
-        nargs="+" if typing.get_origin(kind) is tuple else None,
-        required=required,
-        default=parameter.default,
-        help="required" if required else f"default: {parameter.default}",
-    )
+        form = {"action": argparse.BooleanOptionalAction}
+    else:
+        many = typing.get_origin(kind) is tuple
+        form = {"type": (typing.get_args(kind) or [kind])[0], "nargs": "+" if many else None}
+    hint = "required" if required else f"default: {default}"
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, required=required, default=default, help=hint, **form)
+
+
+def _job_options(job: Callable, given: argparse.Namespace) -> dict:
+    """The job's keyword arguments; a dataclass is put together from the options of its fields."""
+    options = {}
+    for parameter in _keyword_parameters(job):
+        if dataclasses.is_dataclass(parameter.default):
+            fields = {name: getattr(given, name) for name in vars(parameter.default)}
+            options[parameter.name] = dataclasses.replace(parameter.default, **fields)
+        else:
+            options[parameter.name] = getattr(given, parameter.name)
+    return options
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job named on the command line and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    name, out_dir, n_shown = (options.pop(key) for key in ("job", "out_dir", "show"))
+    given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("skysift").setLevel(logging.INFO)
-    spark, job = build_session(), JOBS[name]
+    spark, job = build_session(), JOBS[given.job]
     try:
+        options = _job_options(job, given)
         if "out_dir" in inspect.signature(job).parameters:
-            result = job(spark, out_dir=out_dir, **options)
+            result = job(spark, given.data_dir, given.out_dir, **options)
         else:
-            result = job(spark, **options)
-            if out_dir:
-                result = Workspace(spark, out_dir).write(f"results/{name}", result)
-        if n_shown:
-            result.show(n_shown, truncate=40)
-    except JobError as error:
-        print(f"skysift {name}: {error}", file=sys.stderr)
+            result = job(spark, given.data_dir, **options)
+            if given.out_dir:
+                result = Workspace(spark, given.out_dir).write(f"results/{given.job}", result)
+        if given.show:
+            result.show(given.show, truncate=40)
+    except (JobError, ValueError) as error:
+        print(f"skysift {given.job}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -24,9 +24,9 @@ def finite(name: str) -> Column:
     return F.expr(f"if({_finite_sql(f'double({name})')}, double({name}), NULL)")
 
 
-def at_least(name: str, limit: float) -> Column:
+def at_least(name: str, limit: Column | float) -> Column:
     """``name >= limit``, except that NaN never passes."""
-    return F.expr(f"nanvl({name}, NULL) >= {float(limit)!r}D")
+    return (F.col(name) >= limit) & ~F.isnan(name)
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

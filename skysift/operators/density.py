@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.numeric import all_finite
 from skysift.operators.execution import broadcast_if_small, local_table
-from skysift.operators.profile import finite_values
+from skysift.operators.profile import finite_values, name_columns
 
 # Values are merged within 1/32 of the bandwidth, which moves a curve by far less than 0.1%.
 KERNEL_BINS_PER_BANDWIDTH = 32
@@ -36,11 +36,11 @@ def histograms(table: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()
 
     Empty bins are listed; groups with a null key or without finite values are not.
     """
-    group = [*by, "feature"]
-    values = finite_values(table, list(bins), by, "feature")
-    bin_counts = F.create_map(*(F.lit(part) for item in bins.items() for part in item))
+    group = [*by, "column_no"]
+    values = finite_values(table, list(bins), by)
+    n_bins = F.lit(list(bins.values()))[F.col("column_no")]
     ranges = values.groupBy(*group).agg(*_range_of("value")).dropna(subset=group)
-    ranges = broadcast_if_small(ranges.withColumn("n_bins", bin_counts[F.col("feature")]))
+    ranges = broadcast_if_small(ranges.withColumn("n_bins", n_bins))
     filled = values.join(ranges, group).select(
         *ranges.columns, _bin_of("value", "n_bins").alias("bin_no"), F.lit(1).alias("n")
     )
@@ -56,6 +56,7 @@ def histograms(table: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()
             "value_lo + (bin_no + 1) * (value_hi - value_lo) / n_bins AS bin_hi",
             "n_rows",
         )
+        .transform(name_columns, list(bins), "feature")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skysift.errors import JobError
-from skysift.sources.files import new_scratch_folder
+from skysift.sources.files import ensure_checkpoint_folder, new_scratch_folder
 from skysift.sources.workspace import parquet_options
 
 MAX_BROADCAST_ROWS = 100_000
@@ -39,6 +39,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeping the table's partitions as they are."""
+    ensure_checkpoint_folder(table.sparkSession)
+    return table.checkpoint()
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache ``table`` for the actions inside the block; lost blocks are recomputed."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.numeric import all_finite, finite, percent_half_even
+from skysift.functions.text import cells
 from skysift.operators.execution import broadcast_if_small, collect_bounded, local_table
 from skysift.operators.quantiles import QUARTILES, exact_quantiles
 
@@ -25,27 +26,32 @@ def value_counts(table: DataFrame, column: str) -> dict:
     return dict(sorted(map(tuple, rows), key=lambda row: (-row[1], str(row[0]))))
 
 
-def finite_values(
-    table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), name: str = "column_name"
-) -> DataFrame:
-    """The finite cells of ``columns`` in long form: ``by``, the column's ``name``, ``value``."""
-    doubles = table.selectExpr(*by, *(f"double({column}) AS {column}" for column in columns))
-    return doubles.unpivot(list(by), None, name, "value").where(all_finite(["value"]))
+def finite_values(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The finite cells of ``columns`` in long form: ``by``, ``column_no`` and ``value``."""
+    each = F.posexplode(cells(columns).cast("array<double>")).alias("column_no", "value")
+    return table.select(*by, each).where(all_finite(["value"]))
 
 
-def _moments() -> list[Column]:
-    return [
+def name_columns(summary: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Replace ``column_no`` by the column's ``name``, once the rows are few."""
+    named = summary.withColumn("column_no", cells(map(repr, columns))[F.col("column_no")])
+    return named.withColumnRenamed("column_no", name)
+
+
+def _summarise(values: DataFrame, *more: Column) -> DataFrame:
+    return values.groupBy("column_no").agg(
+        F.expr("count(*) AS n_values"),
         F.expr("avg(value) AS mean_value"),
         F.expr("stddev_samp(value) * int(min(value) < max(value)) AS std_value"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
-    ]
+        *more,
+    )
 
 
 def column_moments(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and extremes of each column that has finite values."""
-    values = finite_values(table, columns)
-    return values.groupBy("column_name").agg(F.count("*").alias("n_values"), *_moments())
+    return name_columns(_summarise(finite_values(table, columns)), columns, "column_name")
 
 
 def describe(table: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
@@ -57,13 +63,12 @@ def describe(table: DataFrame, columns: Sequence[str], rank_error: float = 0.0)
     values = finite_values(table, columns)
     if rank_error:
         sketch = F.percentile_approx("value", list(QUARTILES.values()), int(1 / rank_error) + 1)
-        quartiles = [sketch[at].alias(name) for at, name in enumerate(QUARTILES)]
-        count = F.count("*").alias("n_values")
-        found = values.groupBy("column_name").agg(count, *_moments(), *quartiles)
+        found = _summarise(values, *(sketch[at].alias(name) for at, name in enumerate(QUARTILES)))
     else:
-        found = exact_quantiles(values, ["column_name"], also=_moments())
-    names = local_table(table.sparkSession, zip(columns), "column_name string")
-    return names.join(found, "column_name", "left").selectExpr(
+        quartiles = exact_quantiles(values, ["column_no"]).drop("n_values")
+        found = _summarise(values).join(quartiles, "column_no")
+    every = local_table(table.sparkSession, enumerate(columns), "column_no int, column_name string")
+    return every.join(found, "column_no", "left").selectExpr(
         "column_name",
         "coalesce(n_values, 0) AS n_values",
         "mean_value",
@@ -101,8 +106,8 @@ def missing_values(table: DataFrame) -> DataFrame:
 
 def box_statistics(table: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Quartiles, whiskers and outlier count per non-null value of ``by`` and ``feature``."""
-    group = [by, "feature"]
-    values = finite_values(table.where(F.col(by).isNotNull()), columns, [by], "feature")
+    group = [by, "column_no"]
+    values = finite_values(table.where(F.col(by).isNotNull()), columns, [by])
     boxes = broadcast_if_small(exact_quantiles(values, group))
     value, reach = F.col("value"), WHISKER_REACH * (F.col("q75") - F.col("q25"))
     too_low, too_high = value < F.col("q25") - reach, value > F.col("q75") + reach
@@ -114,6 +119,7 @@ def box_statistics(table: DataFrame, columns: Sequence[str], by: str) -> DataFra
             F.greatest(F.max(F.when(~too_high, value)), "q75").alias("whisker_hi"),
             F.count_if(too_low | too_high).alias("n_outliers"),
         )
+        .transform(name_columns, columns, "feature")
     )
 
 

@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task. Here a mergeable
-sketch with a known rank error brackets each quantile, further passes tighten the bracket while
-it holds too many values, and only what is left inside is sorted. Each pass keeps about one value
-in 150, so a trillion values take four scans and small tables take two.
+Spark's ``percentile`` gathers every distinct value of a group in one task. Here values are first
+counted in bins on a logarithmic scale, which needs no range, and the counts say which bin holds
+each wanted rank. Further scans divide just those bins until they are small enough to sort. Each
+keeps about one value in four thousand, so a trillion values take three scans.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,93 +11,69 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.operators.execution import broadcast_if_small, settle
+from skysift.operators.execution import broadcast_if_small
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-GRID_STEPS = 1000
+BINS_PER_OCTAVE = 128
+BINS_PER_DIVISION = 4096
 MAX_SORTED_VALUES = 1_000_000
 
+# Added to the binary logarithm, this makes it positive for every double above 0.
+_OCTAVE_SHIFT = 1100
+
 
 def exact_quantiles(
-    values: DataFrame,
-    by: Sequence[str],
-    quantiles: Mapping[str, float] = QUARTILES,
-    also: Sequence[Column] = (),
+    values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Per group of the finite column ``value``: ``n_values``, ``also``, and each named quantile.
+    """Per group of the finite column ``value``: ``n_values`` and each named quantile.
 
-    The p-quantile interpolates linearly at zero-based position ``p * (n - 1)``. The aggregates
-    in ``also`` share the first scan. Group keys must not be null.
+    The p-quantile interpolates linearly at zero-based position ``p * (n - 1)``. Groups with a
+    null key are left out.
     """
-    sketched = values.groupBy(*by).agg(F.count("*").alias("n_values"), *also, _grid("value"))
-    summary_columns = sketched.columns[:-1]
-    opened = sketched.withColumn("p", F.explode(F.lit([*map(float, set(quantiles.values()))])))
-    opened = opened.selectExpr(
-        "*",
-        "p * (n_values - 1) AS place",
-        "double('-inf') AS low",
-        "double('inf') AS high",
-        "0 AS n_up_to_low",
-        "n_values AS n_inside",
-    )
-    first = settle(_tighten(opened))
-    brackets = broadcast_if_small(first.select(*by, "p", "place", "low", "high", "n_inside"))
-    while not brackets.where(F.col("n_inside") > MAX_SORTED_VALUES).isEmpty():
-        brackets = broadcast_if_small(_tighten(_sketch_inside(values, brackets, by)))
-    named = [F.max(F.when(F.col("p") == p, F.col("value"))).alias(q) for q, p in quantiles.items()]
-    found = _pick_inside(values, brackets, by).groupBy(*by).agg(*named)
-    summary = first.where(F.col("p") == min(quantiles.values())).select(*summary_columns)
-    return summary.join(found, list(by))
-
-
-def _grid(value: str) -> Column:
-    """Evenly spaced quantiles whose ranks are off by at most half a step."""
-    steps = ", ".join(f"{step / GRID_STEPS}D" for step in range(GRID_STEPS + 1))
-    return F.expr(f"percentile_approx({value}, array({steps}), {2 * GRID_STEPS}) AS grid")
-
-
-def _tighten(sketched: DataFrame) -> DataFrame:
-    """Move ``low`` and ``high`` to grid values that surely enclose both ranks around ``place``."""
-    rank = "(floor(place) - n_up_to_low)"
-    below = f"floor({rank} / n_inside * {GRID_STEPS}) - 1"
-    above = f"ceil(({rank} + 2) / n_inside * {GRID_STEPS}) + 1"
-    moved = {
-        "low": f"if(n_inside > 0 AND {below} >= 0, grid[least({below}, {GRID_STEPS})], low)",
-        "high": f"if(n_inside > 0 AND {above} <= {GRID_STEPS}, grid[greatest({above}, 0)], high)",
-        "n_inside": f"ceil(n_inside * 6 / {GRID_STEPS})",
-    }
-    tightened = sketched.withColumns({name: F.expr(sql) for name, sql in moved.items()})
-    return tightened.drop("grid", "n_up_to_low")
-
-
-def _sketch_inside(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count and sketch the values strictly inside each bracket, so ties at its ends drop out."""
-    inside = "value > low AND value < high"
-    return (
-        values.join(brackets, list(by))
-        .groupBy(*by, "p", "place", "low", "high")
-        .agg(
-            F.expr("count_if(value <= low) AS n_up_to_low"),
-            F.expr(f"count_if({inside}) AS n_inside"),
-            _grid(f"if({inside}, value, NULL)"),
-        )
+    places = {name: f"{float(p)!r}D * (n_values - 1)" for name, p in quantiles.items()}
+    ranks = ", ".join(f"floor({place}), ceil({place})" for place in places.values())
+    found = values_at_ranks(values, by, F.expr(f"array_distinct(array({ranks}))"))
+
+    def interpolated(name: str, place: str) -> Column:
+        lower, upper = (f"max(if(rank = {side}({place}), value, NULL))" for side in ("floor", "ceil"))
+        return F.expr(f"{lower} + ({place} - floor({place})) * ({upper} - {lower}) AS {name}")
+
+    return found.groupBy(*by, "n_values").agg(*(interpolated(*item) for item in places.items()))
+
+
+def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Column) -> DataFrame:
+    """Each group's ``value`` at every zero-based ``rank`` of an array made from ``n_values``."""
+    octaves = f"floor((log2(abs(value)) + {_OCTAVE_SHIFT}) * {BINS_PER_OCTAVE})"
+    bins = _count_bins(values, by, F.expr(f"if(value = 0, 0, signum(value) * {octaves})"))
+    wanted = (
+        bins.withColumn("n_values", F.sum("n_inside").over(Window.partitionBy(*by)))
+        .withColumn("rank", F.explode(ranks))
+        .withColumn("rank_inside", F.col("rank"))
     )
+    target = [*by, "n_values", "rank"]
+    brackets = broadcast_if_small(_holding_bins(wanted, target))
+
+    def divide(bin_no: str) -> DataFrame:
+        inside = values.join(brackets, list(by)).where("value BETWEEN low AND high")
+        return _holding_bins(_count_bins(inside, [*target, "rank_inside"], F.expr(bin_no)), target)
+
+    step = f"floor(try_divide(value - low, high - low) * {BINS_PER_DIVISION})"
+    while not brackets.where(f"n_inside > {MAX_SORTED_VALUES} AND low < high").isEmpty():
+        brackets = broadcast_if_small(divide(step))
+    return divide("value").select(*target, F.col("low").alias("value"))
 
 
-def _pick_inside(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sort the distinct values of each bracket, counting all lower ones as its lower end."""
-    bracket = [*by, "p", "place"]
-    so_far = F.sum("count").over(Window.partitionBy(*bracket).orderBy("value"))
+def _count_bins(values: DataFrame, group: Sequence[str], bin_no: Column) -> DataFrame:
+    """Per group and bin: ``low``, ``high``, ``n_inside``, and ``n_before`` in the lower bins."""
+    so_far = F.sum("n_inside").over(Window.partitionBy(*group).orderBy("low"))
     return (
-        values.join(brackets, list(by))
-        .where("value <= high")
-        .groupBy(*bracket, F.greatest("value", "low").alias("value"))
-        .count()
-        .withColumn("so_far", so_far)
-        .groupBy(*bracket)
-        .agg(
-            F.expr("min(if(so_far > floor(place), value, NULL)) AS lower"),
-            F.expr("min(if(so_far > ceil(place), value, NULL)) AS upper"),
-        )
-        .selectExpr(*by, "p", "lower + (place - floor(place)) * (upper - lower) AS value")
+        values.groupBy(*group, bin_no.alias("bin_no"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n_inside"))
+        .withColumn("n_before", so_far - F.col("n_inside"))
     )
+
+
+def _holding_bins(bins: DataFrame, target: Sequence[str]) -> DataFrame:
+    """For each target, the one bin that holds its rank, and the rank counted within that bin."""
+    moved = bins.selectExpr(*target, "low", "high", "n_inside", "rank_inside - n_before rank_inside")
+    return moved.where("rank_inside >= 0 AND rank_inside < n_inside")

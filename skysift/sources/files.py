@@ -56,19 +56,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make a folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_checkpoint_root(spark).rstrip('/')}/skysift-{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_folder(spark).rstrip('/')}/skysift-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder. Only a local session without one is given one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    if not root and not context.master.startswith("local"):
         raise JobError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skysift-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="skysift-"))
+    return root or context.getCheckpointDir()

@@ -7,10 +7,11 @@ each line is joined to the layout of its file's header and read by position.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skysift.functions.text import csv_fields, has_open_quote, parse_number, unquote
+from skysift.functions.text import csv_fields, has_open_quote, unquote
 from skysift.operators.ranking import first_per_key
 from skysift.operators.skew import salted_join
 from skysift.schemas import GALAXIES, VOTE_FRACTIONS
+from skysift.sources.catalog_text import with_types
 
 # Header name and table name of the columns that are read.
 VOTE_COLUMNS = {
@@ -19,7 +20,8 @@ VOTE_COLUMNS = {
     "decl": "vote_decl",
     **{name: name for name in (*VOTE_FRACTIONS, "total_votes")},
 }
-MISSING_TEXT = ("", "NaN")
+# Spellings of "no value": nothing or NaN.
+MISSING_PATTERN = "(?:|NaN)"
 
 
 def _line() -> Column:
@@ -56,33 +58,26 @@ def parse_vote_lines(lines: DataFrame) -> DataFrame:
     carry the reason in ``file_problem`` as well.
     """
     names = list(VOTE_COLUMNS.values())
-    texts = {
-        f"{name}_text": F.trim(unquote(F.expr(f"get(fields, places[{at}])")))
-        for at, name in enumerate(names)
-    }
-    values = {name: parse_number(f"{name}_text", GALAXIES[name].dataType) for name in names}
-    bad_values = " ".join(
-        f"WHEN {name} IS NULL AND {name}_text NOT IN {MISSING_TEXT} THEN 'unreadable {header}'"
-        for header, name in VOTE_COLUMNS.items()
-    )
+    texts = F.transform("places", lambda place: unquote(F.get("fields", place)))
     file_problem = F.when(F.col("n_fields").isNull(), "no header").otherwise(F.col("file_problem"))
+    split = (
+        salted_join(lines, file_layouts(lines), "file_name", "line_id", "left")
+        .where((F.trim(_line()) != "") & ((F.col("line_no") != 1) | file_problem.isNotNull()))
+        .withColumn("fields", csv_fields(_line()))
+        .withColumn("texts", texts)
+        .selectExpr("*", *(f"texts[{at}] AS {name}" for at, name in enumerate(names)))
+    )
     line_problem = (
         F.when(has_open_quote(F.col("fields")), "open quote")
         .when(F.size("fields") != F.col("n_fields"), "wrong number of fields")
-        .otherwise(F.expr(f"CASE {bad_values} WHEN vote_objid IS NULL THEN 'no id' END"))
+        .when(F.size("unreadable") > 0, F.concat(F.lit("unreadable "), F.col("unreadable")[0]))
+        .when(F.col("vote_objid").isNull(), "no id")
     )
-    return (
-        salted_join(lines, file_layouts(lines), "file_name", "line_id", "left")
-        .where((F.trim(_line()) != "") & ((F.col("line_no") != 1) | file_problem.isNotNull()))
-        .withColumn("fields", csv_fields(_line()))
-        .withColumns(texts)
-        .withColumns(values)
-        .select(
-            "file_name",
-            "line_no",
-            *names,
-            file_problem.alias("file_problem"),
-            F.coalesce(file_problem, line_problem).alias("problem"),
-            "line_text",
-        )
+    return with_types(split, [GALAXIES[name] for name in names], MISSING_PATTERN).select(
+        "file_name",
+        "line_no",
+        *names,
+        file_problem.alias("file_problem"),
+        F.coalesce(file_problem, line_problem).alias("problem"),
+        "line_text",
     )

@@ -18,9 +18,10 @@ def finite_column(rows: list[dict], name: str) -> np.ndarray:
     return values[np.isfinite(values)]
 
 
-@pytest.mark.parametrize(("grid_steps", "max_sorted"), [(1000, 1_000_000), (30, 100)])
-def test_quantiles_are_exact(spark, monkeypatch, grid_steps, max_sorted):
-    monkeypatch.setattr(quantiles, "GRID_STEPS", grid_steps)
+@pytest.mark.parametrize(("n_bins", "max_sorted"), [(128, 1_000_000), (4, 20)])
+def test_quantiles_are_exact(spark, monkeypatch, n_bins, max_sorted):
+    monkeypatch.setattr(quantiles, "BINS_PER_OCTAVE", n_bins)
+    monkeypatch.setattr(quantiles, "BINS_PER_DIVISION", n_bins)
     monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", max_sorted)
     rng = np.random.default_rng(2)
     groups = {
