@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, with the job's keyword parameters as options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import sys
