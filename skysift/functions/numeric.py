@@ -10,18 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _finite_sql(name: str) -> str:
-    return f"abs({name}) < double('inf')"
+def _is_finite_sql(name: str) -> str:
+    return f"abs(double({name})) < double('inf')"
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """True when none of the columns is null, NaN or infinite; never null."""
-    return F.expr(f"({' AND '.join(map(_finite_sql, names))}) IS TRUE")
+    return F.expr(f"({' AND '.join(map(_is_finite_sql, names))}) IS TRUE")
+
+
+def finite_sql(name: str) -> str:
+    """The SQL text of :func:`finite`."""
+    return f"if({_is_finite_sql(name)}, double({name}), NULL)"
 
 
 def finite(name: str) -> Column:
     """The column as a double where it is finite, null elsewhere."""
-    return F.expr(f"if({_finite_sql(f'double({name})')}, double({name}), NULL)")
+    return F.expr(finite_sql(name))
 
 
 def at_least(name: str, limit: Column | float) -> Column:

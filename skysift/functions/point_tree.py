@@ -1,9 +1,14 @@
-"""Median splits over unit vectors: they tile the sky evenly and search one tile inside a task."""
+"""Median splits over unit vectors: they tile the sky evenly and search one tile inside a task.
+
+Nodes are numbered within their level, so the children of node ``n`` are ``2n`` and ``2n + 1``.
+All queries descend together, one level per step, and all distances are squared.
+"""
 
 import numpy as np
 
 _QUERIES_AT_ONCE = 2048
 
+# Per level from the root down, the lower and the upper corner of each node's box.
 Boxes = list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -12,7 +17,7 @@ def _squared_length(vectors: np.ndarray) -> np.ndarray:
 
 
 def nest_boxes(low: np.ndarray, high: np.ndarray) -> Boxes:
-    """The bounding boxes of every level, root first, from those of the leaves."""
+    """The bounding boxes of every level, from the corners of the leaves."""
     levels = [(low, high)]
     while len(low) > 1:
         low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
@@ -23,7 +28,7 @@ def nest_boxes(low: np.ndarray, high: np.ndarray) -> Boxes:
 def leaves_in_reach(
     boxes: Boxes, queries: np.ndarray, reach: np.ndarray, landmarks: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and leaf whose box lies within the query's squared ``reach``.
+    """Pairs of query and leaf whose box lies within the query's ``reach``, ordered by query.
 
     With ``landmarks``, one real point per leaf, the reach shrinks to the nearest one passed on
     the way down.
@@ -33,12 +38,12 @@ def leaves_in_reach(
     for level, (low, high) in enumerate(boxes):
         if level:
             query, node = np.repeat(query, 2), (2 * node[:, None] + [0, 1]).ravel()
-        at = queries[query]
+        at = queries.take(query, axis=0)
         if landmarks is not None:
-            landmark = landmarks[(2 * node + 1) * len(landmarks) >> (level + 1)]
-            np.minimum.at(reach, query, _squared_length(landmark - at))
-        gap = np.maximum(np.maximum(low[node] - at, at - high[node]), 0)
-        near = _squared_length(gap) <= reach[query]
+            middle_leaf = (2 * node + 1) * len(landmarks) >> (level + 1)
+            np.minimum.at(reach, query, _squared_length(landmarks.take(middle_leaf, axis=0) - at))
+        outside = np.maximum(low.take(node, axis=0) - at, at - high.take(node, axis=0))
+        near = _squared_length(np.maximum(outside, 0)) <= reach[query]
         query, node = query[near], node[near]
     return query, node
 
@@ -48,18 +53,21 @@ class PointTree:
 
     def __init__(self, points: np.ndarray, depth: int):
         n_leaves = 1 << depth
+        # The first points are listed again until all leaves are equally full.
         members = np.resize(np.arange(len(points)), -(-len(points) // n_leaves) * n_leaves)
-        self.points, self.splits = points, []
+        by_axis = np.ascontiguousarray(points.T)
+        self.splits = []
         for level in range(depth):
             members = members.reshape(1 << level, -1)
-            axis = np.ptp(points.T[:, members], axis=2).argmax(axis=0)
+            axis = np.ptp(by_axis.take(members, axis=1), axis=2).argmax(axis=0)
             half = members.shape[1] // 2
-            halves = np.argpartition(points[members, axis[:, None]], half, axis=1)
+            halves = np.argpartition(by_axis[axis[:, None], members], half, axis=1)
             members = np.take_along_axis(members, halves, axis=1)
             self.splits.append((axis, points[members[:, half], axis]))
         self.members = np.sort(members.reshape(n_leaves, -1), axis=1)
-        self.boxes = nest_boxes(points[self.members].min(axis=1), points[self.members].max(axis=1))
-        self.landmarks = points[self.members[:, 0]]
+        self.leaf_points = points.take(self.members, axis=0)
+        self.boxes = nest_boxes(self.leaf_points.min(axis=1), self.leaf_points.max(axis=1))
+        self.landmarks = self.leaf_points[:, 0].copy()
 
     def leaf_of(self, queries: np.ndarray) -> np.ndarray:
         """The leaf on whose side of every split each query falls."""
@@ -69,20 +77,29 @@ class PointTree:
         return node
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each query's nearest point, the lowest on ties, and the squared distance."""
+        """Index of each query's nearest point, the lowest on ties, and the distance to it."""
         index, distance = np.empty(len(queries), np.int64), np.empty(len(queries))
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
-            some = queries[part]
-            _, reach = self._best_in_leaf(some, self.leaf_of(some))
-            query, leaf = leaves_in_reach(self.boxes, some, reach, self.landmarks)
-            found, squared = self._best_in_leaf(some[query], leaf)
-            best = np.lexsort((found, squared, query))[np.searchsorted(query, np.arange(len(some)))]
-            index[part], distance[part] = found[best], squared[best]
+            index[part], distance[part] = self._search(queries[part])
         return index, distance
 
+    def _search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take the best of each query's own leaf, then try the other leaves that could beat it."""
+        own_leaf = self.leaf_of(queries)
+        index, distance = self._best_in_leaf(queries, own_leaf)
+        query, leaf = leaves_in_reach(self.boxes, queries, distance, self.landmarks)
+        elsewhere = leaf != own_leaf[query]
+        query, leaf = query[elsewhere], leaf[elsewhere]
+        other_index, other_distance = self._best_in_leaf(queries[query], leaf)
+
+        query = np.concatenate([np.arange(len(queries)), query])
+        index, distance = np.append(index, other_index), np.append(distance, other_distance)
+        ranked = np.lexsort((index, distance, query))
+        best = ranked[np.searchsorted(query[ranked], np.arange(len(queries)))]
+        return index[best], distance[best]
+
     def _best_in_leaf(self, queries: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        members = self.members[leaf]
-        squared = _squared_length(self.points[members] - queries[:, None])
-        best = np.arange(len(leaf)), squared.argmin(axis=1)
-        return members[best], squared[best]
+        distances = _squared_length(self.leaf_points.take(leaf, axis=0) - queries[:, None])
+        best = distances.argmin(axis=1)
+        return self.members[leaf, best], distances[np.arange(len(leaf)), best]

@@ -17,19 +17,16 @@ def valid_position() -> Column:
     return F.col("ra").between(0, 360) & F.col("decl").between(-90, 90)
 
 
-def unit_vector(ra: str = "ra", decl: str = "decl") -> dict[str, Column]:
+def unit_vector() -> dict[str, Column]:
     """The position as a point on the unit sphere, where neither seam nor pole is special."""
-    parts = (
-        f"cos(radians({decl})) * cos(radians({ra}))",
-        f"cos(radians({decl})) * sin(radians({ra}))",
-        f"sin(radians({decl}))",
-    )
-    return {axis: F.expr(part) for axis, part in zip(AXES, parts)}
+    ra, decl = F.radians(F.col("ra") % 360), F.col("decl")
+    radius = _parallel_radius(decl)
+    return dict(zip(AXES, (radius * F.cos(ra), radius * F.sin(ra), F.sin(F.radians(decl)))))
 
 
-def canonical_ra() -> Column:
-    """``ra`` with one spelling per point: 360 becomes 0, and so does any ``ra`` at a pole."""
-    return F.expr("if(ra = 360 OR abs(decl) = 90, 0D, ra)")
+def _parallel_radius(decl: Column) -> Column:
+    """The cosine of ``decl``, in a form that is exactly 0 at a pole, where ``ra`` means nothing."""
+    return F.sin(F.radians(90 - F.abs(decl)))
 
 
 def chord(arcsec: float) -> float:
@@ -39,10 +36,10 @@ def chord(arcsec: float) -> float:
 
 def separation_arcsec(ra1: Column, decl1: Column, ra2: Column, decl2: Column) -> Column:
     """Great-circle distance by the haversine formula, which stays precise at small angles."""
-    turn = F.abs(ra2 - ra1)
+    turn = F.abs(ra2 % 360 - ra1 % 360)
     along = F.sin(F.radians(F.least(turn, 360 - turn)) / 2)
     across = F.sin(F.radians(decl2 - decl1) / 2)
-    haversine = across**2 + F.cos(F.radians(decl1)) * F.cos(F.radians(decl2)) * along**2
+    haversine = across**2 + _parallel_radius(decl1) * _parallel_radius(decl2) * along**2
     return F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine))) * (2 * ARCSEC_PER_RADIAN)
 
 

@@ -25,6 +25,11 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's guess at the table's size. It starts no job, and proves no bound."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Repartition a file scan if it would leave most cores idle. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

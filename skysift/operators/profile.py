@@ -1,12 +1,12 @@
-"""Summaries of columns: counts, missing values, moments, quantiles and correlations."""
+"""Summaries of columns: counts, missing values, moments and quartiles."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.functions.numeric import all_finite, finite, percent_half_even
-from skysift.functions.text import cells
+from skysift.functions.columns import as_array, name_at
+from skysift.functions.numeric import all_finite, finite_sql, percent_half_even
 from skysift.operators.execution import broadcast_if_small, collect_bounded, local_table
 from skysift.operators.quantiles import QUARTILES, exact_quantiles
 
@@ -28,13 +28,13 @@ def value_counts(table: DataFrame, column: str) -> dict:
 
 def finite_values(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The finite cells of ``columns`` in long form: ``by``, ``column_no`` and ``value``."""
-    each = F.posexplode(cells(columns).cast("array<double>")).alias("column_no", "value")
+    each = F.posexplode(as_array(columns).cast("array<double>")).alias("column_no", "value")
     return table.select(*by, each).where(all_finite(["value"]))
 
 
 def name_columns(summary: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Replace ``column_no`` by the column's ``name``, once the rows are few."""
-    named = summary.withColumn("column_no", cells(map(repr, columns))[F.col("column_no")])
+    named = summary.withColumn("column_no", name_at(columns, "column_no"))
     return named.withColumnRenamed("column_no", name)
 
 
@@ -87,15 +87,28 @@ def missing_flags(table: DataFrame) -> dict[str, str]:
     }
 
 
-def column_overview(table: DataFrame) -> DataFrame:
-    """Per column: its place, name and type, the table's rows and how many cells are missing."""
+def overview_aggregate(table: DataFrame) -> Column:
+    """The rows of :func:`column_overview` as one aggregate, which a write can also observe."""
     flags = missing_flags(table)
-    columns = ", ".join(
-        f"named_struct('column_no', {at}, 'column_name', '{name}', 'data_type', '{kind}', "
-        f"'n_rows', count(*), 'n_missing', count_if({flags[name]}))"
+    return as_array(
+        f"struct({at} AS column_no, '{name}' AS column_name, '{kind}' AS data_type,"
+        f" count(*) AS n_rows, count_if({flags[name]}) AS n_missing)"
         for at, (name, kind) in enumerate(table.dtypes)
     )
-    return table.selectExpr(f"inline(array({columns}))")
+
+
+def moments_aggregate(columns: Sequence[str]) -> Column:
+    """Mean, sample deviation and extremes of each column's finite values, as one aggregate."""
+    return as_array(
+        f"struct('{name}' AS column_name, avg({value}) AS mean_value, stddev({value}) AS std_value,"
+        f" min({value}) AS min_value, max({value}) AS max_value)"
+        for name, value in zip(columns, map(finite_sql, columns))
+    )
+
+
+def column_overview(table: DataFrame) -> DataFrame:
+    """Per column: its place, name and type, the table's rows and how many cells are missing."""
+    return table.agg(overview_aggregate(table).alias("columns")).select(F.inline("columns"))
 
 
 def missing_values(table: DataFrame) -> DataFrame:
@@ -123,39 +136,6 @@ def box_statistics(table: DataFrame, columns: Sequence[str], by: str) -> DataFra
     )
 
 
-def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of columns, over the rows where both are finite.
-
-    ``feature_a`` is the later column. The coefficient is null if either side is constant. Rows
-    fan out to the column pairs inside the scan's task, so only running moments are shuffled.
-    """
-    pairs = [(a, b) for a in range(len(columns)) for b in range(a)]
-    places = ", ".join(f"named_struct('a', {a}, 'b', {b})" for a, b in pairs)
-    coefficient = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    found = (
-        table.select(F.array(*map(finite, columns)).alias("cells"))
-        .selectExpr("cells", f"inline(array({places}))")
-        .selectExpr("a", "b", "cells[a] AS x", "cells[b] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("a", "b")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {coefficient}, NULL) AS r"),
-        )
-    )
-    names = local_table(
-        table.sparkSession,
-        [(a, b, columns[a], columns[b]) for a, b in pairs],
-        "a int, b int, feature_a string, feature_b string",
-    )
-    return names.join(found, ["a", "b"], "left").selectExpr(
-        "feature_a",
-        "feature_b",
-        "coalesce(n_rows, 0) AS n_rows",
-        "if(abs(r) > 1, signum(r), r) AS correlation",
-    )
-
-
 def round_columns(table: DataFrame, **decimals: int) -> DataFrame:
     """Round the named columns half to even, as printed reports do."""
     return table.withColumns({name: F.bround(name, places) for name, places in decimals.items()})

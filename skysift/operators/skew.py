@@ -1,4 +1,8 @@
-"""Joins and groups that stay balanced when one key holds a large share of the rows."""
+"""Joins and groups that stay balanced when one key holds a large share of the rows.
+
+Both remedies work alike: the rows of a large group are *dealt* into shares by a hash of their
+id, and the rows they have to meet are *copied* to every share.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from skysift.operators.execution import broadcast_if_small, task_count
+from skysift.operators.execution import broadcast_if_small, estimated_bytes, task_count
 
 # A table that one task could handle alone is not searched for hot keys.
 MIN_SKEWED_BYTES = 16 << 20
 MAX_HOT_KEYS = 1000
+# Shares land on tasks by hash, so they must be smaller than a task's load to even out.
+SHARES_PER_TASK = 4
+
+_LEFT_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def salted_join(
@@ -23,23 +31,50 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join on ``key``, dealing the rows of each hot left key out to several tasks.
 
-    ``left_id`` tells the left rows of a key apart; their partners are copied to every share.
-    ``how`` is an inner or left-sided join. With ``right_id`` an inner join also splits the
-    keys that are hot on the right.
+    ``left_id`` tells the left rows of a key apart, and ``how`` is an inner or left-sided join.
+    With ``right_id`` an inner join also splits the keys that are hot on the right.
     """
-    if how not in (("inner",) if right_id else ("inner", "left", "left_semi", "left_anti")):
+    if how not in (("inner",) if right_id else _LEFT_SIDED_JOINS):
         raise ValueError(f"a '{how}' join would repeat the copied rows")
+    hot_on_right = hot_keys(right, key) if right_id else {}
     salts = []
-    left_hot, right_hot = _hot_keys(left, key), _hot_keys(right, key) if right_id else {}
-    if left_hot:
-        left, right = _salt(left, right, _shares(key, left_hot), left_id, "left_salt")
+    if hot_on_left := hot_keys(left, key):
+        left, right = salt_keys(left, right, key, hot_on_left, left_id, "left_salt")
         salts.append("left_salt")
-    if right_hot:
-        right, left = _salt(right, left, _shares(key, right_hot), right_id, "right_salt")
+    if hot_on_right:
+        right, left = salt_keys(right, left, key, hot_on_right, right_id, "right_salt")
         salts.append("right_salt")
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
+def hot_keys(table: DataFrame, key: str) -> dict:
+    """The keys too common for one task, each with the number of shares it should be dealt into.
+
+    A frequent-items sketch finds them in one scan of the key column, without a shuffle.
+    """
+    if estimated_bytes(table) < MIN_SKEWED_BYTES:
+        return {}
+    n_rows, commonest = (
+        table.where(F.col(key).isNotNull())
+        .selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})")
+        .first()
+    )
+    share_rows = max(1.0, n_rows / (SHARES_PER_TASK * task_count(table.sparkSession)))
+    return {value: math.ceil(n / share_rows) for value, n in commonest or [] if n > share_rows}
+
+
+def salt_keys(
+    dealt: DataFrame, copied: DataFrame, key: str, hot: dict, row_id: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt`` to both sides of a join; it is 0 except for :func:`hot_keys`."""
+    if not hot:
+        return dealt.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
+    shares_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    is_hot = F.col(key).isin(list(hot))
+    n_shares = F.when(is_hot, F.element_at(shares_by_key, F.col(key))).otherwise(1)
+    return _deal(dealt, copied, n_shares, row_id, salt)
+
+
 def split_groups(
     rows: DataFrame,
     partners: DataFrame,
@@ -58,8 +93,9 @@ def split_groups(
         .agg(F.ceil(F.count("*") / max_rows).alias("n_chunks"))
         .where("n_chunks > 1")
     )
-    sides = (side.join(oversized, list(keys), "left") for side in (rows, partners))
-    rows, partners = _salt(*sides, F.coalesce("n_chunks", F.lit(1)), row_id, chunk)
+    rows = rows.join(oversized, list(keys), "left")
+    partners = partners.join(oversized, list(keys), "left")
+    rows, partners = _deal(rows, partners, F.coalesce("n_chunks", F.lit(1)), row_id, chunk)
     return rows.drop("n_chunks"), partners.drop("n_chunks")
 
 
@@ -68,28 +104,11 @@ def grouped_on_all_tasks(table: DataFrame, *keys: str) -> GroupedData:
     return table.repartition(task_count(table.sparkSession), *keys).groupBy(*keys)
 
 
-def _hot_keys(table: DataFrame, key: str) -> dict:
-    """Keys with more than one task's share of the rows, and how many tasks each would fill."""
-    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < MIN_SKEWED_BYTES:
-        return {}
-    total, commonest = (
-        table.where(F.col(key).isNotNull())
-        .selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})")
-        .first()
-    )
-    fair_share = max(1.0, total / task_count(table.sparkSession))
-    return {value: math.ceil(n / fair_share) for value, n in commonest or [] if n > fair_share}
-
-
-def _shares(key: str, hot: dict) -> Column:
-    return F.when(F.col(key).isin(list(hot)), max(hot.values())).otherwise(1)
-
-
-def _salt(
-    dealt: DataFrame, copied: DataFrame, shares: Column, row_id: str, name: str
+def _deal(
+    dealt: DataFrame, copied: DataFrame, n_shares: Column, row_id: str, share: str
 ) -> tuple[DataFrame, DataFrame]:
-    shares = shares.cast("bigint")
+    n_shares = n_shares.cast("bigint")
     return (
-        dealt.withColumn(name, F.pmod(F.xxhash64(F.lit(name), row_id), shares)),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), shares - 1))),
+        dealt.withColumn(share, F.pmod(F.xxhash64(F.lit(share), row_id), n_shares)),
+        copied.withColumn(share, F.explode(F.sequence(F.lit(0), n_shares - 1))),
     )

@@ -1,0 +1,113 @@
+"""Nearest-neighbour candidates where no grid of fixed cells works: in crowds and across voids.
+
+A bounded sample of the sites cuts the sky into tiles of equal population, however the sites
+clump. The nearest sampled site limits how far a point has to look, so it is sent only to the
+tiles whose bounding box is at least that close: usually just its own. The sample decides how
+evenly the work is shared, never the result.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from skysift.functions.arrays import extended_schema
+from skysift.functions.point_tree import Boxes, PointTree, leaves_in_reach, nest_boxes
+from skysift.functions.sphere import AXES
+from skysift.operators.execution import collect_bounded, local_table, materialize, observed
+from skysift.operators.skew import grouped_on_all_tasks, split_groups
+
+ROWS_PER_TILE = 250_000
+# Fewer sites are still cut into several tiles per core, down to this many sites in each.
+TILES_PER_CORE = 16
+MIN_ROWS_PER_TILE = 1000
+SAMPLES_PER_TILE = 64
+# At most 2 ** 15 tiles, which bounds the sample at two million positions.
+MAX_TILE_DEPTH = 15
+SITES_PER_LEAF = 8
+
+
+def tile_candidates(
+    points: DataFrame, sites: DataFrame, key: str, order: str, reach: float = math.inf
+) -> DataFrame:
+    """Each point with the nearest ``entry`` of every tile that could hold its nearest one.
+
+    Both tables carry unit vectors. ``key`` is unique among the points, and ``order`` is the field
+    of the struct ``entry`` that breaks ties. Tiles beyond the chord ``reach`` are not visited.
+    """
+    schema = StructType([*points.drop(*AXES).schema, sites.schema["entry"]])
+    # Of several entries at one position, only the first can ever win.
+    distinct = sites.groupBy(*AXES).agg(F.min_by("entry", f"entry.{order}").alias("entry"))
+    distinct, seen = observed(distinct, n_sites=F.count("*"))
+    sites = materialize(distinct)
+    if not seen.get["n_sites"]:
+        return local_table(points.sparkSession, [], schema)
+
+    def search_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        found = visitors.select(schema.names[:-1])
+        if not (len(visitors) and len(residents)):
+            return found[:0].append_column("entry", residents["entry"][:0])
+        residents = residents.take(pc.sort_indices(pc.struct_field(residents["entry"], order)))
+        tree = PointTree(_vectors(residents), (len(residents) // SITES_PER_LEAF).bit_length())
+        nearest, _ = tree.nearest(_vectors(visitors))
+        return found.append_column("entry", residents["entry"].take(nearest))
+
+    tiling = _sample_tiling(sites, seen.get["n_sites"])
+    sites = _with_own_tile(sites, tiling)
+    visits = materialize(_with_tiles_to_visit(points, tiling, _tile_boxes(sites, tiling), reach))
+    visits, sites = split_groups(visits, sites, ["tile"], key, ROWS_PER_TILE)
+    return (
+        grouped_on_all_tasks(visits, "tile", "chunk")
+        .cogroup(grouped_on_all_tasks(sites, "tile", "chunk"))
+        .applyInArrow(search_tile, schema.toNullable())
+    )
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in AXES])
+
+
+def _sample_tiling(sites: DataFrame, n_sites: int) -> PointTree:
+    """A tree over a sample of the sites; its leaves are the tiles."""
+    cores = sites.sparkSession.sparkContext.defaultParallelism
+    for_balance = min(TILES_PER_CORE * cores, max(cores, n_sites / MIN_ROWS_PER_TILE))
+    depth = min(MAX_TILE_DEPTH, math.ceil(math.log2(max(for_balance, n_sites / ROWS_PER_TILE))))
+    wanted = SAMPLES_PER_TILE << depth
+    sample = sites.select(*AXES).sample(min(1.0, wanted / n_sites), seed=0)
+    return PointTree(_vectors(sample.toArrow()), depth)
+
+
+def _with_own_tile(sites: DataFrame, tiling: PointTree) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def tile_of(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        return pa.array(tiling.leaf_of(np.column_stack([x, y, z])))
+
+    return sites.withColumn("tile", tile_of(*AXES))
+
+
+def _tile_boxes(sites: DataFrame, tiling: PointTree) -> Boxes:
+    """The bounding boxes of all sites of each tile; an empty tile is out of every reach."""
+    n_tiles = len(tiling.members)
+    corners = sites.groupBy("tile").agg(F.array(*map(F.min, AXES)), F.array(*map(F.max, AXES)))
+    low, high = np.full((n_tiles, len(AXES)), np.inf), np.full((n_tiles, len(AXES)), -np.inf)
+    for tile, least, greatest in collect_bounded(corners, "sky tiles", n_tiles):
+        low[tile], high[tile] = least, greatest
+    return nest_boxes(low, high)
+
+
+def _with_tiles_to_visit(
+    points: DataFrame, tiling: PointTree, boxes: Boxes, reach: float
+) -> DataFrame:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            queries = _vectors(batch)
+            _, to_sample = tiling.nearest(queries)
+            query, tile = leaves_in_reach(boxes, queries, np.minimum(to_sample, reach**2))
+            yield batch.take(query).append_column("tile", pa.array(tile))
+
+    return points.mapInArrow(route, extended_schema(points, points.columns, "tile bigint"))

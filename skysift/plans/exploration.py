@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.numeric import all_finite, finite
 from skysift.operators import density, profile
+from skysift.operators.correlation import correlations
 from skysift.operators.execution import local_table, records, run_together, settle
 from skysift.operators.features import complete_rows, measured_rows, with_derived
 from skysift.operators.quantiles import exact_quantiles
@@ -107,12 +108,12 @@ def class_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate photometric and spectral quantities, each pair over all rows that have both."""
-    return profile.correlations(_catalog(spark, data_dir), CORRELATED)
+    return correlations(_catalog(spark, data_dir), CORRELATED)
 
 
 def correlation_listwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the model features over the rows that have all of them."""
-    return profile.correlations(measured_rows(read_table(spark, data_dir, "galaxies")), FEATURES)
+    return correlations(measured_rows(read_table(spark, data_dir, "galaxies")), FEATURES)
 
 
 def class_density_grids(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:

@@ -6,6 +6,7 @@ from numpy.testing import assert_allclose
 
 from skysift.functions.numeric import percent_half_even
 from skysift.operators import density, profile, quantiles
+from skysift.operators.correlation import correlations
 from skysift.operators.execution import local_table
 from skysift.plans import exploration, extraction
 from skysift.schemas import PHOTOMETRY
@@ -75,7 +76,7 @@ def test_a_constant_column(spark):
     assert density.density_curve(table, "flat", 10).isEmpty()
     bins = sorted(density.histograms(table, {"flat": 2}).drop("feature").collect())
     assert_allclose(bins, [(0, -0.4, 0.1, 0), (1, 0.1, 0.6, 999)])
-    assert profile.correlations(table, ["flat", "rising"]).collect() == [("rising", "flat", 999, None)]
+    assert correlations(table, ["flat", "rising"]).collect() == [("rising", "flat", 999, None)]
     assert profile.describe(table, ["flat"]).first()[3:] == (0.0, *[0.1] * 5)
     assert profile.box_statistics(table, ["flat"], "kind").first()[2:] == (999, *[0.1] * 5, 0)
 
