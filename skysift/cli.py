@@ -62,7 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _keyword_parameters(job):
             if dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
-                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+                    default = getattr(parameter.default, field.name)
+                    _add_option(command, field.name, field.type, default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

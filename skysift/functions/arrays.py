@@ -11,8 +11,6 @@ from pyspark.sql.types import StructType
 # A few dozen images and their intermediate arrays stay within the processor's cache.
 IMAGES_AT_ONCE = 32
 
-Rows = pa.RecordBatch | pa.Table
-
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays, or packed float32 vectors, as the rows of a matrix; null is NaN."""
@@ -25,6 +23,11 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), len(values) // max(1, len(column)))
 
 
+def unnest(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """For all entries of an array column: the row that each came from, and the entries."""
+    return np.repeat(np.arange(len(column)), column.value_lengths()), column.flatten()
+
+
 def to_column(values: np.ndarray | Sequence, kind: pa.DataType) -> pa.Array:
     """An Arrow column of that type. Each row of a matrix becomes an array or a packed vector."""
     if isinstance(values, (pa.Array, pa.ChunkedArray)):
@@ -32,7 +35,7 @@ def to_column(values: np.ndarray | Sequence, kind: pa.DataType) -> pa.Array:
     if not isinstance(values, np.ndarray) or values.ndim == 1:
         return pa.array(values, kind)
     if pa.types.is_binary(kind):
-        return pa.array([row.tobytes() for row in values.astype("<f4", copy=False)], kind)
+        return pa.array([row.tobytes() for row in np.ascontiguousarray(values, "<f4")], kind)
     flat = np.ascontiguousarray(values, kind.value_type.to_pandas_dtype()).ravel()
     offsets = np.arange(len(values) + 1, dtype=np.int32) * int(np.prod(values.shape[1:]))
     return pa.ListArray.from_arrays(offsets, flat, kind)

@@ -1,6 +1,7 @@
 """One pass of mini-batch gradient descent over one shard of training rows, inside a task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,14 @@ from skysift.functions.layers import Layer, apply_layer
 _MOMENTUM, _SMOOTHING = 0.9, 0.999
 
 
+class Batch(NamedTuple):
+    """Training rows: their input vectors, label indices and weights."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+
+
 def dense_layers(parameters: np.ndarray, widths: Sequence[int]) -> list[Layer]:
     """Views of a flat parameter vector as dense layers of those widths, ending in a softmax."""
     layers, start = [], 0
@@ -32,12 +41,12 @@ def initial_parameters(widths: Sequence[int], seed: int) -> np.ndarray:
 def descend(
     start: np.ndarray,
     widths: Sequence[int],
-    batches: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]],
+    batches: Iterable[Batch],
     learning_rate: float,
     dropout: float,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """The parameters after one Adam step per batch of inputs, label indices and row weights."""
+    """The parameters after one Adam step per batch."""
     parameters = start.copy()
     gradient, mean, variance = np.zeros((3, len(start)), start.dtype)
     layers, slopes = dense_layers(parameters, widths), dense_layers(gradient, widths)

@@ -23,10 +23,7 @@ def apply_layer(layer: Layer, values: np.ndarray) -> np.ndarray:
         rows = np.maximum(values[:, :-1:2], values[:, 1::2])
         return np.maximum(rows[:, :, :-1:2], rows[:, :, 1::2])
     if layer.kind == "conv":
-        padded = np.pad(values, ((0, 0), (1, 1), (1, 1), (0, 0)))
-        patches = sliding_window_view(padded, (3, 3), axis=(1, 2)).transpose(0, 1, 2, 4, 5, 3)
-        sums = patches.reshape(-1, len(layer.weights)) @ layer.weights
-        sums = sums.reshape(*values.shape[:3], -1)
+        sums = _convolve(values, layer.weights)
     else:
         sums = values.reshape(len(values), len(layer.weights)) @ layer.weights
     sums += layer.bias
@@ -36,6 +33,19 @@ def apply_layer(layer: Layer, values: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
+def _convolve(images: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A zero-padded 3 by 3 convolution, as one matrix product with nine shifted copies.
+
+    In memory the result lies channel by channel, which keeps NumPy's inner loops long.
+    """
+    n_images, height, width, n_channels = images.shape
+    padded = np.zeros((n_images, n_channels, height + 2, width + 2))
+    padded[:, :, 1:-1, 1:-1] = images.transpose(0, 3, 1, 2)
+    shifted = sliding_window_view(padded, (height, width), axis=(2, 3)).transpose(0, 2, 3, 1, 4, 5)
+    sums = weights.T @ shifted.reshape(n_images, len(weights), height * width)
+    return sums.reshape(n_images, -1, height, width).transpose(0, 2, 3, 1)
+
+
 def trace(layers: Sequence[Layer], values: np.ndarray) -> list[np.ndarray]:
     """The input followed by the output of each layer in turn."""
     outputs = [values]

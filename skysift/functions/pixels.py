@@ -43,7 +43,8 @@ def resize(images: np.ndarray, height: int, width: int, smooth: bool = False) ->
         return images
     weights = _tents if smooth else _overlaps
     rows, columns = weights(images.shape[1], height), weights(images.shape[2], width)
-    return (rows @ np.ascontiguousarray(images.transpose(0, 3, 1, 2)) @ columns.T).transpose(0, 2, 3, 1)
+    by_band = np.ascontiguousarray(images.transpose(0, 3, 1, 2))
+    return (rows @ by_band @ columns.T).transpose(0, 2, 3, 1)
 
 
 def to_rgb(prepared: np.ndarray) -> np.ndarray:
@@ -60,16 +61,19 @@ def polar_grid(side: int) -> tuple[np.ndarray, np.ndarray]:
 def warp(
     image: np.ndarray, angle_deg: float, zoom_x: float, zoom_y: float, flip_x: bool, flip_y: bool
 ) -> np.ndarray:
-    """One image zoomed, rotated about its centre and flipped; bilinear, with 0 outside."""
+    """A prepared image zoomed, rotated about its centre and flipped; bilinear, with 0 outside."""
     height, width, _ = image.shape
+    # Where each output pixel is read from. Flipping the output equals negating its offsets.
     dx = (np.arange(width) - (width - 1) / 2) * (-zoom_x if flip_x else zoom_x)
     dy = (np.arange(height) - (height - 1) / 2)[:, None] * (-zoom_y if flip_y else zoom_y)
     cos, sin = np.cos(np.radians(angle_deg)), np.sin(np.radians(angle_deg))
-    x, y = cos * dx - sin * dy + (width - 1) / 2, sin * dx + cos * dy + (height - 1) / 2
+    x, y = (cos * dx + (width - 1) / 2) - sin * dy, (sin * dx + (height - 1) / 2) + cos * dy
     inside = (x >= 0) & (x <= width - 1) & (y >= 0) & (y <= height - 1)
-    left, top = np.clip(np.floor(x), 0, width - 2), np.clip(np.floor(y), 0, height - 2)
-    corner, right, down = (top * width + left).astype(np.intp), x - left, y - top
-    bands = planes(image[None])[0]
-    upper = bands.take(corner, 1) * (1 - right) + bands.take(corner + 1, 1) * right
-    lower = bands.take(corner + width, 1) * (1 - right) + bands.take(corner + width + 1, 1) * right
-    return ((upper * (1 - down) + lower * down) * inside).transpose(1, 2, 0)
+
+    left, top = np.floor(x), np.floor(y)
+    right, down = (x - left).astype(np.float32), (y - top).astype(np.float32)
+    corners = (top * width + left).astype(np.intp) + np.reshape([0, 1, width, width + 1], (4, 1, 1))
+    bands = np.ascontiguousarray(image.transpose(2, 0, 1), np.float32).reshape(-1, height * width)
+    values = bands.take(corners, axis=1, mode="clip")
+    rows = values[:, ::2] * (1 - right) + values[:, 1::2] * right
+    return (np.minimum(rows[:, 0] * (1 - down) + rows[:, 1] * down, 1) * inside).transpose(1, 2, 0)

@@ -16,13 +16,13 @@ def object_positions(catalog: DataFrame) -> DataFrame:
     return first_per_key(catalog.select("objid", "row_no", "ra", "decl"), "objid", "row_no")
 
 
-def with_objects(images: DataFrame, objects: DataFrame) -> DataFrame:
+def with_objects(images: DataFrame, objects: DataFrame, how: str = "inner") -> DataFrame:
     """The images of unique ``objects``, with their columns.
 
     The hint hashes the narrow side, so images are not sorted, nor broadcast on the strength of
     a small compressed size.
     """
-    return images.join(objects.hint("shuffle_hash"), "objid")
+    return images.join(objects.hint("shuffle_hash"), "objid", how)
 
 
 def images_of(images: DataFrame, examples: DataFrame) -> DataFrame:

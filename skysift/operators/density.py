@@ -110,7 +110,7 @@ def density_curve(table: DataFrame, column: str, n_points: int) -> DataFrame:
         .withColumn("point_no", F.explode(F.sequence(first, last)))
         .select("point_no", weight.alias("weight"))
     )
-    every_point = spark.range(n_points, numPartitions=1).selectExpr("id AS point_no", "0D AS weight")
+    every_point = spark.range(0, n_points, 1, 1).selectExpr("id AS point_no", "0D AS weight")
     return (
         weights.unionByName(every_point)
         .groupBy("point_no")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysift.functions.columns import name_at
 from skysift.operators.ranking import first_per_key
 from skysift.operators.scaling import Scaler, feature_vector
 from skysift.operators.skew import salted_join
@@ -49,7 +50,7 @@ def unusual_features(rows: DataFrame, scaler: Scaler, n_features: int) -> DataFr
         .select(
             *rows.drop(*scaler.features).columns,
             (F.col("rank") + 1).alias("feature_rank"),
-            F.lit(list(scaler.features))[place].alias("feature"),
+            name_at(scaler.features, "place").alias("feature"),
             feature_vector(scaler.features)[place].alias("feature_value"),
             F.col("z_scores")[place].alias("z_score"),
         )

@@ -67,7 +67,9 @@ def observed(table: DataFrame, **figures: Column) -> tuple[DataFrame, Observatio
     return table.observe(observation, *named), observation
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows that Spark can use without starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

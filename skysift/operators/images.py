@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skysift.functions.arrays import extended_schema, map_batches, to_matrix
+from skysift.functions.arrays import extended_schema, map_batches, to_matrix, unnest
 from skysift.functions.draws import DEFAULT_SEED, uniform
 from skysift.functions.pixels import (
     STRETCH_FACTOR,
@@ -27,6 +27,8 @@ from skysift.schemas import IMAGE_BANDS, IMAGE_SHAPE, IMAGE_SIDE
 
 BLOCK_SIDE = 16
 RING_WIDTH = 4
+# What augmentation varies. A galaxy has no preferred orientation, and its size depends on distance.
+MOVES = ("angle_deg", "zoom_x", "zoom_y", "flip_x", "flip_y")
 MAX_ZOOM = 0.2
 
 _R_BAND = IMAGE_BANDS.index("r")
@@ -105,16 +107,17 @@ def standard_ids(images: DataFrame) -> DataFrame:
 
 def image_statistics(images: DataFrame) -> DataFrame:
     """Per image, broken or not: wholeness, bytes, bad pixels, and extremes and mean of the rest."""
+    names = ("n_bytes", "n_bad", "min_value", "max_value", "mean_value")
+
+    def figures_of(pixels: pa.ListScalar) -> tuple:
+        values = pixels.values.to_numpy(zero_copy_only=False) if pixels.is_valid else np.empty(0)
+        good = values[np.isfinite(values)].astype(np.float64)
+        summary = (good.min(), good.max(), good.mean()) if len(good) else (None, None, None)
+        return 4 * len(values), len(values) - len(good), *summary
 
     def work(batch: pa.RecordBatch):
-        figures = []
-        for pixels in batch["pixels"]:
-            values = pixels.values.to_numpy(zero_copy_only=False) if pixels.is_valid else np.empty(0)
-            good = values[np.isfinite(values)].astype(np.float64)
-            summary = (good.min(), good.max(), good.mean()) if len(good) else (None,) * 3
-            figures.append((4 * len(values), len(values) - len(good), *summary))
-        names = ("n_bytes", "n_bad", "min_value", "max_value", "mean_value")
-        yield {"objid": batch["objid"], "is_whole": batch["is_whole"], **dict(zip(names, zip(*figures)))}
+        columns = zip(*map(figures_of, batch["pixels"]))
+        yield {"objid": batch["objid"], "is_whole": batch["is_whole"], **dict(zip(names, columns))}
 
     return map_batches(
         images.select("objid", is_whole().alias("is_whole"), "pixels"),
@@ -205,27 +208,28 @@ def pooled_features(images: DataFrame) -> DataFrame:
 
 
 def augmentation_draws(epochs: int, seed: int, *identity: str) -> Column:
-    """Per row, an array with one struct of ``epoch`` and :func:`warp` arguments per epoch."""
-
-    def draws(epoch: Column) -> Column:
-        def draw(name: str) -> Column:
-            return uniform(seed, name, epoch, *identity)
+    """Per row, an array with one struct of ``epoch`` and the :data:`MOVES` for each epoch."""
 
+    def draws_of(epoch: Column) -> Column:
+        draw = {name: uniform(seed, name, epoch, *identity) for name in MOVES}
         return F.struct(
             epoch.alias("epoch"),
-            (360 * draw("angle_deg")).alias("angle_deg"),
-            *((1 + MAX_ZOOM * (2 * draw(name) - 1)).alias(name) for name in ("zoom_x", "zoom_y")),
-            *((draw(name) < 0.5).alias(name) for name in ("flip_x", "flip_y")),
+            (360 * draw["angle_deg"]).alias("angle_deg"),
+            (1 + MAX_ZOOM * (2 * draw["zoom_x"] - 1)).alias("zoom_x"),
+            (1 + MAX_ZOOM * (2 * draw["zoom_y"] - 1)).alias("zoom_y"),
+            (draw["flip_x"] < 0.5).alias("flip_x"),
+            (draw["flip_y"] < 0.5).alias("flip_y"),
         )
 
-    return F.transform(F.lit(list(range(1, epochs + 1))).cast("array<int>"), draws)
+    return F.transform(F.lit(list(range(1, epochs + 1))).cast("array<int>"), draws_of)
 
 
-def augmented(prepared: np.ndarray, draws: pa.Array) -> Iterator[tuple[list[dict], np.ndarray]]:
-    """Inside a task: for each epoch of :func:`augmentation_draws`, its draws and warped images."""
-    for epoch in zip(*draws.to_pylist()):
-        moves = ({name: draw[name] for name in draw if name != "epoch"} for draw in epoch)
-        yield epoch, np.stack([warp(image, **move) for image, move in zip(prepared, moves)])
+def augmented(prepared: np.ndarray, draws: pa.StructArray) -> np.ndarray:
+    """Inside a task: each image moved as its entry of :func:`augmentation_draws` says."""
+    moved = np.empty(prepared.shape, np.float32)
+    for at, draw in enumerate(draws.to_pylist()):
+        moved[at] = warp(prepared[at], **{name: draw[name] for name in MOVES})
+    return moved
 
 
 def augment_images(images: DataFrame, epochs: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -233,9 +237,12 @@ def augment_images(images: DataFrame, epochs: int, seed: int = DEFAULT_SEED) ->
 
     def work(batch: pa.RecordBatch):
         for rows, prepared in prepared_standard(batch):
-            for draws, warped in augmented(prepared, rows["draws"]):
-                columns = {name: [draw[name] for draw in draws] for name in draws[0]}
-                yield {"objid": rows["objid"], **columns, "pixels": warped}
+            source, draws = unnest(rows["draws"])
+            yield {
+                "objid": rows["objid"].take(source),
+                **{name: draws.field(name) for name in ("epoch", *MOVES)},
+                "pixels": augmented(prepared[source], draws),
+            }
 
     return map_batches(
         standard_shaped(images).withColumn("draws", augmentation_draws(epochs, seed, "objid")),

@@ -119,8 +119,9 @@ def _weighted(measure: str) -> Column:
 
 def overall_metrics(per_class: DataFrame, spread_classes: Sequence[str] = ()) -> DataFrame:
     """Accuracy, macro F1 and weighted F1 per model, plus two columns per class listed."""
+    class_name = F.col("class_name")
     per_class_columns = [
-        F.max(F.when(F.col("class_name") == name, F.col(measure))).alias(f"{measure}_{name.lower()}")
+        F.max(F.when(class_name == name, F.col(measure))).alias(f"{measure}_{name.lower()}")
         for name, measure in product(spread_classes, ("completeness", "reliability"))
     ]
     return per_class.groupBy("model_name").agg(
@@ -154,7 +155,10 @@ def best_models(overall: DataFrame, metrics: Sequence[str] = ("accuracy", "f1_ma
     return (
         overall.unpivot("model_name", list(metrics), "metric", "metric_value")
         .groupBy("metric")
-        .agg(F.min_by("model_name", order).alias("model_name"), F.expr("max(metric_value) metric_value"))
+        .agg(
+            F.min_by("model_name", order).alias("model_name"),
+            F.max("metric_value").alias("metric_value"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ its ``tabular`` branch a scaled vector, and its ``head`` their outputs, the imag
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skysift.errors import ModelError
 from skysift.functions.arrays import extended_schema, map_batches, to_matrix
 from skysift.functions.layers import Layer, pull_back, trace
+from skysift.operators.alignment import with_objects
 from skysift.operators.execution import collect_bounded, local_table
 from skysift.operators.images import prepared_standard
 from skysift.operators.metrics import predicted_class
@@ -27,7 +28,11 @@ MAX_LAYER_WEIGHTS = 1 << 22
 
 BRANCHES = ("image", "tabular", "head")
 
+# Batches of these sizes keep the output of every layer within the processor's cache.
+_IMAGES_AT_ONCE, _VECTORS_AT_ONCE = 8, 512
+
 Shape = tuple[int, ...]
+Trace = list[np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,10 +54,10 @@ class Network:
             for kind, weights, bias in getattr(self, branch)
         ]
 
-    def run(self, images: np.ndarray | None, scaled: np.ndarray | None) -> tuple[list, list]:
+    def run(self, images: np.ndarray | None, scaled: np.ndarray | None) -> tuple[Trace, Trace]:
         """The traces of the image branch and of the head, which ends in the probabilities."""
-        image = trace(self.image, images) if self.image else []
-        tabular = trace(self.tabular, scaled) if self.tabular else []
+        image = [] if images is None else trace(self.image, images)
+        tabular = [] if scaled is None else trace(self.tabular, scaled)
         ends = [end.reshape(len(end), -1) for end in image[-1:] + tabular[-1:]]
         return image, trace(self.head, np.hstack(ends))
 
@@ -118,30 +123,25 @@ def _chain(rows: Sequence[Row], shape: Shape) -> tuple[tuple[Layer, ...], Shape]
     return tuple(layers), shape
 
 
-def _map_traces(
-    rows: DataFrame, network: Network, finish: Callable[[list, list], dict], added: str
+def predict(
+    rows: DataFrame,
+    network: Network,
+    classes: Sequence[str] = CLASSES,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the network over the rows; ``finish`` turns its traces into the ``added`` columns."""
-    needed = {"pixels": network.image, "scaled": network.tabular}
-    if lacking := [name for name, branch in needed.items() if branch and name not in rows.columns]:
-        raise ModelError(f"the network needs the inputs {lacking}")
-    keep = rows.drop(*needed).columns
-
-    def work(batch: pa.RecordBatch):
-        for kept, images in prepared_standard(batch) if network.image else [(batch, None)]:
-            traces = network.run(images, to_matrix(kept["scaled"]) if network.tabular else None)
-            yield {**{name: kept[name] for name in keep}, **finish(*traces)}
-
-    schema = extended_schema(rows, keep, added)
-    return map_batches(rows, work, schema, rows_at_once=8 if network.image else 1024)
+    """Replace the network's input by ``probs`` and ``y_pred``.
 
+    The input is the vector ``scaled`` or raw standard-shaped ``pixels``; an image with a pixel
+    that is not finite is skipped. For a network that takes both, ``rows`` are the images, and
+    ``objects`` has ``scaled`` for each unique ``objid``.
+    """
 
-def predict(rows: DataFrame, network: Network, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Replace the inputs, raw standard-shaped ``pixels`` and ``scaled``, by ``probs``, ``y_pred``.
+    def probabilities(_: Trace, head: Trace) -> dict:
+        return {"probs": head[-1]}
 
-    Images with a pixel that is not finite are skipped. Works on streams.
-    """
-    scored = _map_traces(rows, network, lambda _, head: {"probs": head[-1]}, "probs array<double>")
+    scored = _map_traces(
+        rows, objects, network, len(network.image), probabilities, "probs array<double>"
+    )
     return scored.withColumn("y_pred", predicted_class(classes))
 
 
@@ -152,29 +152,85 @@ def spread_probabilities(scored: DataFrame, classes: Sequence[str] = CLASSES) ->
 
 
 def activation_maps(
-    rows: DataFrame, network: Network, classes: Sequence[str] = CLASSES, target: str | None = None
+    images: DataFrame,
+    network: Network,
+    classes: Sequence[str] = CLASSES,
+    objects: DataFrame | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Like :func:`predict`, with a ``heatmap`` of where the image speaks for the predicted class.
 
     The map weights the last convolution's channels by the mean derivative of that class's
     probability, or of ``target``'s (Grad-CAM; Selvaraju et al., 2017).
     """
-    convolutions = [at for at, layer in enumerate(network.image, 1) if layer.kind == "conv"]
-    if not convolutions:
+    depths = [depth for depth, layer in enumerate(network.image, 1) if layer.kind == "conv"]
+    if not depths:
         raise ModelError("heat maps need a network with a convolution")
     if target not in (None, *classes):
         raise ModelError(f"'{target}' is not one of {list(classes)}")
-    last = convolutions[-1]
+    later_layers = network.image[depths[-1] :]
 
-    def heatmap(image: list, head: list) -> dict:
-        probs, channels = head[-1], image[last]
+    def heatmap(image: Trace, head: Trace) -> dict:
+        from_convolution = image[-1 - len(later_layers) :]
+        probs, channels = head[-1], from_convolution[0]
         explained = [classes.index(target)] * len(probs) if target else probs.argmax(axis=1)
         slope = pull_back(network.head, head, np.eye(len(classes))[explained])
         slope = slope[:, : image[-1][0].size].reshape(image[-1].shape)
-        slope = pull_back(network.image[last:], image[last:], slope)
+        slope = pull_back(later_layers, from_convolution, slope)
         weights = slope.sum(axis=(1, 2), keepdims=True) / math.prod(channels.shape[1:3])
         heat = np.maximum((channels * weights).sum(axis=3), 0)
         return {"probs": probs, "heatmap": heat / (heat.max(axis=(1, 2), keepdims=True) + 1e-8)}
 
-    mapped = _map_traces(rows, network, heatmap, "probs array<double>, heatmap array<float>")
+    added = "probs array<double>, heatmap array<float>"
+    mapped = _map_traces(images, objects, network, depths[-1], heatmap, added)
     return mapped.withColumn("y_pred", predicted_class(classes))
+
+
+def _map_traces(
+    rows: DataFrame,
+    objects: DataFrame | None,
+    network: Network,
+    join_depth: int,
+    finish: Callable[[Trace, Trace], dict],
+    added: str,
+) -> DataFrame:
+    """Run the network over the rows; ``finish`` turns its traces into the ``added`` columns.
+
+    Images pass their first ``join_depth`` layers before they are joined to ``objects``, so the
+    shuffle carries those layers' small output instead of the pixels.
+    """
+    given = {"pixels", "scaled"} & {*rows.columns, *([] if objects is None else objects.columns)}
+    branches = {"pixels": network.image, "scaled": network.tabular}
+    if given != (needed := {name for name, layers in branches.items() if layers}):
+        raise ModelError(f"the network takes {sorted(needed)}, but was given {sorted(given)}")
+    encoded_shape = None
+    if objects is not None:
+        encoded, encoded_shape = _encode(rows, network.image[:join_depth])
+        rows = with_objects(encoded, objects)
+        network = replace(network, image=network.image[join_depth:])
+    keep = rows.drop("pixels", "encoded", "scaled").columns
+
+    def work(batch: pa.RecordBatch):
+        if encoded_shape:
+            inputs = [(batch, to_matrix(batch["encoded"]).reshape(-1, *encoded_shape))]
+        else:
+            inputs = prepared_standard(batch) if network.image else [(batch, None)]
+        for kept, images in inputs:
+            traces = network.run(images, to_matrix(kept["scaled"]) if network.tabular else None)
+            yield {**{name: kept[name] for name in keep}, **finish(*traces)}
+
+    rows_at_once = _IMAGES_AT_ONCE if "pixels" in rows.columns else _VECTORS_AT_ONCE
+    return map_batches(rows, work, extended_schema(rows, keep, added), rows_at_once)
+
+
+def _encode(images: DataFrame, layers: Sequence[Layer]) -> tuple[DataFrame, Shape]:
+    """Replace raw ``pixels`` by ``encoded``, the flat output of the layers; also give its shape."""
+    keep = images.drop("pixels").columns
+
+    def work(batch: pa.RecordBatch):
+        for rows, prepared in prepared_standard(batch):
+            yield {**{name: rows[name] for name in keep}, "encoded": trace(layers, prepared)[-1]}
+
+    schema = extended_schema(images, keep, "encoded array<double>")
+    shape = trace(layers, np.zeros((1, *IMAGE_SHAPE)))[-1].shape[1:]
+    return map_batches(images, work, schema, _IMAGES_AT_ONCE), shape

@@ -35,7 +35,8 @@ def exact_quantiles(
     found = values_at_ranks(values, by, F.expr(f"array_distinct(array({ranks}))"))
 
     def interpolated(name: str, place: str) -> Column:
-        lower, upper = (f"max(if(rank = {side}({place}), value, NULL))" for side in ("floor", "ceil"))
+        lower = f"max(if(rank = floor({place}), value, NULL))"
+        upper = f"max(if(rank = ceil({place}), value, NULL))"
         return F.expr(f"{lower} + ({place} - floor({place})) * ({upper} - {lower}) AS {name}")
 
     return found.groupBy(*by, "n_values").agg(*(interpolated(*item) for item in places.items()))
@@ -68,12 +69,19 @@ def _count_bins(values: DataFrame, group: Sequence[str], bin_no: Column) -> Data
     so_far = F.sum("n_inside").over(Window.partitionBy(*group).orderBy("low"))
     return (
         values.groupBy(*group, bin_no.alias("bin_no"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n_inside"))
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.count("*").alias("n_inside"),
+        )
         .withColumn("n_before", so_far - F.col("n_inside"))
     )
 
 
 def _holding_bins(bins: DataFrame, target: Sequence[str]) -> DataFrame:
     """For each target, the one bin that holds its rank, and the rank counted within that bin."""
-    moved = bins.selectExpr(*target, "low", "high", "n_inside", "rank_inside - n_before rank_inside")
-    return moved.where("rank_inside >= 0 AND rank_inside < n_inside")
+    return (
+        bins.withColumn("rank_inside", F.col("rank_inside") - F.col("n_before"))
+        .where("rank_inside >= 0 AND rank_inside < n_inside")
+        .select(*target, "low", "high", "n_inside", "rank_inside")
+    )

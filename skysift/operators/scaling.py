@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.errors import ModelError, VerificationError
+from skysift.functions.columns import as_array, name_at
 from skysift.operators.execution import collect_bounded, local_table
 from skysift.operators.verification import TOLERANCE
 from skysift.schemas import FEATURES, TABLES
 
 
 def feature_vector(features: Sequence[str] = FEATURES) -> Column:
-    """The named columns as one array."""
-    return F.expr(f"array({', '.join(features)})")
+    """The feature columns as one array."""
+    return as_array(features)
 
 
 def scaler_table(rows: DataFrame, vector: Column | str, features: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def scaler_table(rows: DataFrame, vector: Column | str, features: Sequence[str])
             F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("centre"),
             F.when(constant, 1.0).otherwise(F.stddev_pop("value")).alias("spread"),
         )
-        .select(F.lit(list(features))[F.col("feature_no")].alias("feature"), "*")
+        .select(name_at(features, "feature_no").alias("feature"), "*")
     )
 
 
@@ -55,8 +56,8 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Scaler":
         """The scaler that gives these rows mean 0 and deviation 1; without rows, the identity."""
-        table = scaler_table(rows, feature_vector(features), features)
-        found = {row.feature: (row.centre, row.spread) for row in collect_bounded(table, "features")}
+        fitted = collect_bounded(scaler_table(rows, feature_vector(features), features), "features")
+        found = {row.feature: (row.centre, row.spread) for row in fitted}
         return cls(tuple(features), *zip(*(found.get(name, (0.0, 1.0)) for name in features)))
 
     @classmethod
@@ -78,12 +79,12 @@ class Scaler:
     def scaled(self) -> Column:
         """The standardised vector of a row that has the features as columns."""
         parts = zip(self.features, self.centres, self.spreads)
-        return feature_vector([f"({name} - {c!r}D) / {s!r}D" for name, c, s in parts])
+        return as_array(f"({name} - {centre!r}D) / {spread!r}D" for name, centre, spread in parts)
 
     def restored(self, scaled: str) -> Column:
         """The physical values behind a standardised vector."""
-        parts = enumerate(zip(self.centres, self.spreads))
-        return feature_vector([f"{scaled}[{at}] * {s!r}D + {c!r}D" for at, (c, s) in parts])
+        parts = zip(range(len(self.features)), self.centres, self.spreads)
+        return as_array(f"{scaled}[{at}] * {spread!r}D + {mean!r}D" for at, mean, spread in parts)
 
 
 def verify_restorable(rows: DataFrame, scaler: Scaler, scaled: str = "scaled") -> None:

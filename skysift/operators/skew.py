@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from skysift.operators.execution import broadcast_if_small, estimated_bytes, task_count
+from skysift.operators.execution import broadcast_if_small, estimated_bytes, settle, task_count
 
 # A table that one task could handle alone is not searched for hot keys.
 MIN_SKEWED_BYTES = 16 << 20
@@ -47,6 +47,14 @@ def salted_join(
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join a narrow table that is usually small: broadcast if it is, salted if it is not."""
+    lookup = settle(lookup)
+    if lookup.isLocal():
+        return rows.join(F.broadcast(lookup), key, "left")
+    return salted_join(rows, lookup, key, row_id, "left")
+
+
 def hot_keys(table: DataFrame, key: str) -> dict:
     """The keys too common for one task, each with the number of shares it should be dealt into.
 

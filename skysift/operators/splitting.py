@@ -1,12 +1,13 @@
 """Class order, stratified splits, class weights, epoch batches and per-class samples."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.draws import DEFAULT_SEED, random_key
-from skysift.operators.execution import broadcast_if_small, collect_bounded, local_table
+from skysift.operators.execution import collect_bounded, local_table
 from skysift.operators.ranking import (
     bucket_spans,
     number_at_random,
@@ -21,6 +22,13 @@ HELD_OUT_PERCENT = 30
 BATCH_SIZE = 32
 
 
+class SplitRows(NamedTuple):
+    """Rows with a ``split`` column, and how many there are per split and class."""
+
+    rows: DataFrame
+    counts: dict[str, dict[str, int]]
+
+
 def class_order_table(spark: SparkSession, classes: Sequence[str]) -> DataFrame:
     """The class order as a table that can be stored."""
     return local_table(spark, enumerate(classes), f"label_index int, {LABEL} string")
@@ -37,6 +45,12 @@ def label_index(classes: Sequence[str], label: str = LABEL) -> Column:
     return (F.nullif(place, F.lit(0)) - 1).cast("int")
 
 
+def class_value(values: Mapping[str, float], kind: str) -> Column:
+    """The value, of SQL type ``kind``, that belongs to the row's class; null if there is none."""
+    listed = F.lit(list(values.values())).cast(f"array<{kind}>")
+    return F.get(listed, label_index(list(values)))
+
+
 def decoded_label(classes: Sequence[str], index: str = "label_index") -> Column:
     """The class name behind a label index."""
     return F.get(F.lit(list(classes)).cast("array<string>"), F.col(index))
@@ -55,30 +69,38 @@ def split_sizes(n_rows: str, held_out_percent: int = HELD_OUT_PERCENT) -> dict[s
     return dict(zip(SPLITS, map(F.expr, sizes)))
 
 
-def with_split(
+def draw_split(
     rows: DataFrame, key: str, seed: int = DEFAULT_SEED, held_out_percent: int = HELD_OUT_PERCENT
-) -> DataFrame:
-    """Add ``split``, dividing each class at random into parts of exactly :func:`split_sizes`.
+) -> SplitRows:
+    """Divide each class of labelled rows at random into parts of exactly :func:`split_sizes`.
 
-    ``key`` is a unique bigint, and rows are ordered by its hash. Only the two hashes at which a
-    class is cut are looked up, from its keys and labels; the rows themselves are not shuffled.
+    ``key`` is a unique bigint. Ordered by its hash, a class has its test rows first, then those
+    for validation, then the rest. Only the two hashes at which it is cut are looked up, from its
+    keys and labels; the rows themselves are never shuffled.
     """
+    if not 0 <= held_out_percent < 50:
+        raise ValueError("most rows must be left for training")
     draw = random_key(seed, "split", key)
     draws = with_draw_buckets(rows.select(LABEL, draw.alias("draw")), F.col("draw"))
-    sizes = split_sizes("group_rows", held_out_percent)
-    ends = {"last_test": sizes[TEST] - 1, "last_held_out": sizes[TEST] + sizes[VAL] - 1}
-    first, last = F.col("rows_before"), F.col("rows_before") + F.col("bucket_rows") - 1
-    holds_an_end = ends["last_test"].between(first, last) | ends["last_held_out"].between(first, last)
-    spans = bucket_spans(draws, [LABEL]).where(holds_an_end)
-    cuts = (
-        number_within_spans(draws, spans, ["draw"], [LABEL])
-        .groupBy(LABEL)
-        .agg(*(F.max(F.when(F.col("position") == end, F.col("draw"))).alias(n) for n, end in ends.items()))
-    )
-    split = F.when(draw <= F.col("last_test"), TEST).when(draw <= F.col("last_held_out"), VAL)
-    return rows.join(broadcast_if_small(cuts), LABEL, "left").select(
-        *rows.columns, split.otherwise(TRAIN).alias("split")
+    cuts = {"first_val": F.col(TEST), "first_train": F.col(TEST) + F.col(VAL)}
+    bucket = F.col("rows_before"), F.col("rows_before") + F.col("bucket_rows") - 1
+    buckets_with_a_cut = (
+        bucket_spans(draws, [LABEL])
+        .withColumns(split_sizes("group_rows", held_out_percent))
+        .withColumns(cuts)
+        .where(F.col("first_val").between(*bucket) | F.col("first_train").between(*bucket))
     )
+    numbered = number_within_spans(draws, buckets_with_a_cut, ["draw"], [LABEL])
+    at_cuts = collect_bounded(numbered.where("position IN (first_val, first_train)"), "class cuts")
+    at_cuts.sort(key=lambda row: row[LABEL])
+
+    def comes_before(cut: str) -> Column:
+        draw_at_cut = {row[LABEL]: row.draw for row in at_cuts if row.position == row[cut]}
+        return draw < class_value(draw_at_cut, "bigint")
+
+    split = F.when(comes_before("first_val"), TEST).when(comes_before("first_train"), VAL)
+    counts = {part: {row[LABEL]: row[part] for row in at_cuts if row[part]} for part in SPLITS}
+    return SplitRows(rows.withColumn("split", split.otherwise(TRAIN)), counts)
 
 
 def split_part(rows: DataFrame, split: str) -> DataFrame:
@@ -86,14 +108,6 @@ def split_part(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def split_counts(rows: DataFrame) -> dict[str, dict[str, int]]:
-    """Rows per split and class, for reports and class weights."""
-    counts = {split: {} for split in SPLITS}
-    for split, label, n in sorted(collect_bounded(rows.groupBy("split", LABEL).count(), "classes")):
-        counts[split][label] = n
-    return counts
-
-
 def balanced_weights(train_counts: Mapping[str, int]) -> dict[str, float]:
     """Weights under which each class counts alike and the rows still add up to their number."""
     total = sum(train_counts.values())
@@ -102,8 +116,7 @@ def balanced_weights(train_counts: Mapping[str, int]) -> dict[str, float]:
 
 def row_weight(weights: Mapping[str, float], split: str = TRAIN) -> Column:
     """The class weight of a row of ``split``; 1 for other rows and for classes without one."""
-    weight = F.get(F.lit(list(weights.values())).cast("array<double>"), label_index(list(weights)))
-    return F.coalesce(F.when(F.col("split") == split, weight), F.lit(1.0))
+    return F.coalesce(F.when(F.col("split") == split, class_value(weights, "double")), F.lit(1.0))
 
 
 def split_plan(rows: DataFrame, held_out_percent: int = HELD_OUT_PERCENT) -> DataFrame:

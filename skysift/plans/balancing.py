@@ -1,4 +1,4 @@
-"""Jobs that even out the classes of an image training set."""
+"""Jobs that even out the classes of an image training set. They store its images packed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,11 +69,11 @@ def _store_balanced(
 ) -> DataFrame:
     class_sizes = value_counts(samples, LABEL)
     synthetic = synthetic_samples(samples, class_sizes, seed, probes)
-    originals = unpack(samples.select("objid", LABEL, "scaled", "packed"))
+    originals = samples.select("objid", LABEL, "scaled", "packed")
     balanced = originals.unionByName(synthetic, allowMissingColumns=True)
     stored = workspace.write(f"sets/{name}", balanced.withColumn("weight", F.lit(1.0)))
     workspace.report(name, **balance_summary(class_sizes))
-    return stored.where("synthetic_no IS NOT NULL").select(*synthetic.columns)
+    return unpack(stored.where("synthetic_no IS NOT NULL").select(*synthetic.columns))
 
 
 JOBS = (minority_neighbours, minority_neighbours_approx, oversample_images, oversample_fusion)

@@ -82,7 +82,8 @@ def stratified_split(
 ) -> DataFrame:
     """Split the complete rows 70/15/15 within each class; writes ``sets/split`` for later jobs."""
     rows = read_complete(spark, data_dir).select("row_no", "objid", LABEL)
-    return Workspace(spark, out_dir).write("sets/split", splitting.with_split(rows, "row_no", seed))
+    split = splitting.draw_split(rows, "row_no", seed)
+    return Workspace(spark, out_dir).write("sets/split", split.rows)
 
 
 def split_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +112,9 @@ def scaled_training_sets(
 
     Writes ``sets/tabular`` with a folder per split, ``models/scaler`` and ``models/class_order``.
     """
-    rows = splitting.with_split(read_complete(spark, data_dir), "row_no", seed)
-    train = splitting.split_part(rows, TRAIN)
-    scaler, counts = run_together(
-        spark, lambda: Scaler.fit(train), lambda: value_counts(train, LABEL)
-    )
-    classes = sorted(counts)
+    rows, counts = splitting.draw_split(read_complete(spark, data_dir), "row_no", seed)
+    scaler = Scaler.fit(splitting.split_part(rows, TRAIN))
+    classes = sorted(counts[TRAIN])
     sets = rows.select(
         "row_no",
         "objid",
@@ -124,7 +122,7 @@ def scaled_training_sets(
         splitting.label_index(classes).alias("label_index"),
         "split",
         scaler.scaled().alias("scaled"),
-        splitting.row_weight(splitting.balanced_weights(counts)).alias("weight"),
+        splitting.row_weight(splitting.balanced_weights(counts[TRAIN])).alias("weight"),
     )
     state = {
         SCALER_TABLE: scaler.to_table(spark),
@@ -154,19 +152,15 @@ def fusion_training_sets(
 ) -> DataFrame:
     """Pair features with prepared images and split the objects once for both inputs.
 
-    Writes ``sets/fusion`` with a folder per split.
+    Writes ``sets/fusion`` with a folder per split and the images packed.
     """
-    samples = splitting.with_split(read_fusion_samples(spark, data_dir), "objid", seed)
+    samples, counts = splitting.draw_split(read_fusion_samples(spark, data_dir), "objid", seed)
     features = feature_vector().alias("features")
-    sets = unpack(samples.select("objid", "row_no", LABEL, "split", features, "packed"))
+    sets = samples.select("objid", "row_no", LABEL, "split", features, "packed")
     workspace = Workspace(spark, out_dir)
-    stored, counts = run_together(
-        spark,
-        lambda: workspace.write("sets/fusion", sets, partition_by=["split"]),
-        lambda: splitting.split_counts(samples),
-    )
+    stored = workspace.write("sets/fusion", sets, partition_by=["split"])
     workspace.report("fusion_sets", **counts)
-    return stored
+    return unpack(stored)
 
 
 def epoch_batches(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skysift.operators import networks
-from skysift.operators.alignment import images_of, with_objects
+from skysift.operators.alignment import images_of
 from skysift.operators.execution import run_together, settle, spread
 from skysift.operators.features import measured_rows
 from skysift.operators.images import enlarge_heatmaps, rgb_composites, standard_ids, standard_shaped
@@ -34,9 +34,9 @@ def scaled_rows(catalog: DataFrame, scaler: Scaler) -> DataFrame:
     return measured_rows(catalog).withColumn("scaled", scaler.scaled()).drop(*FEATURES)
 
 
-def class_scores(rows: DataFrame, network: Network) -> DataFrame:
+def class_scores(rows: DataFrame, network: Network, objects: DataFrame | None = None) -> DataFrame:
     """The rows' ids with one probability column per class and ``y_pred``."""
-    return networks.spread_probabilities(networks.predict(rows, network))
+    return networks.spread_probabilities(networks.predict(rows, network, objects=objects))
 
 
 def _scaled_objects(spark: SparkSession, data_dir: str, scaler: Scaler) -> DataFrame:
@@ -44,8 +44,8 @@ def _scaled_objects(spark: SparkSession, data_dir: str, scaler: Scaler) -> DataF
     return first_per_key(rows, "objid", "row_no")
 
 
-def _both_inputs(cutouts: DataFrame, objects: DataFrame) -> DataFrame:
-    return with_objects(standard_shaped(cutouts), objects.select("objid", "scaled"))
+def _standard_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standard_shaped(read_spread(spark, data_dir, "cutouts"))
 
 
 def score_tabular_saved_model(
@@ -61,9 +61,8 @@ def score_image_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str = "CNN"
 ) -> DataFrame:
     """Classify every standard image with a convolutional network; writes ``scores/image``."""
-    network = read_network(spark, data_dir, model)
-    rows = standard_shaped(read_spread(spark, data_dir, "cutouts"))
-    return Workspace(spark, out_dir).write("scores/image", class_scores(rows, network))
+    scores = class_scores(_standard_images(spark, data_dir), read_network(spark, data_dir, model))
+    return Workspace(spark, out_dir).write("scores/image", scores)
 
 
 def score_fusion_saved_model(
@@ -71,9 +70,9 @@ def score_fusion_saved_model(
 ) -> DataFrame:
     """Classify every object that has both features and an image; writes ``scores/fusion``."""
     network, scaler = read_model(spark, data_dir, model)
-    objects = _scaled_objects(spark, data_dir, scaler)
-    rows = _both_inputs(read_spread(spark, data_dir, "cutouts"), objects)
-    return Workspace(spark, out_dir).write("scores/fusion", class_scores(rows, network))
+    objects = _scaled_objects(spark, data_dir, scaler).select("objid", "scaled")
+    scores = class_scores(_standard_images(spark, data_dir), network, objects)
+    return Workspace(spark, out_dir).write("scores/fusion", scores)
 
 
 def class_activation_maps(
@@ -81,17 +80,18 @@ def class_activation_maps(
 ) -> DataFrame:
     """Map which parts of each object's image speak for its predicted class, or for ``target``."""
     network, scaler = read_model(spark, data_dir, model)
-    objects = _scaled_objects(spark, data_dir, scaler)
-    rows = _both_inputs(read_spread(spark, data_dir, "cutouts"), objects)
-    return activation_maps(rows, network, target=target).select("objid", "y_pred", "heatmap")
+    images = _standard_images(spark, data_dir)
+    objects = _scaled_objects(spark, data_dir, scaler).select("objid", "scaled")
+    maps = activation_maps(images, network, objects=objects, target=target)
+    return maps.select("objid", "y_pred", "heatmap")
 
 
 def image_activation_maps(
     spark: SparkSession, data_dir: str, *, model: str = "CNN", target: str | None = None
 ) -> DataFrame:
     """Map which parts of every standard image decide the image-only network's prediction."""
-    rows = standard_shaped(read_spread(spark, data_dir, "cutouts"))
-    maps = activation_maps(rows, read_network(spark, data_dir, model), target=target)
+    images = _standard_images(spark, data_dir)
+    maps = activation_maps(images, read_network(spark, data_dir, model), target=target)
     return maps.select("objid", "y_pred", "heatmap")
 
 
@@ -105,8 +105,8 @@ def heatmap_gallery(
     shown = standard_ids(spread(cutouts, "objid")).join(labelled, "objid")
     examples = settle(top_per_group(shown, [LABEL], ["row_no"], size, "example_no"))
     chosen = images_of(cutouts, examples)
-    maps = enlarge_heatmaps(activation_maps(_both_inputs(chosen, examples), network).drop("probs"))
-    gallery = rgb_composites(chosen).join(maps, "objid").join(examples, "objid")
+    maps = enlarge_heatmaps(activation_maps(standard_shaped(chosen), network, objects=examples))
+    gallery = rgb_composites(chosen).join(maps, "objid")
     return gallery.select(LABEL, "example_no", "objid", "y_pred", "rgb", "heatmap")
 
 

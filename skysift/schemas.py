@@ -41,7 +41,6 @@ CLASSES = ("Elliptical", "Irregular", "Spiral")
 IMAGE_BANDS = ("g", "r", "i")
 IMAGE_SIDE = 64
 IMAGE_SHAPE = (IMAGE_SIDE, IMAGE_SIDE, len(IMAGE_BANDS))
-IMAGE_VALUES = IMAGE_SIDE * IMAGE_SIDE * len(IMAGE_BANDS)
 PROJECTION = ("crval1", "crval2", "crpix1", "crpix2", "cd11", "cd12", "cd21", "cd22")
 
 _LONG, _INT, _DOUBLE, _TEXT = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()

@@ -56,11 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make a folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{ensure_checkpoint_folder(spark).rstrip('/')}/skysift-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    return _new_temporary_folder(spark, ensure_checkpoint_folder(spark))
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
@@ -70,5 +66,13 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
     if not root and not context.master.startswith("local"):
         raise JobError("set spark.checkpoint.dir to a folder that all executors share")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="skysift-"))
+        context.setCheckpointDir(root or _new_temporary_folder(spark, tempfile.gettempdir()))
     return root or context.getCheckpointDir()
+
+
+def _new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/skysift-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

@@ -1,22 +1,46 @@
-"""Input tables, always read under their declared schemas.
+"""Input tables, always delivered under their declared schemas.
 
 A table ``name`` in a data folder is ``name.parquet`` or a headed ``name.csv``, each a file or a
 folder of files. ``image_files`` and ``vote_lines`` may instead be plain folders of raw files.
+A ``skysift_tables.json`` in the data folder can point a name elsewhere, for instance at a table
+that another job stored::
+
+    {"galaxies": "/runs/first/processed/cleaned", "cutouts": "/archive/images.parquet"}
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from skysift.errors import MissingInputError
+from skysift.errors import JobError, MissingInputError
 from skysift.operators.execution import broadcast_if_small, materialize, spread
+from skysift.operators.ranking import number_in_order
 from skysift.schemas import TABLES
 from skysift.sources import files
-from skysift.sources.workspace import CSV_OPTIONS
-
+from skysift.sources.workspace import CSV_OPTIONS, Workspace
+
+LOCATIONS_FILE = "skysift_tables.json"
+# Other names under which CSV files and stored tables may hold a declared column.
+ALIASES = {
+    "photo_objects": {"dec": "decl"},
+    "galaxies": {"dec": "decl", "specobjid": "row_no"},
+    "catalog_text": {"dec": "decl", "specobjid": "row_no"},
+    "vote_catalog": {"dec": "decl", "vote_objid": "dr7objid", "vote_ra": "ra", "vote_decl": "decl"},
+}
+
+_STORED = "stored"
 _STRICT_CSV = {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST"}
 _RAW_FOLDERS = {"image_files": "binaryFile", "vote_lines": "text"}
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Together these put the rows of a file scan in the order in which they were written.
+_FILE_ORDER = {
+    "file_name": "_metadata.file_path",
+    "split_start": "_metadata.file_block_start",
+    "line_id": "monotonically_increasing_id()",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, file_format = _locate(spark, data_dir, name)
     if file_format == "text":
         return read_numbered_lines(spark, path)
+    if file_format == "csv":
+        return _conform(spark.read.csv(path, **_STRICT_CSV), name)
+    if file_format == _STORED:
+        parent, _, stored_name = path.rpartition("/")
+        return _conform(Workspace(spark, parent).read(stored_name), name)
     return _load(spark.read, path, file_format, TABLES[name])
 
 
@@ -35,8 +64,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The input table as a stream of the files that arrive in its folder."""
+    """The input table as a stream of the files that arrive in its folder.
+
+    Unlike :func:`read_table`, it needs CSV files to have exactly the declared columns.
+    """
     path, file_format = _locate(spark, data_dir, name)
+    if file_format == _STORED:
+        raise JobError(f"'{name}' points at a stored table, but a stream needs a folder of files")
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, _, file_name = path.rpartition("/")
@@ -53,14 +87,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are numbered within each split, and each split starts where the one before it ended.
     """
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(_with_file_order(text))
     split = ["file_name", "split_start"]
     so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
@@ -69,23 +97,67 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(*split, (so_far - F.col("n_lines") - F.col("first_id") + 1).alias("shift"))
     )
     return lines.join(broadcast_if_small(shifts), split).selectExpr(
-        "line_id", "file_name", "int(line_id + shift) AS line_no", "line_text"
+        "line_id", "file_name", "int(line_id + shift) AS line_no", "value AS line_text"
     )
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    stem = f"{str(data_dir).rstrip('/')}/{name}"
-    candidates = {f"{stem}.parquet": "parquet", f"{stem}.csv": "csv"}
-    if name in _RAW_FOLDERS:
-        candidates[stem] = _RAW_FOLDERS[name]
+    """The path and the format of an input table."""
+    folder = str(data_dir).rstrip("/")
+    if path := _locations(spark, folder).get(name, "").rstrip("/"):
+        candidates = {path: _format_at(spark, path, name)}
+    else:
+        candidates = {f"{folder}/{name}.parquet": "parquet", f"{folder}/{name}.csv": "csv"}
+        if name in _RAW_FOLDERS:
+            candidates[f"{folder}/{name}"] = _RAW_FOLDERS[name]
     for path, file_format in candidates.items():
         if files.exists(spark, path):
             return path, file_format
     raise MissingInputError(f"input table '{name}' not found; looked for {', '.join(candidates)}")
 
 
-def _load(reader, path: str, file_format: str, schema: StructType) -> DataFrame:
+def _locations(spark: SparkSession, folder: str) -> dict[str, str]:
+    path = f"{folder}/{LOCATIONS_FILE}"
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+
+
+def _format_at(spark: SparkSession, path: str, name: str) -> str:
+    parent, _, last = path.rpartition("/")
+    if last.endswith((".csv", ".parquet")):
+        return last.rpartition(".")[2]
+    return _STORED if Workspace(spark, parent).has(last) else _RAW_FOLDERS.get(name, "parquet")
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, file_format: str, schema: StructType
+) -> DataFrame:
     if file_format == "binaryFile":
         found = reader.load(path, file_format, _BINARY_FILES, recursiveFileLookup="true")
         return found.select("path", "modificationTime", "content").toDF(*schema.names)
     return reader.load(path, file_format, schema, **(_STRICT_CSV if file_format == "csv" else {}))
+
+
+def _conform(table: DataFrame, name: str) -> DataFrame:
+    """Pick and type the declared columns by name, in any case and order, and ignore the others.
+
+    A table without ``row_no`` is numbered in the order of its files and lines.
+    """
+    schema, sources = TABLES[name], {column.lower(): column for column in table.columns}
+    for alias, declared in ALIASES.get(name, {}).items():
+        if alias in sources:
+            sources.setdefault(declared, sources[alias])
+    if lacking := [column for column in schema.names if column not in {*sources, "row_no"}]:
+        raise MissingInputError(f"input table '{name}' lacks the columns {lacking}")
+    if "row_no" in schema.names and "row_no" not in sources:
+        if {"file_name", "line_no"} <= sources.keys():
+            order = ["file_name", "line_no"]
+        else:
+            table, order = _with_file_order(table), list(_FILE_ORDER)
+        needed = table.select(*order, *(sources[column] for column in schema.names[1:]))
+        table = number_in_order(needed, *order).withColumn("row_no", F.col("position") + 1)
+        sources["row_no"] = "row_no"
+    return table.select(*(F.col(sources[f.name]).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def _with_file_order(scan: DataFrame) -> DataFrame:
+    return scan.withColumns({name: F.expr(source) for name, source in _FILE_ORDER.items()})

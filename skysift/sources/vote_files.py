@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.text import csv_fields, has_open_quote, unquote
 from skysift.operators.ranking import first_per_key
-from skysift.operators.skew import salted_join
+from skysift.operators.skew import lookup_join
 from skysift.schemas import GALAXIES, VOTE_FRACTIONS
 from skysift.sources.catalog_text import with_types
 
@@ -25,6 +25,7 @@ MISSING_PATTERN = "(?:|NaN)"
 
 
 def _line() -> Column:
+    """The line without a trailing carriage return."""
     text = "line_text"
     return F.expr(rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})")
 
@@ -61,7 +62,7 @@ def parse_vote_lines(lines: DataFrame) -> DataFrame:
     texts = F.transform("places", lambda place: unquote(F.get("fields", place)))
     file_problem = F.when(F.col("n_fields").isNull(), "no header").otherwise(F.col("file_problem"))
     split = (
-        salted_join(lines, file_layouts(lines), "file_name", "line_id", "left")
+        lookup_join(lines, file_layouts(lines), "file_name", "line_id")
         .where((F.trim(_line()) != "") & ((F.col("line_no") != 1) | file_problem.isNotNull()))
         .withColumn("fields", csv_fields(_line()))
         .withColumn("texts", texts)

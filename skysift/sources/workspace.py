@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from skysift.errors import JobError, MissingInputError
 from skysift.sources import files
 
-log = logging.getLogger("skysift")
+log = logging.getLogger(__name__)
 
 MARKER = "_TABLE.json"
 # Standard quoting, and padding kept, so that text survives a write and a read.
@@ -85,7 +85,8 @@ class Workspace:
         if not folders:
             raise MissingInputError(f"no finished table '{name}' under {self.root}")
         marker = json.loads(files.read_text(self.spark, f"{folders[-1]}/{MARKER}"))
-        return self._load(folders, marker["format"], schema or StructType.fromJson(marker["schema"]))
+        schema = schema or StructType.fromJson(marker["schema"])
+        return self._load(folders, marker["format"], schema)
 
     def write(
         self,

@@ -109,7 +109,8 @@ def _window(frame: dict | None, row: dict, pad: bool):
     def cell(down: int, across: int) -> float:
         return frame["pixels"][down * w + across] if 0 <= down < h and 0 <= across < w else 0.0
 
-    return lambda: np.array([[cell(top + a, left + b) for b in range(64)] for a in range(64)], float)
+    rows, columns = range(top, top + 64), range(left, left + 64)
+    return lambda: np.array([[cell(down, across) for across in columns] for down in rows], float)
 
 
 def row_per_object(data_dir: str, last: bool = False, labelled: bool = True) -> dict[int, dict]:

@@ -54,7 +54,8 @@ def write_dirty_copy(source: str, target: Path) -> str:
         rng.shuffle(rows)
         for row in rows[::3]:
             row.update({column: rows[1][column] for column in HOT_COLUMNS.get(name, [])})
-        spoiled = [field for field in schema if field.name not in NEVER_NULL.get(name, schema.names)]
+        protected = NEVER_NULL.get(name, schema.names)
+        spoiled = [field for field in schema if field.name not in protected]
         for row in rng.sample(rows, len(rows) // 4) if spoiled else []:
             field = rng.choice(spoiled)
             row[field.name] = _odd_value(rng, field.name, field.dataType, row[field.name])

@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from skysift.operators.execution import local_table, materialize
 from skysift.operators.neighbours import nearest_in_class
 from skysift.operators.oversampling import balance_summary, neighbour_count, synthetic_samples
+from skysift.operators.samples import unpack
 from skysift.plans import balancing
 from skysift.sources.workspace import Workspace
 from tests import brute_force
@@ -58,7 +59,9 @@ def clumps() -> tuple[dict, dict]:
     return dict(enumerate(matrix)), labels
 
 
-@pytest.mark.parametrize("job", [balancing.minority_neighbours, balancing.minority_neighbours_approx])
+@pytest.mark.parametrize(
+    "job", [balancing.minority_neighbours, balancing.minority_neighbours_approx]
+)
 def test_neighbours_of_minority_images(spark, any_dir, job):
     assert_neighbours(job(spark, any_dir), TrainingSet(any_dir, with_features=False).nearest)
 
@@ -99,7 +102,7 @@ def test_synthetic_rows_lie_between_neighbours(spark, any_dir, out_dir, name):
         vector = row.get("scaled", []) + row["pixels"]
         assert_allclose(vector, start + row["gap"] * (end - start), atol=1e-6)
 
-    stored = Workspace(spark, out_dir).read(f"sets/balanced_{name}")
+    stored = unpack(Workspace(spark, out_dir).read(f"sets/balanced_{name}"))
     originals = keyed(stored.where("synthetic_no IS NULL"), "objid")
     assert originals.keys() == training.vectors.keys() and stored.where("weight <> 1").isEmpty()
     for objid, row in originals.items():
@@ -109,14 +112,16 @@ def test_synthetic_rows_lie_between_neighbours(spark, any_dir, out_dir, name):
 
 def test_a_tiny_class_is_drawn_evenly_and_repeatably(spark):
     vectors = dict(enumerate(np.random.default_rng(1).random((4, 8), np.float32)))
-    samples, sizes = as_samples(spark, vectors, dict.fromkeys(vectors, "rare")), {"rare": 4, "big": 12_004}
+    samples = as_samples(spark, vectors, dict.fromkeys(vectors, "rare"))
+    sizes = {"rare": 4, "big": 12_004}
     found = keyed(synthetic_samples(samples, sizes), "synthetic_no")
     pairs = Counter((row["base_objid"], row["neighbour_objid"]) for row in found.values())
     assert len(found) == 12_000 and len(pairs) == 12
     assert_allclose(list(pairs.values()), 1000, rtol=0.12)
     assert_allclose(np.histogram([row["gap"] for row in found.values()], 4)[0], 3000, rtol=0.07)
     assert keyed(synthetic_samples(samples.repartition(2), sizes), "synthetic_no") == found
-    assert rows_of(synthetic_samples(samples, sizes, seed=1).where("synthetic_no = 1")) != [found[1]]
+    reseeded = synthetic_samples(samples, sizes, seed=1)
+    assert rows_of(reseeded.where("synthetic_no = 1")) != [found[1]]
 
 
 @pytest.mark.parametrize(("smallest", "k"), [(1, 1), (2, 1), (4, 3), (10, 5)])

@@ -116,9 +116,8 @@ def test_augmented_copies_follow_from_their_draws(spark, small_dir):
 
     ranges = {"angle_deg": (0, 360), "zoom_x": (0.8, 1.2), "zoom_y": (0.8, 1.2)}
     ranges |= {"flip_x": (0, 1), "flip_y": (0, 1)}
-    shares = np.array(
-        [[(row[name] - lo) / (hi - lo) for row in found.values()] for name, (lo, hi) in ranges.items()]
-    )
+    low, high = np.array(list(ranges.values())).T[..., None]
+    shares = ([[row[name] for row in found.values()] for name in ranges] - low) / (high - low)
     assert shares.min() >= 0 and shares.max() <= 1
     assert_allclose(shares.mean(axis=1), 0.5, atol=0.1)
     assert_allclose(np.corrcoef(shares), np.eye(5), atol=0.2)
@@ -146,7 +145,8 @@ def test_smooth_resizing_interpolates_between_cell_centres():
 
 
 def test_descriptors_ignore_turns_and_flips(tiny_dir):
-    images = np.stack([*brute_force.prepared_standard_images(tiny_dir).values(), np.zeros((64, 64, 3))])
+    blank = np.zeros((64, 64, 3))
+    images = np.stack([*brute_force.prepared_standard_images(tiny_dir).values(), blank])
     described = describe_shapes(images, ring_basis())
     assert described.shape == (len(images), len(DESCRIPTORS)) and np.isfinite(described).all()
     for moved in (np.rot90(images, axes=(1, 2)), images[:, ::-1]):

@@ -76,7 +76,8 @@ def test_image_scores(spark, any_dir):
 
 def test_fusion_scores(spark, any_dir):
     model = SavedModel(any_dir, "Hybrid")
-    expected = {objid: finish(model, *both) for objid, both in fusion_inputs(any_dir, model).items()}
+    inputs = fusion_inputs(any_dir, model)
+    expected = {objid: finish(model, *both) for objid, both in inputs.items()}
     assert_scores(keyed(scoring.score_fusion_saved_model(spark, any_dir), "objid"), expected)
 
 
@@ -88,7 +89,8 @@ def test_heat_maps_match_numerical_derivatives(spark, any_dir):
     for objid, both in inputs.items():
         predicted = finish(model, *both).argmax()
         assert found[objid]["y_pred"] == CLASSES[predicted]
-        assert_allclose(found[objid]["heatmap"], numerical_heatmap(model, *both, predicted), atol=1e-3)
+        expected = numerical_heatmap(model, *both, predicted)
+        assert_allclose(found[objid]["heatmap"], expected, atol=1e-3)
 
 
 def test_heat_maps_of_a_chosen_class_from_images_alone(spark, tiny_dir):

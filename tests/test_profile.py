@@ -64,8 +64,10 @@ def test_the_density_curve_is_close_to_the_full_kernel_sum(spark, any_dir):
     if not len(values):
         assert not len(found)
         return
-    points, width = np.linspace(values.min(), values.max(), 200), values.std(ddof=1) * len(values) ** -0.2
-    kernels = np.exp(-0.5 * ((points[:, None] - values) / width) ** 2) / (width * np.sqrt(2 * np.pi))
+    points = np.linspace(values.min(), values.max(), 200)
+    width = values.std(ddof=1) * len(values) ** -0.2
+    offsets = (points[:, None] - values) / width
+    kernels = np.exp(-0.5 * offsets**2) / (width * np.sqrt(2 * np.pi))
     assert_allclose(found[:, :2], np.column_stack([range(200), points]), atol=1e-9)
     assert_allclose(found[:, 2], kernels.mean(axis=1), atol=1e-3 * kernels.mean(axis=1).max())
 
@@ -81,13 +83,28 @@ def test_a_constant_column(spark):
     assert profile.box_statistics(table, ["flat"], "kind").first()[2:] == (999, *[0.1] * 5, 0)
 
 
+def test_correlations_are_pooled_over_batches_without_losing_digits(spark):
+    table = spark.range(0, 90_000, 1, 3).selectExpr(
+        "1e9 + id / 1e4 + sin(id) AS far_out",
+        "if(id % 7 = 0, NULL, id / 1e4 + cos(3 * id)) AS gappy",
+        "if(id % 7 = 0, id, 5D) AS flat_where_shared",
+    )
+    values = table.dropna().toPandas()
+    found = keyed(correlations(table, table.columns), "feature_a", "feature_b")
+    expected = np.corrcoef(values["gappy"], values["far_out"])[0, 1]
+    assert found["gappy", "far_out"]["n_rows"] == len(values)
+    assert found["gappy", "far_out"]["correlation"] == pytest.approx(expected, rel=1e-7)
+    assert found["flat_where_shared", "gappy"]["correlation"] is None
+
+
 def test_whiskers_never_reach_into_the_box(spark):
     table = local_table(spark, [(x, "a") for x in (0.0, 0.0, 0.0, 100.0)], "x double, kind string")
     assert profile.box_statistics(table, ["x"], "kind").first()[3:] == (0, 0, 25, 0, 25, 1)
 
 
 def test_percentages_are_rounded_half_to_even_exactly(spark):
-    expected = {(1, 800): 0.12, (3, 800): 0.38, (203, 20_000): 1.02, (2, 3): 66.67, (10**18, 10**18): 100}
+    expected = {(1, 800): 0.12, (3, 800): 0.38, (203, 20_000): 1.02}
+    expected |= {(2, 3): 66.67, (10**18, 10**18): 100}
     table = local_table(spark, expected, "part bigint, whole bigint")
     found = table.select("*", percent_half_even("part", "whole", 2)).collect()
     assert {row[:2]: row[2] for row in found} == expected
@@ -104,4 +121,5 @@ def test_the_exploration_writes_all_its_tables(spark, tiny_dir, out_dir):
     assert written["mean_g_r"] == round(summary["mean_g_r"], 3) != summary["mean_g_r"]
     assert written["redshift_median"] == round(summary["redshift_median"], 4)
     shape = last_report(out_dir, "catalog_shape")
-    assert (shape["n_rows"], shape["n_columns"], len(shape["first_rows"])) == (summary["n_rows"], 34, 5)
+    assert shape["n_rows"] == summary["n_rows"]
+    assert (shape["n_columns"], len(shape["first_rows"])) == (34, 5)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from skysift.functions.point_tree import PointTree
 from skysift.functions.sphere import Cone
-from skysift.operators import sky_match
+from skysift.operators import sky_match, sky_tiles
 from skysift.operators.execution import local_table
 from skysift.plans import extraction
 from tests.brute_force import separations_arcsec
@@ -27,7 +27,8 @@ def awkward_positions(seed: int, clump_arcsec: float) -> np.ndarray:
         return [ra, decl] + rng.normal(size=(n, 2)) * arcsec * ARCSEC
 
     def polar(sign):
-        return np.column_stack([rng.uniform(0, 360, 100), sign * (90 - rng.random(100) * 9 * ARCSEC)])
+        ra = rng.uniform(0, 360, 100)
+        return np.column_stack([ra, sign * (90 - rng.random(100) * 9 * ARCSEC)])
 
     thin = np.column_stack([rng.uniform(0, 180 * seed, 200), rng.uniform(-60, 60, 200)])
     parts = [around(0, 5, 8, 150), around(180.002, 0.002, clump_arcsec, 700)]
@@ -56,10 +57,10 @@ def test_cross_match_equals_brute_force(spark, radius, clump_arcsec, uses_tiles,
     assert_nearest(found, objects, entries, radius)
 
 
-@pytest.mark.parametrize("rows_per_tile", [sky_match.ROWS_PER_TILE, 20])
+@pytest.mark.parametrize("rows_per_tile", [sky_tiles.ROWS_PER_TILE, 20])
 def test_nearest_neighbour_equals_brute_force(spark, rows_per_tile, monkeypatch):
-    monkeypatch.setattr(sky_match, "ROWS_PER_TILE", rows_per_tile)
-    monkeypatch.setattr(sky_match, "SAMPLES_PER_TILE", 4)
+    monkeypatch.setattr(sky_tiles, "ROWS_PER_TILE", rows_per_tile)
+    monkeypatch.setattr(sky_tiles, "SAMPLES_PER_TILE", 4)
     objects, entries = awkward_positions(2, 0.01), awkward_positions(1, 30)
     sides = catalog(spark, objects, "objid"), catalog(spark, entries, "row_no")
     assert_nearest(sky_match.nearest_neighbour(*sides), objects, entries, np.inf)
@@ -70,8 +71,18 @@ def test_ties_bounds_and_invalid_positions(spark, join):
     objects = [(0.0, 10.0), (33.0, 90.0), (70.0, 20.0), (70.0, 20.0), (NAN, 0.0), (361.0, 10.0)]
     entries = [(None, 10.0), (-9999.0, -9999.0), (360.0, 10.0), (0.0, 10.0)]
     entries += [(200.0, 90.0), (33.0, 90.0), (70.0, 20 + ARCSEC)]
-    found = keyed(join(catalog(spark, objects, "objid"), catalog(spark, entries, "row_no")), "objid")
-    assert {objid: row["entry"]["row_no"] for objid, row in found.items()} == {0: 2, 1: 4, 2: 6, 3: 6}
+    found = join(catalog(spark, objects, "objid"), catalog(spark, entries, "row_no"))
+    pairs = sorted(found.select("objid", "entry.row_no").collect())
+    assert pairs == [(0, 2), (1, 4), (2, 6), (3, 6)]
+
+
+@pytest.mark.parametrize("n_copies", [1, 1000])
+def test_unmatched_objects_are_kept_once_on_request(spark, n_copies):
+    objects = [(70.0, 20.0), (70.0, 20 + 2 * ARCSEC), (10.0, 10.0), (NAN, 0.0), (430.0, 20.0)]
+    sides = catalog(spark, objects, "objid"), catalog(spark, [(70.0, 20.0)] * n_copies, "row_no")
+    found = sky_match.cross_match(*sides, keep_unmatched=True)
+    matches = sorted(found.select("objid", "entry.row_no", "sep_arcsec").collect())
+    assert matches == [(0, 0, 0.0), *((objid, None, None) for objid in range(1, 5))]
 
 
 def test_the_only_entry_may_be_at_the_antipode(spark):
