@@ -1,4 +1,4 @@
-"""Missing-value rules.
+"""Missing-value rules, ratios and percentages.
 
 Spark orders NaN above every number, so a plain ``x >= limit`` is true for NaN. These helpers
 give null, NaN and infinity the treatment that measurements need. They take column names.
@@ -6,7 +6,7 @@ give null, NaN and infinity the treatment that measurements need. They take colu
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,16 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def over_summary(aggregate: Column) -> Column:
+    """An aggregate over all rows, beside each row. One task does this, so reduce the rows first."""
+    return aggregate.over(Window.partitionBy())
+
+
+def percent_of_total(count: str) -> Column:
+    """A count of a summary table as a percentage of that column's total."""
+    return 100.0 * F.col(count) / over_summary(F.sum(count))
+
+
 def percent_half_even(part: str, whole: str, decimals: int) -> Column:
     """``100 * part / whole`` of two counts, rounded half to even on the exact fraction."""
     scaled = f"(CAST({part} AS DECIMAL(20)) * {10 ** (decimals + 2)})"

@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.functions.numeric import all_finite, ratio_or_zero
+from skysift.functions.numeric import all_finite, over_summary, ratio_or_zero
 from skysift.schemas import CLASSES
 
 # Probabilities are kept this far from 0 and 1, so that every loss is finite.
@@ -70,7 +70,7 @@ def full_matrix(counts: DataFrame, classes: Sequence[str] = CLASSES) -> DataFram
         F.map_from_entries(F.collect_list(entry)).alias("cells"), F.max("n_rows").alias("largest")
     )
     return (
-        per_model.withColumn("scale_max", F.max("largest").over(Window.partitionBy()))
+        per_model.withColumn("scale_max", over_summary(F.max("largest")))
         .withColumn("y_true", F.explode(names))
         .withColumn("y_pred", F.explode(names))
         .selectExpr(

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysift.functions.columns import as_array, name_at
-from skysift.functions.numeric import all_finite, finite_sql, percent_half_even
+from skysift.functions.numeric import all_finite, finite_sql, percent_half_even, percent_of_total
 from skysift.operators.execution import broadcast_if_small, collect_bounded, local_table
 from skysift.operators.quantiles import QUARTILES, exact_quantiles
 
@@ -16,8 +16,7 @@ WHISKER_REACH = 1.5
 def value_shares(table: DataFrame, column: str, count: str = "n_rows") -> DataFrame:
     """Rows per value of a category column, and their ``share_pct`` of all rows."""
     counts = table.groupBy(column).agg(F.count("*").alias(count))
-    total = F.sum(count).over(Window.partitionBy())
-    return counts.withColumn("share_pct", 100.0 * F.col(count) / total)
+    return counts.withColumn("share_pct", percent_of_total(count))
 
 
 def value_counts(table: DataFrame, column: str) -> dict:

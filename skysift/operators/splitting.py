@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.draws import DEFAULT_SEED, random_key
+from skysift.functions.numeric import over_summary
 from skysift.operators.execution import collect_bounded, local_table
 from skysift.operators.ranking import (
     bucket_spans,
@@ -124,7 +125,7 @@ def split_plan(rows: DataFrame, held_out_percent: int = HELD_OUT_PERCENT) -> Dat
     sizes = split_sizes("count", held_out_percent)
     per_class = rows.groupBy(LABEL).count()
     parts = per_class.withColumns(sizes).unpivot(LABEL, list(SPLITS), "split", "n_rows")
-    split, whole = Window.partitionBy("split"), Window.partitionBy()
+    split = Window.partitionBy("split")
     split_rows = F.sum("n_rows").over(split)
     weight = F.try_divide(split_rows, F.count("*").over(split) * F.col("n_rows"))
     return parts.select(
@@ -132,7 +133,7 @@ def split_plan(rows: DataFrame, held_out_percent: int = HELD_OUT_PERCENT) -> Dat
         LABEL,
         "n_rows",
         split_rows.alias("split_rows"),
-        (100.0 * split_rows / F.sum("n_rows").over(whole)).alias("split_pct"),
+        (100.0 * split_rows / over_summary(F.sum("n_rows"))).alias("split_pct"),
         F.when(F.col("split") == TRAIN, weight).alias("class_weight"),
     )
 

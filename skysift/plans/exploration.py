@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.functions.numeric import all_finite, finite
+from skysift.functions.numeric import all_finite, finite, over_summary
 from skysift.operators import density, profile
 from skysift.operators.correlation import correlations
 from skysift.operators.execution import local_table, records, run_together, settle
@@ -140,6 +140,7 @@ def color_concentration_quadrants(
 
 def class_summary(catalog: DataFrame) -> DataFrame:
     """Size, missing cells, redshifts and mean colours of each class, and of all rows as ``ALL``."""
+    # Every row counts twice: once in the total, and once in its class if it has one.
     group = ["is_total", LABEL]
     groups = f"struct(true AS is_total, 'ALL' AS {LABEL}), struct(false AS is_total, {LABEL})"
     n_missing = " + ".join(f"int({flag})" for flag in profile.missing_flags(catalog).values())
@@ -152,7 +153,7 @@ def class_summary(catalog: DataFrame) -> DataFrame:
     medians = exact_quantiles(redshifts, group, {"redshift_median": 0.5})
     figures = rows.groupBy(*group).agg(
         F.count("*").alias("n_rows"),
-        (100.0 * F.count("*") / F.max(F.count("*")).over(Window.partitionBy())).alias("share_pct"),
+        (100.0 * F.count("*") / over_summary(F.max(F.count("*")))).alias("share_pct"),
         F.sum("n_missing").alias("n_missing_cells"),
         F.min(finite("redshift")).alias("redshift_min"),
         F.max(finite("redshift")).alias("redshift_max"),

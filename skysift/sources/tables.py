@@ -133,7 +133,8 @@ def _load(
 ) -> DataFrame:
     if file_format == "binaryFile":
         found = reader.load(path, file_format, _BINARY_FILES, recursiveFileLookup="true")
-        return found.select("path", "modificationTime", "content").toDF(*schema.names)
+        columns = found.select("path", "modificationTime", "content", "length")
+        return columns.toDF(*schema.names, "n_bytes")
     return reader.load(path, file_format, schema, **(_STRICT_CSV if file_format == "csv" else {}))
 
 
