@@ -27,13 +27,16 @@ def with_first_features(scores: DataFrame, feature_rows: DataFrame) -> DataFrame
 
 
 def priority_examples(
-    errors: DataFrame, n_examples: int, priorities: Sequence[tuple[str, str]] = ERROR_PRIORITIES
+    errors: DataFrame,
+    n_examples: int,
+    order: str = "score_id",
+    priorities: Sequence[tuple[str, str]] = ERROR_PRIORITIES,
 ) -> DataFrame:
-    """The earliest error of each of the first ``n_examples`` kinds that occur, by ``priority``."""
+    """The first error by ``order`` of each of the ``n_examples`` most telling kinds that occur."""
     kinds = F.lit([list(pair) for pair in priorities])
     priority = F.array_position(kinds, F.array("y_true", "y_pred")).cast("int")
     listed = errors.withColumn("priority", priority).where("priority > 0")
-    return first_per_key(listed, "priority", "score_id").orderBy("priority").limit(n_examples)
+    return first_per_key(listed, "priority", order).orderBy("priority").limit(n_examples)
 
 
 def unusual_features(rows: DataFrame, scaler: Scaler, n_features: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skysift.operators import networks
 from skysift.operators.alignment import images_of
+from skysift.operators.error_analysis import priority_examples
 from skysift.operators.execution import run_together, settle, spread
 from skysift.operators.features import measured_rows
 from skysift.operators.images import enlarge_heatmaps, rgb_composites, standard_ids, standard_shaped
@@ -103,11 +104,33 @@ def heatmap_gallery(
     cutouts = read_table(spark, data_dir, "cutouts")
     labelled = _scaled_objects(spark, data_dir, scaler).dropna(subset=[LABEL])
     shown = standard_ids(spread(cutouts, "objid")).join(labelled, "objid")
-    examples = settle(top_per_group(shown, [LABEL], ["row_no"], size, "example_no"))
+    examples = top_per_group(shown, [LABEL], ["row_no"], size, "example_no")
+    gallery = _illustrate(examples, cutouts, network)
+    return gallery.select(LABEL, "example_no", "objid", "y_pred", "rgb", "heatmap")
+
+
+def error_gallery(
+    spark: SparkSession, data_dir: str, *, model: str = "Hybrid", examples: int = 3
+) -> DataFrame:
+    """Show a two-input network's most telling errors as colour composites with their heat maps.
+
+    Every labelled object with an image is classified, and errors on rare classes come first.
+    """
+    network, scaler = read_model(spark, data_dir, model)
+    objects = _scaled_objects(spark, data_dir, scaler).withColumnRenamed(LABEL, "y_true")
+    scores = networks.predict(_standard_images(spark, data_dir), network, objects=objects)
+    chosen = priority_examples(scores, examples, "row_no").select("priority", "objid")
+    cutouts = read_table(spark, data_dir, "cutouts")
+    gallery = _illustrate(objects.join(chosen, "objid"), cutouts, network)
+    return gallery.select("priority", "objid", "y_true", "y_pred", "rgb", "heatmap")
+
+
+def _illustrate(examples: DataFrame, cutouts: DataFrame, network: Network) -> DataFrame:
+    """Add the composite ``rgb``, ``y_pred`` and an image-sized ``heatmap`` to a few objects."""
+    examples = settle(examples)
     chosen = images_of(cutouts, examples)
     maps = enlarge_heatmaps(activation_maps(standard_shaped(chosen), network, objects=examples))
-    gallery = rgb_composites(chosen).join(maps, "objid")
-    return gallery.select(LABEL, "example_no", "objid", "y_pred", "rgb", "heatmap")
+    return rgb_composites(chosen).join(maps, "objid")
 
 
 JOBS = (
@@ -117,4 +140,5 @@ JOBS = (
     class_activation_maps,
     image_activation_maps,
     heatmap_gallery,
+    error_gallery,
 )

@@ -4,6 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These must be chosen before the session starts.
+START_SETTINGS = {
+    "spark.app.name": "skysift",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # The jobs build wide expressions and run many short queries in one session. So do not record
+    # where each expression came from, and keep generated code for longer and under one loader.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,14 +28,11 @@ SQL_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and spark-submit options win over the defaults."""
-    builder = (
-        SparkSession.builder.appName("skysift")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """Start or join a session.
+
+    ``settings`` win over everything here, and spark-submit options over :data:`SQL_DEFAULTS`.
+    """
+    builder = SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
