@@ -19,3 +19,10 @@ class ModelError(JobError):
 
 class VerificationError(JobError):
     """Stored or transformed data failed the check that guards it."""
+
+
+def require_positive(**options: float) -> None:
+    """Raise a ``ValueError`` that names the first option which is not above 0."""
+    for name, value in options.items():
+        if not value > 0:
+            raise ValueError(f"{name} must be above 0, not {value}")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A few dozen images and their intermediate arrays stay within the processor's cache.
-IMAGES_AT_ONCE = 32
+# This many images and their intermediate arrays stay within the processor's cache.
+IMAGES_AT_ONCE = 16
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -49,7 +49,8 @@ def coverage(catalog: DataFrame, images: DataFrame, n_examples: int = 5) -> Data
     # The first missing rows can only belong to the objects that go missing first.
     earliest = first_ids(listed.join(stored, "objid", "left").where("stored IS NULL"))
     first_missing = first_ids(catalog.where(F.col("objid").isin(earliest)))
-    n_rows, n_with_image = (F.expr(f"coalesce(sum({n}), 0)") for n in ("n", "if(stored, n, 0)"))
+    n_rows = F.expr("coalesce(sum(n), 0)")
+    n_with_image = F.expr("coalesce(sum(n) FILTER (WHERE stored), 0)")
     return listed.join(stored, "objid", "full").agg(
         n_rows.alias("n_rows"),
         n_with_image.alias("n_with_image"),

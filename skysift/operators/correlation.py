@@ -1,7 +1,7 @@
 """Pearson correlation of every pair of columns, each over the rows where both are finite.
 
 MLlib's correlation matrix cannot skip missing values pair by pair, and one SQL aggregate per pair
-is ten times slower than array arithmetic. So each task reduces its rows to the moments of every
+is much slower than array arithmetic. So each task reduces its rows to the moments of every
 pair, and Spark pools those (Chan, Golub and LeVeque, "Updating formulae and a pairwise algorithm
 for computing sample variances", 1979).
 """

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skysift.errors import require_positive
 from skysift.functions.numeric import all_finite
 from skysift.operators.execution import broadcast_if_small, local_table
 from skysift.operators.profile import finite_values, name_columns
@@ -36,6 +37,7 @@ def histograms(table: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()
 
     Empty bins are listed; groups with a null key or without finite values are not.
     """
+    require_positive(bins=min(bins.values()))
     group = [*by, "column_no"]
     values = finite_values(table, list(bins), by)
     n_bins = F.lit(list(bins.values()))[F.col("column_no")]
@@ -64,6 +66,7 @@ def density_grids(
     table: DataFrame, diagrams: Mapping[str, tuple[Column, Column]], by: str, bins: int
 ) -> DataFrame:
     """Rows per value of ``by`` and occupied cell of each named (x, y) diagram; shared axes."""
+    require_positive(bins=bins)
     planes = [
         F.struct(F.lit(name).alias("diagram"), x.alias("x"), y.alias("y"))
         for name, (x, y) in diagrams.items()
@@ -93,6 +96,8 @@ def density_curve(table: DataFrame, column: str, n_points: int) -> DataFrame:
     Values are first merged into narrow bins, and each bin adds to the points within its reach.
     The result is empty with fewer than two different values.
     """
+    if n_points < 2:
+        raise ValueError("a curve needs at least two points")
     spark = table.sparkSession
     values = finite_values(table, [column])
     summary = ("count(*)", "stddev_samp(value)", "min(value)", "max(value)")

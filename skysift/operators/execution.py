@@ -97,13 +97,17 @@ def settle(summary: DataFrame) -> DataFrame:
     return local_table(summary.sparkSession, rows, summary.schema)
 
 
+def broadcast_if_local(settled: DataFrame) -> DataFrame:
+    """Mark the result of :func:`settle` for broadcast if it was small enough to stay in memory."""
+    return F.broadcast(settled) if settled.isLocal() else settled
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """A settled summary, marked for broadcast only if its row count turned out to be small.
+    """Compute a summary, and mark it for broadcast only if its row count turns out to be small.
 
     A larger one is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    settled = settle(summary)
-    return F.broadcast(settled) if settled.isLocal() else settled
+    return broadcast_if_local(settle(summary))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skysift.errors import require_positive
 from skysift.functions.arrays import extended_schema, map_batches, to_matrix, unnest
 from skysift.functions.draws import DEFAULT_SEED, uniform
 from skysift.functions.pixels import (
@@ -71,6 +72,7 @@ def prepare_images(
     images: DataFrame, side: int = IMAGE_SIDE, stretch_factor: float = STRETCH_FACTOR
 ) -> DataFrame:
     """Whole images stretched, scaled to [0, 1] and shrunk to ``side``; none is enlarged."""
+    require_positive(side=side, stretch_factor=stretch_factor)
 
     def work(batch: pa.RecordBatch):
         for objid, raw in _stacks(batch):
@@ -151,6 +153,7 @@ def clip_bands(images: DataFrame) -> DataFrame:
 
 def stretch_sweep(images: DataFrame, factors: Sequence[int]) -> DataFrame:
     """The r band of each whole image prepared at each stretch factor, with its mean."""
+    require_positive(stretch_factor=min(factors))
 
     def work(batch: pa.RecordBatch):
         for objid, raw in _stacks(batch):
@@ -234,6 +237,7 @@ def augmented(prepared: np.ndarray, draws: pa.StructArray) -> np.ndarray:
 
 def augment_images(images: DataFrame, epochs: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A randomly rotated, zoomed and flipped copy of each prepared standard image per epoch."""
+    require_positive(epochs=epochs)
 
     def work(batch: pa.RecordBatch):
         for rows, prepared in prepared_standard(batch):

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.operators.execution import broadcast_if_small
+from skysift.operators.execution import broadcast_if_local, settle
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 BINS_PER_OCTAVE = 128
@@ -52,16 +52,19 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Column) -> Data
         .withColumn("rank_inside", F.col("rank"))
     )
     target = [*by, "n_values", "rank"]
-    brackets = broadcast_if_small(_holding_bins(wanted, target))
+    # Per target, the range of values that is known to hold it.
+    brackets = settle(_holding_bins(wanted, target))
 
-    def divide(bin_no: str) -> DataFrame:
-        inside = values.join(brackets, list(by)).where("value BETWEEN low AND high")
-        return _holding_bins(_count_bins(inside, [*target, "rank_inside"], F.expr(bin_no)), target)
+    def narrow(brackets: DataFrame, bin_no: Column) -> DataFrame:
+        paired = values.join(broadcast_if_local(brackets), list(by))
+        inside = paired.where("value BETWEEN low AND high")
+        return _holding_bins(_count_bins(inside, [*target, "rank_inside"], bin_no), target)
 
-    step = f"floor(try_divide(value - low, high - low) * {BINS_PER_DIVISION})"
+    even_bins = F.expr(f"floor(try_divide(value - low, high - low) * {BINS_PER_DIVISION})")
     while not brackets.where(f"n_inside > {MAX_SORTED_VALUES} AND low < high").isEmpty():
-        brackets = broadcast_if_small(divide(step))
-    return divide("value").select(*target, F.col("low").alias("value"))
+        brackets = settle(narrow(brackets, even_bins))
+    # In the last step every distinct value is a bin of its own.
+    return narrow(brackets, F.col("value")).select(*target, F.col("low").alias("value"))
 
 
 def _count_bins(values: DataFrame, group: Sequence[str], bin_no: Column) -> DataFrame:

@@ -77,6 +77,8 @@ def number_in_order(table: DataFrame, *order: str) -> DataFrame:
 
 def first_rows(table: DataFrame, n: int, *order: str) -> DataFrame:
     """The first ``n`` rows by columns that together are unique, for an ``n`` of any size."""
+    if n < 0:
+        raise ValueError(f"a limit cannot be {n}")
     if n <= MAX_TOP_K_ROWS:
         return table.orderBy(*order).limit(n)
     return number_in_order(table, *order).where(F.col("position") < n).drop("position")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skysift.errors import require_positive
 from skysift.functions.draws import DEFAULT_SEED, random_key
 from skysift.functions.numeric import over_summary
 from skysift.operators.execution import collect_bounded, local_table
@@ -142,6 +143,7 @@ def deal_batches(
     rows: DataFrame, key: str, epochs: int, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Per ``epoch`` and row: its place in a fresh shuffle of the whole set, and its batch."""
+    require_positive(epochs=epochs, batch_size=batch_size)
     copies = rows.select(F.explode(F.lit(list(range(1, epochs + 1)))).alias("epoch"), key)
     return number_at_random(copies, ["epoch", key], ["epoch"], seed, "epoch").selectExpr(
         "epoch",

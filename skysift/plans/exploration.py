@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.functions.numeric import all_finite, finite, over_summary
 from skysift.operators import density, profile
+from skysift.operators.class_summary import SUMMARY_COLOURS, class_summary
 from skysift.operators.correlation import correlations
-from skysift.operators.execution import local_table, records, run_together, settle
+from skysift.operators.execution import records, run_together, settle
 from skysift.operators.features import complete_rows, measured_rows, with_derived
-from skysift.operators.quantiles import exact_quantiles
 from skysift.operators.ranking import first_rows
 from skysift.schemas import COLOURS, DERIVED, FEATURES, LABEL, MAGNITUDES
 from skysift.sources.tables import read_table
@@ -28,7 +27,6 @@ CORRELATED = (
     "petror50_r",
     "petror90_r",
 )
-SUMMARY_COLOURS = {"mean_g_r": "g_r", "mean_u_g": "u_g", "mean_r_i": "r_i"}
 SUMMARY_DECIMALS = {
     "share_pct": 1,
     **dict.fromkeys(SUMMARY_COLOURS, 3),
@@ -138,38 +136,6 @@ def color_concentration_quadrants(
     return density.quadrant_counts(_catalog(spark, data_dir), tests, LABEL)
 
 
-def class_summary(catalog: DataFrame) -> DataFrame:
-    """Size, missing cells, redshifts and mean colours of each class, and of all rows as ``ALL``."""
-    # Every row counts twice: once in the total, and once in its class if it has one.
-    group = ["is_total", LABEL]
-    groups = f"struct(true AS is_total, 'ALL' AS {LABEL}), struct(false AS is_total, {LABEL})"
-    n_missing = " + ".join(f"int({flag})" for flag in profile.missing_flags(catalog).values())
-    rows = (
-        with_derived(catalog)
-        .selectExpr(f"inline(array({groups}))", f"{n_missing} AS n_missing", "redshift", *COLOURS)
-        .dropna(subset=[LABEL])
-    )
-    redshifts = rows.selectExpr(*group, "redshift AS value").where(all_finite(["value"]))
-    medians = exact_quantiles(redshifts, group, {"redshift_median": 0.5})
-    figures = rows.groupBy(*group).agg(
-        F.count("*").alias("n_rows"),
-        (100.0 * F.count("*") / over_summary(F.max(F.count("*")))).alias("share_pct"),
-        F.sum("n_missing").alias("n_missing_cells"),
-        F.min(finite("redshift")).alias("redshift_min"),
-        F.max(finite("redshift")).alias("redshift_max"),
-        F.avg(finite("redshift")).alias("redshift_mean"),
-        *(F.avg(finite(colour)).alias(name) for name, colour in SUMMARY_COLOURS.items()),
-    )
-    leading = figures.drop("is_total", *SUMMARY_COLOURS).columns
-    always = local_table(catalog.sparkSession, [(True, "ALL")], f"is_total boolean, {LABEL} string")
-    return (
-        figures.join(always, group, "full")
-        .fillna({"n_rows": 0, "n_missing_cells": 0})
-        .join(medians, group, "left")
-        .select(*leading, "redshift_median", *SUMMARY_COLOURS)
-    )
-
-
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole exploratory analysis and return its closing summary by class.
 

@@ -15,12 +15,17 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# Images reach the Python workers without TCP. On a cluster the socket's path may be too long.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Image rows are tens of kilobytes wide and compress well: read them in short batches, and
+    # The JVM only interprets longer methods, and wide catalogue rows generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Image rows are tens of kilobytes wide and compress well: move them in short batches, and
     # let even a small file be shared among the cores.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.files.openCostInBytes": "256k",
 }
 
@@ -32,8 +37,12 @@ def build_session(
 
     ``settings`` win over everything here, and spark-submit options over :data:`SQL_DEFAULTS`.
     """
-    builder = SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.config(map=START_SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -118,7 +118,10 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 def _locations(spark: SparkSession, folder: str) -> dict[str, str]:
     path = f"{folder}/{LOCATIONS_FILE}"
-    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+    try:
+        return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+    except json.JSONDecodeError as error:
+        raise JobError(f"{path} is not JSON: {error}") from error
 
 
 def _format_at(spark: SparkSession, path: str, name: str) -> str:

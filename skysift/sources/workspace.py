@@ -143,8 +143,11 @@ class Workspace:
         log.info("%s: %s", name, text)
 
     def _versions(self, name: str) -> list[_Version]:
-        found = map(_FOLDER.fullmatch, files.folders_holding(self.spark, self.path(name), MARKER))
-        versions = [_Version(int(m[1]), bool(m[2]), m[3] and int(m[3])) for m in found if m]
+        versions = []
+        for folder in files.folders_holding(self.spark, self.path(name), MARKER):
+            if match := _FOLDER.fullmatch(folder):
+                number, added, batch = match.groups()
+                versions.append(_Version(int(number), bool(added), int(batch) if batch else None))
         return sorted(versions, key=lambda version: version.number)
 
     def _free_folder(self, name: str, added: bool, batch_id: int | None) -> str:
