@@ -1,12 +1,13 @@
 """Joins and groups that stay balanced when one key holds a large share of the rows.
 
-Both remedies work alike: the rows of a large group are *dealt* into shares by a hash of their
-id, and the rows they have to meet are *copied* to every share.
+Salting and splitting work alike: the rows of a large group are *dealt* into shares by a hash of
+their id, and the rows they have to meet are *copied* to every share.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -107,6 +108,21 @@ def split_groups(
     return rows.drop("n_chunks"), partners.drop("n_chunks")
 
 
+def thin_copies(table: DataFrame) -> DataFrame:
+    """Drop the rows that repeat another of their batch, without a shuffle. Works on streams.
+
+    A stream's ``dropDuplicates`` has no such step, and sends all copies of a row to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return table.mapInArrow(thin, table.schema.toNullable())
+
+
 def grouped_on_all_tasks(table: DataFrame, *keys: str) -> GroupedData:
     """Group for work that is heavy for its bytes; adaptive execution would merge the tasks."""
     return table.repartition(task_count(table.sparkSession), *keys).groupBy(*keys)

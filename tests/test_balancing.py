@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from skysift.functions.distances import nearest_others
 from skysift.operators.execution import local_table, materialize
 from skysift.operators.neighbours import nearest_in_class
 from skysift.operators.oversampling import balance_summary, neighbour_count, synthetic_samples
@@ -124,6 +125,25 @@ def test_a_tiny_class_is_drawn_evenly_and_repeatably(spark):
     assert rows_of(reseeded.where("synthetic_no = 1")) != [found[1]]
 
 
+def test_the_neighbours_of_many_copies_are_spread_over_all_tasks(spark):
+    vectors = dict.fromkeys(range(1000), np.zeros(8, np.float32))
+    samples = as_samples(spark, vectors, dict.fromkeys(vectors, "copied"))
+    synthetic = synthetic_samples(samples, {"copied": 1000, "big": 9000})
+    rows = rows_of(synthetic.selectExpr("neighbour_objid", "spark_partition_id() AS task"))
+    assert len(rows) == 8000 and {row["neighbour_objid"] for row in rows} <= set(range(6))
+    per_task = Counter(row["task"] for row in rows)
+    assert len(per_task) >= 8 and max(per_task.values()) < 0.25 * len(rows)
+
+
+def test_far_outliers_do_not_disturb_a_block_search():
+    points = np.random.default_rng(2).random((200, 40))
+    points[::20, 3] = -1e6
+    ids = np.arange(len(points))
+    _, found, _ = nearest_others(points, ids, points, ids, 3)
+    nearest = brute_force.nearest(dict(enumerate(points)), dict.fromkeys(ids, "a"), 3)
+    assert found == [other for pairs in nearest.values() for _, other in pairs]
+
+
 @pytest.mark.parametrize(("smallest", "k"), [(1, 1), (2, 1), (4, 3), (10, 5)])
 def test_the_smallest_class_limits_the_neighbours(smallest, k):
     assert neighbour_count({"a": 50, "b": smallest}) == k
