@@ -1,25 +1,33 @@
 """The 15 tabular features and the rows that have all of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.functions.numeric import all_finite, finite
-from skysift.schemas import COLOURS, FEATURES, LABEL, MAGNITUDES
+from skysift.functions.numeric import all_finite, finite_sql
+from skysift.schemas import COLOURS, DERIVED, FEATURES, LABEL, MAGNITUDES
+
+
+def _derive(catalog: DataFrame, usable: Callable[[str], str]) -> DataFrame:
+    """Add the derived features; ``usable`` gives the SQL for each operand but the divisor."""
+    colours = [
+        f"{usable(blue)} - {usable(red)} AS {name}"
+        for name, blue, red in zip(COLOURS, MAGNITUDES, MAGNITUDES[1:])
+    ]
+    concentration = f"try_divide({usable('petror90_r')}, {finite_sql('petror50_r')})"
+    return catalog.drop(*DERIVED).selectExpr("*", *colours, f"{concentration} AS concentration")
 
 
 def with_derived(catalog: DataFrame) -> DataFrame:
     """Add the four colour indices and the concentration; null where an operand is unusable."""
-    magnitudes = [finite(band) for band in MAGNITUDES]
-    colours = {name: blue - red for name, blue, red in zip(COLOURS, magnitudes, magnitudes[1:])}
-    concentration = F.try_divide(finite("petror90_r"), finite("petror50_r"))
-    return catalog.withColumns({**colours, "concentration": concentration})
+    return _derive(catalog, finite_sql)
 
 
 def measured_rows(catalog: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Ids, features and label of the rows whose features are all finite, labelled or not."""
-    rows = with_derived(catalog).selectExpr("row_no", "objid", *features, LABEL)
+    # A bad operand spoils the result and costs the row anyway, so it needs no test of its own.
+    rows = _derive(catalog, lambda name: name).selectExpr("row_no", "objid", *features, LABEL)
     return rows.where(all_finite(features))
 
 

@@ -84,6 +84,16 @@ def first_rows(table: DataFrame, n: int, *order: str) -> DataFrame:
     return number_in_order(table, *order).where(F.col("position") < n).drop("position")
 
 
+def first_wide_rows(table: DataFrame, n: int, *order: str) -> DataFrame:
+    """Like :func:`first_rows`, for a table with many columns and no nulls in the ``order``.
+
+    The order columns alone show where the wanted rows end. That bound then reaches the scans, so
+    the other columns of all later rows are neither joined nor sorted.
+    """
+    (last,) = first_rows(table.select(*order), n, *order).agg(F.max(order[0])).first()
+    return first_rows(table.where(F.col(order[0]) <= last), n, *order)
+
+
 def with_draw_buckets(table: DataFrame, draw: Column) -> DataFrame:
     """Add the ``bucket`` of a uniform 64-bit draw: its leading bits, which keep its order."""
     bits = (BUCKETS_PER_TASK * task_count(table.sparkSession) - 1).bit_length()

@@ -41,16 +41,16 @@ def read_class_order(table: DataFrame) -> tuple[str, ...]:
     return tuple(row[LABEL] for row in sorted(collect_bounded(table, "classes")))
 
 
-def label_index(classes: Sequence[str], label: str = LABEL) -> Column:
-    """The label's place in ``classes``, from 0; null for a label that is not among them."""
-    place = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col(label))
-    return (F.nullif(place, F.lit(0)) - 1).cast("int")
-
-
 def class_value(values: Mapping[str, float], kind: str) -> Column:
     """The value, of SQL type ``kind``, that belongs to the row's class; null if there is none."""
-    listed = F.lit(list(values.values())).cast(f"array<{kind}>")
-    return F.get(listed, label_index(list(values)))
+    labels = F.lit(list(values)).cast("array<string>")
+    by_label = F.map_from_arrays(labels, F.lit(list(values.values())).cast(f"array<{kind}>"))
+    return by_label[F.col(LABEL)]
+
+
+def label_index(classes: Sequence[str]) -> Column:
+    """The label's place in ``classes``, from 0; null for a label that is not among them."""
+    return class_value({label: place for place, label in enumerate(classes)}, "int")
 
 
 def decoded_label(classes: Sequence[str], index: str = "label_index") -> Column:

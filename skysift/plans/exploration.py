@@ -11,7 +11,7 @@ from skysift.operators.class_summary import SUMMARY_COLOURS, class_summary
 from skysift.operators.correlation import correlations
 from skysift.operators.execution import records, run_together, settle
 from skysift.operators.features import complete_rows, measured_rows, with_derived
-from skysift.operators.ranking import first_rows
+from skysift.operators.ranking import first_wide_rows
 from skysift.schemas import COLOURS, DERIVED, FEATURES, LABEL, MAGNITUDES
 from skysift.sources.tables import read_table
 from skysift.sources.workspace import Workspace
@@ -45,7 +45,7 @@ def catalog_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_head(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
     """Show the first rows of the catalogue in file order."""
-    return first_rows(read_table(spark, data_dir, "galaxies"), limit, "row_no")
+    return first_wide_rows(read_table(spark, data_dir, "galaxies"), limit, "row_no")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
