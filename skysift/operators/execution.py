@@ -1,5 +1,6 @@
 """Reuse of intermediate results, and the size checks that guard collecting and broadcasting."""
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,12 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skysift.errors import JobError
-from skysift.sources.files import ensure_checkpoint_folder, new_scratch_folder
+from skysift.sources.files import ensure_checkpoint_folder, new_scratch_folder, short_lived_folder
 from skysift.sources.workspace import parquet_options
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_SUMMARY_ROWS = 10_000
 
+Store = Callable[..., DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
@@ -38,9 +43,30 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into shared scratch storage, where it survives lost executors."""
+    return _store(table, f"{new_scratch_folder(table.sparkSession)}/table")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables are removed when the block ends.
+
+    Its keyword arguments are options of the Parquet writer.
+    """
+    numbers = itertools.count()
+    with short_lived_folder(spark) as folder:
+        yield lambda table, **options: _store(table, f"{folder}/{next(numbers)}", **options)
+
+
+def _store(table: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write and reread a table. Nothing needs its shuffle files afterwards, so Spark drops them."""
     spark = table.sparkSession
-    path = f"{new_scratch_folder(spark)}/table"
-    table.write.options(**parquet_options(table)).parquet(path)
+    keeps_shuffles = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        table.write.options(**parquet_options(table) | options).parquet(path)
+    finally:
+        if keeps_shuffles:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +48,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -59,6 +66,17 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return _new_temporary_folder(spark, ensure_checkpoint_folder(spark))
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new scratch folder, and remove it when the block ends."""
+    path = new_scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder. Only a local session without one is given one."""
     context = spark.sparkContext
