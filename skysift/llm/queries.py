@@ -21,6 +21,7 @@ from skysift.llm.piece_encoding import encode_documents
 from skysift.llm.quality_ranking import rank_quality
 from skysift.llm.quality_rules import apply_quality_rules
 from skysift.llm.substring_dedup import remove_repeated_passages
+from skysift.llm.texts import text_of
 from skysift.operators.execution import spread
 
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -71,7 +72,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document holds, and digest the rest."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir), window_words=50)
-    single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    single_spaced = F.trim(F.regexp_replace(text_of(), r"\s(?:\s+|(?<! ))", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
