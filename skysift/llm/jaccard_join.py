@@ -249,14 +249,14 @@ def _search(
         index = InvertedLists(shingles[: bounds[n_members]], counts[:n_members])
         after = before.copy()
         for query in range(1 if among_members else n_members, len(rows)):
-            others = slice(min(query, n_members))
-            needed = -(-above * (sizes[others] + sizes[query]) // (above + below))
-            wanted = np.minimum(counts[others], counts[query]) >= needed
-            wanted &= after[others] != after[query]
+            needed = -(-above * (sizes[:n_members] + sizes[query]) // (above + below))
+            wanted = np.minimum(counts[:n_members], counts[query]) >= needed
+            wanted &= after[:n_members] != after[query]
+            wanted[query:] = False
             for doc in index.search(shingles[bounds[query] : bounds[query + 1]], needed, wanted):
                 low, high = sorted((after[doc], after[query]))
                 after[after == high] = low
-                wanted &= after[others] != low
+                wanted &= after[:n_members] != low
         return pa.table({"node": before, "root": after}).filter(before != after)
 
     columns = ["shard", "party", "doc_id", "component", "n_shingles", "shingles"]
