@@ -82,7 +82,7 @@ def _shared_shingles(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
         F.max("n_shingles").alias("n_shingles"),
         F.flatten(F.collect_list("shingles")).alias("shingles"),
     )
-    may_link = F.size("shingles") >= _share_of_set(least)
+    may_link = F.size("shingles") >= F.greatest(_share_of_set(least), F.lit(1))
     return sets.withColumn("shingles", F.when(may_link, F.sort_array("shingles")))
 
 
