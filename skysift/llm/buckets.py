@@ -14,13 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from skysift.llm.hashing import Groups, run_starts
+from skysift.llm.hashing import Groups, mix, run_starts
 from skysift.llm.rows import text_bytes
 from skysift.llm.texts import LARGE_CHUNK_BYTES, arrow_schema, chunks, text_of
 from skysift.operators.execution import task_count
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
+Columns = Mapping[str, np.ndarray]
+
 
 def bucket_count(spark: SparkSession, n_bytes: int) -> int:
     """How many buckets the n-grams of that much text need."""
@@ -54,41 +56,43 @@ def by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
 
 def compare_in_buckets(
     docs: DataFrame,
-    in_chunk: Callable[[np.ndarray, pa.Array], tuple[Mapping, np.ndarray, Mapping]],
-    in_bucket: Callable[..., Mapping],
-    entry_schema: str,
-    finding_schema: str,
+    in_chunk: Callable[[np.ndarray, pa.Array], tuple[Columns, np.ndarray, Columns]],
+    in_bucket: Callable[[pa.Table], Columns],
+    per_document: Callable[[pa.Table], pa.Table],
+    arrays: str,
+    schema: str,
 ) -> DataFrame:
-    """The findings of a comparison of n-grams, first within chunks and then between them.
+    """Compare n-grams within chunks, then between them, and tell each document what was found.
 
-    ``in_chunk`` gets ids, in rising order, and texts. It returns the columns of its own findings,
-    the hashes that choose the buckets of its entries, and the columns of those entries.
-    ``in_bucket`` gets the entry columns of one bucket and returns further findings.
+    ``in_chunk`` gets ids, in rising order, and texts. It returns its own findings, the hashes that
+    choose the buckets of its entries, and those entries. ``in_bucket`` gets one bucket's entries
+    and returns further findings. Findings go back in the same way, dealt by their ``doc_ids``, and
+    ``per_document`` makes rows of ``schema`` from them. ``arrays`` declares the columns of both.
     """
     n_buckets = bucket_count(docs.sparkSession, text_bytes(docs))
-    schema = f"bucket int, {entry_schema}, {finding_schema}"
-    sent, entries, findings = map(arrow_schema, (schema, entry_schema, finding_schema))
+    blocks = f"bucket int, is_finding boolean, {arrays}"
+    fields = arrow_schema(blocks)
 
-    def padded(columns: Mapping) -> pa.RecordBatch:
-        nulls = {field.name: pa.nulls(len(columns["bucket"]), field.type) for field in sent}
-        return pa.record_batch({**nulls, **columns}, schema=sent)
+    def dealt(columns: Columns, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+        order, buckets = deal(mix(columns["doc_ids"]) if hashes is None else hashes, n_buckets)
+        rows = nest("bucket", buckets, **{name: columns[name][order] for name in columns})
+        nulls = {field.name: pa.nulls(len(rows["bucket"]), field.type) for field in fields}
+        is_finding = np.full(len(rows["bucket"]), hashes is None)
+        return pa.record_batch(nulls | rows | {"is_finding": is_finding}, schema=fields)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"], LARGE_CHUNK_BYTES):
                 doc_ids, texts = batch[rows].columns
-                found, hashes, columns = in_chunk(doc_ids.to_numpy(), texts)
-                order, buckets = deal(hashes, n_buckets)
-                yield padded(nest("bucket", buckets, **{c: columns[c][order] for c in columns}))
-                # The chunk's own findings only pass through the buckets, evenly spread.
-                yield padded({"bucket": np.asarray(found["doc_id"]) % n_buckets, **found})
+                findings, hashes, entries = in_chunk(doc_ids.to_numpy(), texts)
+                yield from (dealt(entries, hashes), dealt(findings))
 
-    def receive(rows: pa.Table) -> pa.Table:
-        passing = rows.select(findings.names).filter(pc.is_valid(rows["doc_id"]))
-        found = in_bucket(**{name: flat(rows[name]) for name in entries.names})
-        return pa.concat_tables([passing.cast(findings), pa.table(found, schema=findings)])
+    def compare(rows: pa.Table) -> pa.Table:
+        findings = in_bucket(rows.filter(pc.invert(rows["is_finding"])))
+        passing = rows.filter(rows["is_finding"]).cast(fields)
+        return pa.Table.from_batches([*passing.to_batches(), dealt(findings)])
 
     # The sort also makes a task that is run again after a failure cut the same chunks.
     ordered = docs.select(docs["doc_id"].cast("bigint"), text_of()).sortWithinPartitions("doc_id")
-    buckets = by_bucket(ordered.mapInArrow(send, schema), n_buckets)
-    return buckets.applyInArrow(receive, finding_schema)
+    found = by_bucket(ordered.mapInArrow(send, blocks), n_buckets).applyInArrow(compare, blocks)
+    return by_bucket(found, n_buckets).applyInArrow(per_document, schema)

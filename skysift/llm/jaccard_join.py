@@ -27,7 +27,7 @@ from skysift.errors import require_positive
 from skysift.llm.buckets import compare_in_buckets, flat, nest
 from skysift.llm.components import connected_components
 from skysift.llm.divide_skip import InvertedLists
-from skysift.llm.hashing import Groups, RollingHash, ranges, run_starts, running_total
+from skysift.llm.hashing import Groups, RollingHash, mix, ranges, run_starts, running_total
 from skysift.llm.rows import identified
 from skysift.llm.texts import Words
 from skysift.operators.execution import Store, materialize, scratch_tables
@@ -37,6 +37,9 @@ from skysift.operators.skew import grouped_on_all_tasks
 SHARD_DOCS = 256
 SHARD_SHINGLES = 500_000
 
+# One finding of each document is the size of its set; the others are shared shingles.
+_NO_SIZE = -1
+
 
 def link_similar_documents(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
@@ -71,19 +74,33 @@ def link_similar_documents(
 
 def _shared_shingles(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Per document ``n_shingles``, and the ``shingles`` that others hold, if enough for a link."""
-    found = compare_in_buckets(
+    above, below = least.as_integer_ratio()
+
+    def per_document(findings: pa.Table) -> pa.Table:
+        doc_ids, sizes = flat(findings["doc_ids"]), flat(findings["sizes"])
+        groups = Groups(mix(doc_ids))
+        is_size = sizes[groups.order] != _NO_SIZE
+        n_shingles, n_shared = sizes[groups.order[is_size]].astype(np.int64), groups.sizes - 1
+        may_link = (below * n_shared >= above * n_shingles) & (n_shared > 0)
+        shared = groups.order[np.repeat(may_link, groups.sizes) & ~is_size]
+        shingles = pa.ListArray.from_arrays(
+            running_total(n_shared * may_link),
+            flat(findings["hashes"])[shared],
+            mask=pa.array(~may_link),
+        )
+        return pa.table(
+            {"doc_id": doc_ids[groups.leaders], "n_shingles": n_shingles, "shingles": shingles}
+        )
+
+    sets = compare_in_buckets(
         docs,
         partial(_shared_in_chunk, width=width),
         _shared_in_bucket,
-        entry_schema="hashes array<bigint>, doc_ids array<bigint>",
-        finding_schema="doc_id bigint, n_shingles bigint, shingles array<bigint>",
-    )
-    sets = found.repartition("doc_id").groupBy("doc_id").agg(
-        F.max("n_shingles").alias("n_shingles"),
-        F.flatten(F.collect_list("shingles")).alias("shingles"),
+        per_document,
+        arrays="hashes array<bigint>, doc_ids array<bigint>, sizes array<int>",
+        schema="doc_id bigint, n_shingles bigint, shingles array<bigint>",
     )
-    may_link = F.size("shingles") >= F.greatest(_share_of_set(least), F.lit(1))
-    return sets.withColumn("shingles", F.when(may_link, F.sort_array("shingles")))
+    return sets.withColumn("shingles", F.sort_array("shingles"))
 
 
 def _shared_in_chunk(doc_ids: np.ndarray, texts: pa.Array, width: int) -> tuple:
@@ -97,22 +114,22 @@ def _shared_in_chunk(doc_ids: np.ndarray, texts: pa.Array, width: int) -> tuple:
     is_sent, is_further = np.zeros((2, len(at)), bool)
     is_further[distinct[2:]] = hashes[distinct[2:]] == hashes[distinct[:-2]]
     is_sent[distinct] = ~is_further[distinct]
-    bounds = running_total(words.per_text(owners[is_further]))
-    found = {
-        "doc_id": doc_ids,
-        "n_shingles": words.per_text(owners[is_sent | is_further]),
-        "shingles": pa.ListArray.from_arrays(bounds, hashes[is_further].view(np.int64)),
+    sizes = words.per_text(owners[is_sent | is_further]).astype(np.int32)
+    findings = {
+        "doc_ids": np.append(doc_ids, doc_ids[owners[is_further]]),
+        "hashes": np.pad(hashes[is_further].view(np.int64), (len(doc_ids), 0)),
+        "sizes": np.pad(sizes, (0, is_further.sum()), constant_values=_NO_SIZE),
     }
     sent = hashes[is_sent]
-    return found, sent, {"hashes": sent.view(np.int64), "doc_ids": doc_ids[owners[is_sent]]}
+    return findings, sent, {"hashes": sent.view(np.int64), "doc_ids": doc_ids[owners[is_sent]]}
 
 
-def _shared_in_bucket(hashes: np.ndarray, doc_ids: np.ndarray) -> dict:
+def _shared_in_bucket(entries: pa.Table) -> dict:
+    hashes = flat(entries["hashes"])
     groups = Groups(hashes)
     shared = groups.order[np.repeat(groups.sizes > 1, groups.sizes)]
-    shared = shared[np.argsort(doc_ids[shared])]
-    found = nest("doc_id", doc_ids[shared], shingles=hashes[shared])
-    return found | {"n_shingles": np.zeros(len(found["doc_id"]), np.int64)}
+    sizes = np.full(len(shared), _NO_SIZE, np.int32)
+    return {"doc_ids": flat(entries["doc_ids"])[shared], "hashes": hashes[shared], "sizes": sizes}
 
 
 def _share_of_set(share: Fraction) -> Column:

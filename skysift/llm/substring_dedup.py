@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.errors import require_positive
-from skysift.llm.buckets import compare_in_buckets, nest
-from skysift.llm.hashing import BASES, Groups, RollingHash, running_total
+from skysift.llm.buckets import compare_in_buckets, flat, nest
+from skysift.llm.hashing import BASES, Groups, RollingHash, mix, running_total
 from skysift.llm.rows import identified
 from skysift.llm.texts import Words, chunked_udf, cut_bytes, text_of
 from skysift.operators.execution import materialize
@@ -55,14 +55,14 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """Per ``doc_id``, as ``repeats``: where each window that a smaller id holds first occurs."""
-    found = compare_in_buckets(
+    return compare_in_buckets(
         docs,
         partial(_repeats_in_chunk, width=width),
         _repeats_in_bucket,
-        entry_schema="hashes array<bigint>, doc_ids array<bigint>, starts array<int>",
-        finding_schema="doc_id bigint, repeats array<int>",
+        _repeats_per_document,
+        arrays="hashes array<bigint>, doc_ids array<bigint>, starts array<int>",
+        schema="doc_id bigint, repeats array<int>",
     )
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
 
 
 def _repeats_in_chunk(doc_ids: np.ndarray, texts: pa.Array, width: int) -> tuple:
@@ -76,22 +76,26 @@ def _repeats_in_chunk(doc_ids: np.ndarray, texts: pa.Array, width: int) -> tuple
     is_first[groups.leaders] = True
     is_repeat[groups.order[1:]] = np.diff(owners[groups.order]) != 0
     first, repeats = np.flatnonzero(is_first), np.flatnonzero(is_repeat & ~is_first)
-    return (
-        nest("doc_id", doc_ids[owners[repeats]], repeats=starts[repeats]),
-        RollingHash(word_hashes, BASES[1]).of(at[first], width),
-        {"hashes": hashes[first].view(np.int64), "doc_ids": doc_ids[owners[first]]}
-        | {"starts": starts[first]},
+    findings, entries = (
+        {"doc_ids": doc_ids[owners[some]], "starts": starts[some]} for some in (repeats, first)
     )
+    entries["hashes"] = hashes[first].view(np.int64)
+    return findings, RollingHash(word_hashes, BASES[1]).of(at[first], width), entries
 
 
-def _repeats_in_bucket(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> dict:
-    groups = Groups(hashes)
+def _repeats_in_bucket(entries: pa.Table) -> dict:
+    groups, doc_ids = Groups(flat(entries["hashes"])), flat(entries["doc_ids"])
     counts = groups.sizes[groups.sizes > 1]
     shared = groups.order[np.repeat(groups.sizes > 1, groups.sizes)]
     smallest = np.minimum.reduceat(doc_ids[shared], running_total(counts)[:-1])
     repeats = shared[doc_ids[shared] > np.repeat(smallest, counts)]
-    repeats = repeats[np.argsort(doc_ids[repeats])]
-    return nest("doc_id", doc_ids[repeats], repeats=starts[repeats])
+    return {"doc_ids": doc_ids[repeats], "starts": flat(entries["starts"])[repeats]}
+
+
+def _repeats_per_document(findings: pa.Table) -> pa.Table:
+    doc_ids = flat(findings["doc_ids"])
+    order = Groups(mix(doc_ids)).order
+    return pa.table(nest("doc_id", doc_ids[order], repeats=flat(findings["starts"])[order]))
 
 
 def _cut_passages(texts: pa.Array, repeats: pa.Array, width: int) -> dict:
