@@ -7,6 +7,7 @@ join with the image store.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysift.operators import execution
 from skysift.operators.execution import broadcast_if_small, collect_bounded
 from skysift.operators.ranking import first_per_key, number_in_order
 
@@ -16,13 +17,15 @@ def object_positions(catalog: DataFrame) -> DataFrame:
     return first_per_key(catalog.select("objid", "row_no", "ra", "decl"), "objid", "row_no")
 
 
-def with_objects(images: DataFrame, objects: DataFrame, how: str = "inner") -> DataFrame:
+def with_objects(images: DataFrame, objects: DataFrame) -> DataFrame:
     """The images of unique ``objects``, with their columns.
 
-    The hint hashes the narrow side, so images are not sorted, nor broadcast on the strength of
-    a small compressed size.
+    The objects are counted. Few are broadcast, so that no image moves; many are joined by sorting,
+    which can spill. Either way, images are not broadcast for their small compressed size.
     """
-    return images.join(objects.hint("shuffle_hash"), "objid", how)
+    objects, n_objects = execution.materialize_counted(objects)
+    method = "broadcast" if n_objects <= execution.MAX_BROADCAST_ROWS else "merge"
+    return images.join(objects.hint(method), "objid")
 
 
 def images_of(images: DataFrame, examples: DataFrame) -> DataFrame:

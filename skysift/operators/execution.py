@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skysift.errors import JobError
-from skysift.sources.files import ensure_checkpoint_folder, new_scratch_folder, short_lived_folder
+from skysift.sources.files import new_scratch_folder, short_lived_folder
 from skysift.sources.workspace import parquet_options
 
 MAX_BROADCAST_ROWS = 100_000
@@ -46,6 +46,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return _store(table, f"{new_scratch_folder(table.sparkSession)}/table")
 
 
+def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also give the number of rows."""
+    table, seen = observed(table, n_rows=F.count("*"))
+    return materialize(table), seen.get["n_rows"]
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function like :func:`materialize` whose tables are removed when the block ends.
@@ -70,12 +76,6 @@ def _store(table: DataFrame, path: str, **options: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeping the table's partitions as they are."""
-    ensure_checkpoint_folder(table.sparkSession)
-    return table.checkpoint()
-
-
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache ``table`` for the actions inside the block; lost blocks are recomputed."""

@@ -4,20 +4,25 @@ Salting and splitting work alike: the rows of a large group are *dealt* into sha
 their id, and the rows they have to meet are *copied* to every share.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from skysift.operators.execution import broadcast_if_small, estimated_bytes, settle, task_count
+from skysift.operators.execution import (
+    broadcast_if_local,
+    broadcast_if_small,
+    estimated_bytes,
+    settle,
+    task_count,
+)
 
 # A table that one task could handle alone is not searched for hot keys.
 MIN_SKEWED_BYTES = 16 << 20
-MAX_HOT_KEYS = 1000
 # Shares land on tasks by hash, so they must be smaller than a task's load to even out.
 SHARES_PER_TASK = 4
+SAMPLED_ROWS_PER_SHARE = 100
 
 _LEFT_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -37,12 +42,12 @@ def salted_join(
     """
     if how not in (("inner",) if right_id else _LEFT_SIDED_JOINS):
         raise ValueError(f"a '{how}' join would repeat the copied rows")
-    hot_on_right = hot_keys(right, key) if right_id else {}
+    hot_on_right = hot_keys(right, key) if right_id else None
     salts = []
-    if hot_on_left := hot_keys(left, key):
+    if (hot_on_left := hot_keys(left, key)) is not None:
         left, right = salt_keys(left, right, key, hot_on_left, left_id, "left_salt")
         salts.append("left_salt")
-    if hot_on_right:
+    if hot_on_right is not None:
         right, left = salt_keys(right, left, key, hot_on_right, right_id, "right_salt")
         salts.append("right_salt")
     return left.join(right, [key, *salts], how).drop(*salts)
@@ -56,32 +61,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> Da
     return salted_join(rows, lookup, key, row_id, "left")
 
 
-def hot_keys(table: DataFrame, key: str) -> dict:
-    """The keys too common for one task, each with the number of shares it should be dealt into.
+def hot_keys(table: DataFrame, key: str) -> DataFrame | None:
+    """All keys too common for one task, each with its ``n_shares``; None if there is no such key.
 
-    A frequent-items sketch finds them in one scan of the key column, without a shuffle.
+    They are counted in a sample of the key column, so only that sample is shuffled.
     """
     if estimated_bytes(table) < MIN_SKEWED_BYTES:
-        return {}
-    n_rows, commonest = (
-        table.where(F.col(key).isNotNull())
-        .selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS})")
-        .first()
-    )
-    share_rows = max(1.0, n_rows / (SHARES_PER_TASK * task_count(table.sparkSession)))
-    return {value: math.ceil(n / share_rows) for value, n in commonest or [] if n > share_rows}
+        return None
+    keys = table.select(key).dropna()
+    share_rows = max(1.0, keys.count() / (SHARES_PER_TASK * task_count(table.sparkSession)))
+    fraction = min(1.0, SAMPLED_ROWS_PER_SHARE / share_rows)
+    n_shares = F.ceil(F.count("*") / (fraction * share_rows)).alias("n_shares")
+    hot = settle(keys.sample(fraction, seed=0).groupBy(key).agg(n_shares).where("n_shares > 1"))
+    return None if hot.isEmpty() else broadcast_if_local(hot)
 
 
 def salt_keys(
-    dealt: DataFrame, copied: DataFrame, key: str, hot: dict, row_id: str, salt: str
+    dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame | None, row_id: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column ``salt`` to both sides of a join; it is 0 except for :func:`hot_keys`."""
-    if not hot:
+    if hot is None:
         return dealt.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
-    shares_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    is_hot = F.col(key).isin(list(hot))
-    n_shares = F.when(is_hot, F.element_at(shares_by_key, F.col(key))).otherwise(1)
-    return _deal(dealt, copied, n_shares, row_id, salt)
+    return _deal(dealt, copied, hot, [key], row_id, salt)
 
 
 def split_groups(
@@ -97,15 +98,9 @@ def split_groups(
     Groups above ``max_rows`` are dealt into chunks of about that size, and their partners are
     copied to each chunk.
     """
-    oversized = broadcast_if_small(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / max_rows).alias("n_chunks"))
-        .where("n_chunks > 1")
-    )
-    rows = rows.join(oversized, list(keys), "left")
-    partners = partners.join(oversized, list(keys), "left")
-    rows, partners = _deal(rows, partners, F.coalesce("n_chunks", F.lit(1)), row_id, chunk)
-    return rows.drop("n_chunks"), partners.drop("n_chunks")
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias("n_shares"))
+    oversized = broadcast_if_small(sizes.where("n_shares > 1"))
+    return _deal(rows, partners, oversized, keys, row_id, chunk)
 
 
 def thin_copies(table: DataFrame) -> DataFrame:
@@ -129,10 +124,18 @@ def grouped_on_all_tasks(table: DataFrame, *keys: str) -> GroupedData:
 
 
 def _deal(
-    dealt: DataFrame, copied: DataFrame, n_shares: Column, row_id: str, share: str
+    dealt: DataFrame,
+    copied: DataFrame,
+    large_groups: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    share: str,
 ) -> tuple[DataFrame, DataFrame]:
-    n_shares = n_shares.cast("bigint")
+    def with_share(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(large_groups, list(keys), "left").withColumn(share, value).drop("n_shares")
+
+    n_shares = F.coalesce("n_shares", F.lit(1))
     return (
-        dealt.withColumn(share, F.pmod(F.xxhash64(F.lit(share), row_id), n_shares)),
-        copied.withColumn(share, F.explode(F.sequence(F.lit(0), n_shares - 1))),
+        with_share(dealt, F.pmod(F.xxhash64(F.lit(share), row_id), n_shares)),
+        with_share(copied, F.explode(F.sequence(F.lit(0), n_shares - 1))),
     )

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The URI of a path, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     system, location = _locate(spark, path)
