@@ -1,12 +1,10 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from skysift.functions.point_tree import PointTree
-from skysift.functions.sphere import Cone
-from skysift.operators import sky_match, sky_tiles
-from skysift.operators.execution import local_table
+from skysift.functions.sphere import Cone, unit_vector
+from skysift.operators import sky_match, sky_refinement
+from skysift.operators.execution import local_table, materialize
 from skysift.plans import extraction
 from tests.brute_force import separations_arcsec
 from tests.helpers import NAN, keyed, plan_of
@@ -47,20 +45,19 @@ def assert_nearest(found, objects: np.ndarray, entries: np.ndarray, radius: floa
 
 
 @pytest.mark.parametrize(
-    ("radius", "clump_arcsec", "uses_tiles"), [(1, 60, False), (5, 300, False), (1, 0.5, True)]
+    ("radius", "clump_arcsec", "is_crowded"), [(1, 60, False), (5, 300, False), (1, 0.5, True)]
 )
-def test_cross_match_equals_brute_force(spark, radius, clump_arcsec, uses_tiles, always_salt):
+def test_cross_match_equals_brute_force(spark, radius, clump_arcsec, is_crowded, always_salt):
     objects, entries = awkward_positions(2, clump_arcsec), awkward_positions(1, clump_arcsec)
     sides = catalog(spark, objects, "objid"), catalog(spark, entries, "row_no")
     found = sky_match.cross_match(*sides, radius)
-    assert ("CoGroup" in plan_of(found)) == uses_tiles
+    assert ("Union" in plan_of(found)) == is_crowded
     assert_nearest(found, objects, entries, radius)
 
 
-@pytest.mark.parametrize("rows_per_tile", [sky_tiles.ROWS_PER_TILE, 20])
-def test_nearest_neighbour_equals_brute_force(spark, rows_per_tile, monkeypatch):
-    monkeypatch.setattr(sky_tiles, "ROWS_PER_TILE", rows_per_tile)
-    monkeypatch.setattr(sky_tiles, "SAMPLES_PER_TILE", 4)
+@pytest.mark.parametrize("per_part", [sky_refinement.MAX_ENTRIES_PER_PART, 3])
+def test_nearest_neighbour_equals_brute_force(spark, per_part, monkeypatch):
+    monkeypatch.setattr(sky_refinement, "MAX_ENTRIES_PER_PART", per_part)
     objects, entries = awkward_positions(2, 0.01), awkward_positions(1, 30)
     sides = catalog(spark, objects, "objid"), catalog(spark, entries, "row_no")
     assert_nearest(sky_match.nearest_neighbour(*sides), objects, entries, np.inf)
@@ -90,14 +87,38 @@ def test_the_only_entry_may_be_at_the_antipode(spark):
     assert sky_match.nearest_neighbour(*sides).first().sep_arcsec == pytest.approx(180 * 3600)
 
 
-@settings(deadline=None, database=None, max_examples=60)
-@given(st.integers(1, 300), st.integers(0, 7), st.integers(0, 1000))
-def test_point_tree_finds_the_first_nearest_point(n_points, depth, seed):
-    rng = np.random.default_rng(seed)
-    points, queries = (rng.integers(-4, 5, (n, 3)).astype(float) for n in (n_points, 50))
-    squared = ((queries[:, None] - points) ** 2).sum(axis=2)
-    index, distance = PointTree(points, depth).nearest(queries)
-    assert (index == squared.argmin(axis=1)).all() and (distance == squared.min(axis=1)).all()
+@pytest.mark.parametrize(
+    ("join", "offset", "n_farther"),
+    [
+        (sky_match.cross_match, 2**-14, 200),
+        (sky_match.cross_match, 2**-14, 300),
+        (sky_match.nearest_neighbour, 2**-14, 200),
+        (sky_match.nearest_neighbour, 2**-14, 300),
+        (sky_match.nearest_neighbour, 2**-5, 300),
+    ],
+)
+def test_a_tie_of_two_positions_goes_to_the_lower_row_in_any_crowd(spark, join, offset, n_farther):
+    rng = np.random.default_rng(0)
+    objects = np.array([(10 + 1.25 * at, -30 + 0.25 * at) for at in range(40)])
+    tied = [(ra + side * offset, decl) for ra, decl in objects for side in rng.permutation([1, -1])]
+    farther = objects[:, None] + offset * rng.uniform(1.5, 2.5, (len(objects), n_farther, 2))
+    entries = np.concatenate([tied, *farther])
+    found = join(catalog(spark, objects, "objid"), catalog(spark, entries, "row_no"))
+    pairs = sorted(found.select("objid", "entry.row_no").collect())
+    assert pairs == [(objid, 2 * objid) for objid in range(40)]
+
+
+def test_neither_a_crowd_nor_a_void_multiplies_the_candidates(spark):
+    def patch(n: int, key: str, ra: float):
+        positions = f"{ra} + rand({n}) / 3600 AS ra", f"rand({n + 9}) / 3600 AS decl"
+        rows = spark.range(n).selectExpr(f"id + {ra * n} AS {key}", *positions, "0L AS cell")
+        return rows.withColumns(unit_vector())
+
+    sites = patch(100_000, "row_no", 20).withColumn("entry", F.struct("row_no", "ra", "decl"))
+    points = patch(1000, "objid", 20).union(patch(1000, "objid", 90))
+    found = sky_refinement.close_candidates(points, sites, "objid", "row_no", 2.0, materialize)
+    counts = [row["count"] for row in found.groupBy("objid").count().collect()]
+    assert len(counts) == 2000 and max(counts) < 4000 and np.median(sorted(counts)[:1000]) < 200
 
 
 def test_cones_equal_brute_force(spark):
