@@ -3,30 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.errors import require_positive
 from skysift.functions.draws import DEFAULT_SEED
+from skysift.operators.execution import materialize
+from skysift.operators.images import standard_ids
 from skysift.operators.neighbours import DEFAULT_PROBES
-from skysift.operators.oversampling import balance_summary, minority_pairs, synthetic_samples
+from skysift.operators.oversampling import (
+    balance_summary,
+    minority_pairs,
+    minority_sizes,
+    synthetic_samples,
+)
 from skysift.operators.profile import value_counts
-from skysift.operators.samples import unpack
+from skysift.operators.samples import image_samples, unpack
 from skysift.operators.scaling import Scaler
-from skysift.plans.datasets import read_fusion_samples, read_image_samples
+from skysift.plans.datasets import read_fusion_samples, read_image_labels, read_image_samples
 from skysift.schemas import LABEL
-from skysift.sources.tables import read_table
+from skysift.sources.tables import read_spread, read_table
 from skysift.sources.workspace import Workspace
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each minority-class image's exact nearest images of the same class."""
-    samples = read_image_samples(spark, data_dir)
-    return minority_pairs(samples, value_counts(samples, LABEL))
+    return minority_pairs(*_minority_samples(spark, data_dir))
 
 
 def minority_neighbours_approx(
     spark: SparkSession, data_dir: str, *, probes: int = DEFAULT_PROBES
 ) -> DataFrame:
     """Find near same-class neighbours of minority images, searching ``probes`` cells for each."""
-    samples = read_image_samples(spark, data_dir)
-    return minority_pairs(samples, value_counts(samples, LABEL), probes)
+    require_positive(probes=probes)
+    return minority_pairs(*_minority_samples(spark, data_dir), probes)
+
+
+def _minority_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """The samples of the smaller classes, and the sizes of all; the largest is only counted."""
+    cutouts = read_spread(spark, data_dir, "cutouts")
+    labels = materialize(standard_ids(cutouts).join(read_image_labels(spark, data_dir), "objid"))
+    class_sizes = value_counts(labels, LABEL)
+    minorities = labels.where(F.col(LABEL).isin(list(minority_sizes(class_sizes))))
+    return image_samples(cutouts, minorities), class_sizes
 
 
 def oversample_images(
