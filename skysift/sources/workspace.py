@@ -6,6 +6,7 @@ table's name, and counts only once its marker file is there::
     processed/labelled/v00001/          the whole table
     images/raw/v00002-added/            rows added to the versions before it
     streams/counts/v00007-batch12/      written by micro-batch 12, which a replay then skips
+    models/fusion/v00003/network/...    one of several tables that count only together
 
 So a stopped job leaves the last finished version readable, and a rerun cannot damage its input.
 One job at a time may write a table.
@@ -15,11 +16,13 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skysift.errors import JobError, MissingInputError
@@ -81,10 +84,9 @@ class Workspace:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table as last finished, under ``schema`` or else the one it was written with."""
-        folders = self.folders(name)
-        if not folders:
-            raise MissingInputError(f"no finished table '{name}' under {self.root}")
-        marker = json.loads(files.read_text(self.spark, f"{folders[-1]}/{MARKER}"))
+        folders, marker = self._current(name)
+        if "buckets" in marker:
+            folders = self._bucket_folders(name, marker["buckets"])
         schema = schema or StructType.fromJson(marker["schema"])
         return self._load(folders, marker["format"], schema)
 
@@ -109,11 +111,49 @@ class Workspace:
         stored = self._load([folder], file_format, table.schema)
         if verify:
             verify(stored)
-        marker = {"format": file_format, "schema": table.schema.jsonValue()}
-        files.write_text(self.spark, f"{folder}/{MARKER}", json.dumps(marker))
-        log.info("wrote %s", folder)
+        self._publish(folder, format=file_format, schema=table.schema.jsonValue())
         return stored
 
+    def merge(
+        self,
+        name: str,
+        changes: DataFrame,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+        n_buckets: int,
+        batch_id: int | None = None,
+    ) -> None:
+        """Update a table that is kept in buckets of its ``key``, rewriting only those that change.
+
+        ``combine`` turns their old and new rows into what is stored. The new version's marker says
+        which version holds each bucket. The first merge settles the number of buckets.
+        """
+        marker = self._current(name)[1] if self.has(name) else {}
+        n_buckets, holders = marker.get("n_buckets", n_buckets), marker.get("buckets", {})
+        if marker and "buckets" not in marker:
+            changes = changes.unionByName(self.read(name))
+        bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("string").alias("bucket")
+        touched = [row.bucket for row in changes.select(bucket).distinct().collect()]
+        old = self._bucket_folders(name, {b: holders[b] for b in touched if b in holders})
+        rows = combine(changes.union(self._load(old, "parquet", changes.schema)))
+        folder = self._free_folder(name, False, batch_id)
+        dealt = rows.select("*", bucket).hint("rebalance", "bucket")
+        dealt.write.parquet(folder, partitionBy="bucket")
+        holders |= dict.fromkeys(touched, folder.rpartition("/")[2])
+        schema = rows.schema.jsonValue()
+        self._publish(folder, format="parquet", schema=schema, n_buckets=n_buckets, buckets=holders)
+
+    @contextmanager
+    def write_bundle(self, name: str) -> Iterator["Workspace"]:
+        """A workspace for tables that are published together, if the block ends without error."""
+        folder = self._free_folder(name, False, None)
+        yield Workspace(self.spark, folder)
+        self._publish(folder, format="bundle")
+
+    def bundle(self, name: str) -> "Workspace":
+        """The tables last published together under ``name``."""
+        return Workspace(self.spark, self._current(name)[0][-1])
+
     def write_summary(self, name: str, summary: DataFrame, file_format: str = "csv") -> DataFrame:
         """Store a small table, such as a report or a model's state, as a single file."""
         single = summary.coalesce(1) if summary.isLocal() else summary.repartition(1)
@@ -142,6 +182,18 @@ class Workspace:
         files.write_text(self.spark, self.path(f"reports/{name}/{stamp}.json"), text + "\n")
         log.info("%s: %s", name, text)
 
+    def _current(self, name: str) -> tuple[list[str], dict]:
+        if not (folders := self.folders(name)):
+            raise MissingInputError(f"no finished table '{name}' under {self.root}")
+        return folders, json.loads(files.read_text(self.spark, f"{folders[-1]}/{MARKER}"))
+
+    def _publish(self, folder: str, **marker) -> None:
+        files.write_text(self.spark, f"{folder}/{MARKER}", json.dumps(marker))
+        log.info("wrote %s", folder)
+
+    def _bucket_folders(self, name: str, holders: dict[str, str]) -> list[str]:
+        return [f"{self.path(name)}/{version}/bucket={at}" for at, version in holders.items()]
+
     def _versions(self, name: str) -> list[_Version]:
         versions = []
         for folder in files.folders_holding(self.spark, self.path(name), MARKER):

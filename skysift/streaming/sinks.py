@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from skysift.operators.execution import local_table
+from skysift.operators.execution import cached, local_table
 from skysift.operators.ranking import last_per_key
 from skysift.sources.workspace import Workspace
 
-MAX_PENDING_CHANGES = 16
-
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,21 +56,20 @@ def add_counts(workspace: Workspace, name: str, counts: DataFrame, batch_id: int
 
 
 def upsert(
-    workspace: Workspace, name: str, rows: DataFrame, key: str, order: str, batch_id: int
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    key: str,
+    order: str,
+    n_buckets: int,
+    batch_id: int,
 ) -> None:
-    """Record new rows for a keyed table, in which the row with the highest ``order`` counts.
-
-    Rewriting the table for each batch would cost its whole size every time, so changes are
-    appended and folded in by :func:`merge_changes` once enough have gathered.
-    """
-    write_once(workspace, name, rows, batch_id, append=workspace.has(name))
-    merge_changes(workspace, name, key, order, MAX_PENDING_CHANGES)
-
-
-def merge_changes(workspace: Workspace, name: str, key: str, order: str, at_least: int = 1) -> None:
-    """Fold the pending changes of a keyed table into a version with one row per key."""
-    if len(workspace.folders(name)) > at_least:
-        workspace.write(name, last_per_key(workspace.read(name), key, order))
+    """Merge a micro-batch into a table that keeps, per key, the row with the highest ``order``."""
+    if not workspace.has(name, batch_id):
+        with cached(rows):
+            workspace.merge(
+                name, rows, key, lambda both: last_per_key(both, key, order), n_buckets, batch_id
+            )
 
 
 def stored_or_empty(workspace: Workspace, name: str, schema: StructType | str) -> DataFrame:
