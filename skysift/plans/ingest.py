@@ -1,30 +1,43 @@
-"""Jobs that turn raw text and binary files into typed tables, setting bad input aside."""
+"""Jobs that turn raw files into typed tables, setting bad input aside, and images into files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.operators.execution import cached, materialize, observed, run_together
+from skysift.errors import require_positive
+from skysift.operators.execution import cached, materialize, observed, scratch_tables, task_count
+from skysift.operators.membership import KeyList
+from skysift.operators.profile import value_counts
 from skysift.operators.ranking import first_per_key
 from skysift.plans.outputs import write_counted
+from skysift.schemas import TABLES
 from skysift.sources.catalog_text import type_catalog
 from skysift.sources.frame_files import decode_frames
+from skysift.sources.image_export import OUTCOMES, export_images, read_exported
 from skysift.sources.image_files import decode_images, file_inventory, inspect_images
 from skysift.sources.tables import read_spread, read_table
 from skysift.sources.vote_files import VOTE_COLUMNS, parse_vote_lines
 from skysift.sources.workspace import Workspace
 
 IMAGE_STORE = "images/store"
+SURVEY_FRAMES, REJECTED_FRAMES = "images/survey_frames", "quarantine/survey_frames"
 
 
-def vote_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def vote_file_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    header_map: tuple[str, ...] = (),
+) -> DataFrame:
     """Read raw vote CSV files by their headers into the typed table ``raw/votes``.
 
     Rejected lines and files go to ``quarantine/vote_lines`` and ``quarantine/vote_files``, each
-    with its reason.
+    with its reason. ``header_map`` accepts other header names, each given like ``dec=decl``.
     """
+    aliases = dict(entry.partition("=")[::2] for entry in header_map)
     lines, place = read_spread(spark, data_dir, "vote_lines"), ("file_name", "line_no")
     workspace = Workspace(spark, out_dir)
-    with cached(parse_vote_lines(lines)) as parsed:
+    with cached(parse_vote_lines(lines, aliases)) as parsed:
         rejected = parsed.where("problem IS NOT NULL")
         bad_files = rejected.where("file_problem IS NOT NULL").groupBy("file_name", "problem")
         tables = {
@@ -87,17 +100,43 @@ def image_file_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
 def frame_file_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode one-band sky frame files and their projections into ``images/frames``.
 
-    Unreadable files are listed with their reason in ``quarantine/frame_files``.
+    The stored table also has the ``field_id`` of frames that name one. Unreadable files are listed
+    with their reason in ``quarantine/frame_files``.
     """
-    frames = materialize(decode_frames(read_table(spark, data_dir, "image_files")))
-    tables = {
-        "images/frames": frames.where("problem IS NULL").drop("problem"),
-        "quarantine/frame_files": frames.select("file_path", "problem").dropna(),
-    }
+    files = read_table(spark, data_dir, "image_files").where(F.col("file_path").endswith(".fits"))
     workspace = Workspace(spark, out_dir)
-    n_readable, n_unreadable = write_counted(workspace, tables)
+    with scratch_tables(spark) as store:
+        frames = store(decode_frames(files.select("file_path", "file_bytes")))
+        tables = {
+            "images/frames": frames.where("problem IS NULL").drop("problem"),
+            "quarantine/frame_files": frames.select("file_path", "problem").dropna(),
+        }
+        n_readable, n_unreadable = write_counted(workspace, tables)
     workspace.report("frame_decoding", n_readable=n_readable, n_unreadable=n_unreadable)
-    return workspace.read("images/frames")
+    return workspace.read("images/frames").drop("field_id")
+
+
+def store_survey_frames(workspace: Workspace, frame_files: DataFrame) -> DataFrame:
+    """Decode the frame files that are new to ``images/survey_frames``, and return that table.
+
+    Files that are no frames, or name no field, go to ``quarantine/survey_frames``.
+    """
+
+    def last_id(name: str, column: str) -> int | None:
+        return workspace.read(name).agg(F.max(column)).first()[0] if workspace.has(name) else None
+
+    def after(rows: DataFrame, file_id: int | None) -> DataFrame:
+        return rows if file_id is None else rows.where(F.col("file_id") > file_id)
+
+    problem = F.coalesce("problem", F.when(F.col("field_id").isNull(), "no integer FIELD"))
+    with scratch_tables(workspace.spark) as store:
+        new = store(decode_frames(after(frame_files, last_id(SURVEY_FRAMES, "frame_id"))))
+        rejected = new.select("file_id", "file_path", problem.alias("problem"))
+        rejected = after(rejected.dropna(), last_id(REJECTED_FRAMES, "file_id"))
+        workspace.write(REJECTED_FRAMES, rejected, append=True)
+        frames = new.where("field_id IS NOT NULL").withColumnRenamed("file_id", "frame_id")
+        workspace.write(SURVEY_FRAMES, frames.select(*TABLES["sky_frames"].names), append=True)
+    return workspace.read(SURVEY_FRAMES)
 
 
 def image_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,19 +149,37 @@ def image_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     cutouts = read_spread(spark, data_dir, "cutouts").selectExpr("*", "string(NULL) AS file_path")
     workspace = Workspace(spark, out_dir)
     store = workspace.stage(IMAGE_STORE, lambda: workspace.write(IMAGE_STORE, cutouts))
-    earliest = first_per_key(files.where("problem IS NULL"), "objid", "modified_at", "file_path")
-    new = decode_images(earliest.join(store.select("objid"), "objid", "left_anti"))
-    new, seen = observed(new.select(*store.columns), n_added=F.count("*"))
-    _, (n_files, n_unreadable) = run_together(
-        spark,
-        lambda: workspace.write(IMAGE_STORE, new, append=True),
-        files.selectExpr("count(*)", "count(problem)").first,
-    )
-    n_skipped = n_files - n_unreadable - seen.get["n_added"]
-    workspace.report("image_merge", **seen.get, n_skipped=n_skipped, n_unreadable=n_unreadable)
+    # Files are chosen by id, time and path, and only then are the bytes of the chosen ones fetched.
+    listing = materialize(files.select("objid", "modified_at", "file_path", "problem"))
+    earliest = first_per_key(listing.where("problem IS NULL"), "objid", "modified_at", "file_path")
+    chosen = KeyList(earliest.join(store.select("objid"), "objid", "left_anti").select("file_path"))
+    if chosen.n_keys:
+        new = decode_images(chosen.listed(files))
+        workspace.write(IMAGE_STORE, new.select(*store.columns), append=True)
+    n_files, n_unreadable = listing.selectExpr("count(*)", "count(problem)").first()
+    counts = {"n_added": chosen.n_keys, "n_unreadable": n_unreadable}
+    workspace.report("image_merge", **counts, n_skipped=n_files - sum(counts.values()))
     return workspace.read(IMAGE_STORE)
 
 
+def image_file_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, subfolders: int = 1
+) -> DataFrame:
+    """Write every whole image as ``export/images/<objid>.npy``, for training tools outside Spark.
+
+    A rerun skips finished files. Millions of files are better spread over several ``subfolders``.
+    Returns the files as read back; ``export/outcomes`` lists what became of each image.
+    """
+    require_positive(subfolders=subfolders)
+    workspace = Workspace(spark, out_dir)
+    folder = workspace.path("export/images")
+    exported = export_images(read_spread(spark, data_dir, "cutouts"), folder, subfolders)
+    exported = workspace.write("export/outcomes", exported)
+    counts = dict.fromkeys(OUTCOMES, 0) | value_counts(exported, "outcome")
+    workspace.report("image_export", **counts)
+    return read_exported(exported.repartition(task_count(spark), "objid"), folder)
+
+
 JOBS = (
     vote_file_ingest,
     catalog_text_ingest,
@@ -130,4 +187,5 @@ JOBS = (
     image_file_decode,
     frame_file_decode,
     image_store_merge,
+    image_file_export,
 )

@@ -96,6 +96,9 @@ TABLES = {
         (["h", "w"], _INT),
         (["pixels"], _FLOATS),
     ),
+    "frame_files": _schema(
+        (["file_id"], _LONG), (["file_path"], _TEXT), (["file_bytes"], T.BinaryType())
+    ),
     "model_scores": _schema(
         (["score_id"], _LONG),
         (["model_name"], _TEXT),

@@ -6,9 +6,8 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skysift.functions.arrays import map_batches
+from skysift.functions.arrays import extended_schema, map_batches
 from skysift.functions.text import DECIMAL_PATTERN
 from skysift.schemas import PROJECTION
 
@@ -18,7 +17,7 @@ BLOCK_BYTES = 2880
 PROJECTION_CARDS = ("CRVAL1", "CRVAL2", "CRPIX1", "CRPIX2", "CD1_1", "CD1_2", "CD2_1", "CD2_2")
 
 _COLUMNS = {
-    "file_path": "string",
+    "field_id": "bigint",
     "band": "string",
     **dict.fromkeys(PROJECTION, "double"),
     "h": "int",
@@ -29,19 +28,24 @@ _COLUMNS = {
 
 
 def decode_frames(files: DataFrame) -> DataFrame:
-    """One row per ``.fits`` file: band, projection, size and pixels, or else its ``problem``."""
+    """Replace ``file_bytes`` by band, projection, size and pixels, or else by the ``problem``.
+
+    ``field_id`` is the FIELD card if that holds a 64-bit integer.
+    """
+    keep = files.drop("file_bytes").columns
 
     def decode(batch: pa.RecordBatch):
         frames = []
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"].to_pylist()):
+        for content in batch["file_bytes"].to_pylist():
             try:
-                frames.append({"file_path": path, **_read_frame(content)})
+                frames.append(_read_frame(content))
             except ValueError as problem:
-                frames.append({"file_path": path, "problem": str(problem)})
-        yield {name: [frame.get(name) for frame in frames] for name in _COLUMNS}
+                frames.append({"problem": str(problem)})
+        decoded = {name: [frame.get(name) for frame in frames] for name in _COLUMNS}
+        yield {**{name: batch[name] for name in keep}, **decoded}
 
-    frames = files.where(F.col("file_path").endswith(".fits")).select("file_path", "file_bytes")
-    return map_batches(frames, decode, ", ".join(map(" ".join, _COLUMNS.items())))
+    added = ", ".join(map(" ".join, _COLUMNS.items()))
+    return map_batches(files, decode, extended_schema(files, keep, added))
 
 
 def _read_header(content: bytes) -> tuple[dict[str, str], int]:
@@ -64,6 +68,12 @@ def _number(cards: dict[str, str], keyword: str) -> float:
     return float(text)
 
 
+def _field_id(cards: dict[str, str]) -> int | None:
+    text = cards.get("FIELD", "").partition("/")[0].strip(" ")
+    is_id = re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if is_id else None
+
+
 def _text(cards: dict[str, str], keyword: str) -> str:
     if keyword not in cards:
         raise ValueError(f"no {keyword}")
@@ -82,6 +92,7 @@ def _read_frame(content: bytes) -> dict:
     if len(content) < data_start + 4 * h * w:
         raise ValueError("data cut short")
     return {
+        "field_id": _field_id(cards),
         "band": _text(cards, "FILTER"),
         **{name: _number(cards, card) for name, card in zip(PROJECTION, PROJECTION_CARDS)},
         "h": int(h),

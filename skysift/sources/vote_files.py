@@ -4,6 +4,8 @@ Spark's CSV reader applies one column order to all files and cannot say why a li
 each line is joined to the layout of its file's header and read by position.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,12 @@ def _line() -> Column:
     return F.expr(rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})")
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Per file with a header: ``n_fields``, the ``places`` of the columns, any ``file_problem``."""
     headers = first_per_key(lines.where("line_no = 1"), "file_name", "line_id")
     wanted = F.lit(list(VOTE_COLUMNS))
+    renamed = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair))
+    renamed = renamed.cast("map<string,string>")
     lacking = F.array_except(wanted, "names")
     problem = F.when(has_open_quote(F.col("fields")), "open quote in header").when(
         F.size(lacking) > 0, F.concat(F.lit("header lacks "), F.array_join(lacking, ", "))
@@ -41,6 +45,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     return (
         headers.withColumn("fields", csv_fields(_line()))
         .withColumn("names", F.transform("fields", unquote))
+        .withColumn("names", F.transform("names", lambda name: F.coalesce(renamed[name], name)))
         .select(
             "file_name",
             F.size("names").alias("n_fields"),
@@ -52,17 +57,21 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_vote_lines(lines: DataFrame) -> DataFrame:
+def parse_vote_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Every data line with its typed values, and a ``problem`` if it is rejected.
 
     Blank lines and sound headers are left out. All lines of a rejected file, its header too,
-    carry the reason in ``file_problem`` as well.
+    carry the reason in ``file_problem`` as well. ``aliases`` maps further header names to those of
+    :data:`VOTE_COLUMNS`.
     """
+    aliases = aliases or {}
+    if unknown := sorted(set(aliases.values()) - set(VOTE_COLUMNS)):
+        raise ValueError(f"{unknown} are not among the vote columns {list(VOTE_COLUMNS)}")
     names = list(VOTE_COLUMNS.values())
     texts = F.transform("places", lambda place: unquote(F.get("fields", place)))
     file_problem = F.when(F.col("n_fields").isNull(), "no header").otherwise(F.col("file_problem"))
     split = (
-        lookup_join(lines, file_layouts(lines), "file_name", "line_id")
+        lookup_join(lines, file_layouts(lines, aliases), "file_name", "line_id")
         .where((F.trim(_line()) != "") & ((F.col("line_no") != 1) | file_problem.isNotNull()))
         .withColumn("fields", csv_fields(_line()))
         .withColumn("texts", texts)
