@@ -6,7 +6,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,7 @@ from skysift.plans import (
     imaging,
     ingest,
     labelling,
+    review,
     scoring,
     study,
     training,
@@ -41,6 +42,7 @@ _MODULES = (
     training,
     scoring,
     evaluation,
+    review,
     study,
     streams,
 )
@@ -49,13 +51,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help texts come from the jobs themselves."""
     parser = argparse.ArgumentParser(prog="skysift", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--out-dir", help="folder to keep tables and reports in")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
@@ -98,12 +101,12 @@ def _job_options(job: Callable, given: argparse.Namespace) -> dict:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job named on the command line and return the exit status."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("skysift").setLevel(logging.INFO)
-    spark, job = build_session(), JOBS[given.job]
+    spark, job = build_session(), jobs[given.job]
     try:
         options = _job_options(job, given)
         if "out_dir" in inspect.signature(job).parameters:

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skysift.functions.columns import name_at
 from skysift.operators.ranking import first_per_key
 from skysift.operators.scaling import Scaler, feature_vector
 from skysift.operators.skew import salted_join
@@ -26,6 +25,13 @@ def with_first_features(scores: DataFrame, feature_rows: DataFrame) -> DataFrame
     return salted_join(scores, first_per_key(feature_rows, "objid", "row_no"), "objid", "score_id")
 
 
+def priority(priorities: Sequence[tuple[str, str]] = ERROR_PRIORITIES) -> Column:
+    """The place of a mistake among the ``priorities``, from 1; any other kind comes after them."""
+    kinds = F.lit([list(pair) for pair in priorities])
+    place = F.array_position(kinds, F.array("y_true", "y_pred"))
+    return F.when(place > 0, place).otherwise(len(priorities) + 1).cast("int")
+
+
 def priority_examples(
     errors: DataFrame,
     n_examples: int,
@@ -33,28 +39,30 @@ def priority_examples(
     priorities: Sequence[tuple[str, str]] = ERROR_PRIORITIES,
 ) -> DataFrame:
     """The first error by ``order`` of each of the ``n_examples`` most telling kinds that occur."""
-    kinds = F.lit([list(pair) for pair in priorities])
-    priority = F.array_position(kinds, F.array("y_true", "y_pred")).cast("int")
-    listed = errors.withColumn("priority", priority).where("priority > 0")
+    rated = errors.withColumn("priority", priority(priorities))
+    listed = rated.where(F.col("priority") <= len(priorities))
     return first_per_key(listed, "priority", order).orderBy("priority").limit(n_examples)
 
 
+def ranked(scaler: Scaler, n_features: int) -> dict[str, Column]:
+    """Arrays of a row's features furthest from the training mean, their values and z-scores."""
+    values = feature_vector(scaler.features)
+    entries = F.transform(
+        F.arrays_zip(scaler.scaled().alias("z"), values.alias("value")),
+        lambda pair, place: F.struct(-F.abs(pair["z"]), place.alias("place"), pair.alias("pair")),
+    )
+    top, names = F.slice(F.sort_array(entries), 1, n_features), F.lit(list(scaler.features))
+    return {
+        "top_features": F.transform(top["place"], lambda place: names[place]),
+        "feature_values": top["pair"]["value"],
+        "z_scores": top["pair"]["z"],
+    }
+
+
 def unusual_features(rows: DataFrame, scaler: Scaler, n_features: int) -> DataFrame:
     """For each row, its features furthest from the training mean, ranked within the row."""
-    entries = ", ".join(
-        f"struct(-abs(z_scores[{at}]) AS closeness, {at} AS place)"
-        for at in range(len(scaler.features))
-    )
-    top = F.posexplode(F.expr(f"slice(sort_array(array({entries})), 1, {n_features}).place"))
-    place = F.col("place")
-    return (
-        rows.withColumn("z_scores", scaler.scaled())
-        .select("*", top.alias("rank", "place"))
-        .select(
-            *rows.drop(*scaler.features).columns,
-            (F.col("rank") + 1).alias("feature_rank"),
-            name_at(scaler.features, "place").alias("feature"),
-            feature_vector(scaler.features)[place].alias("feature_value"),
-            F.col("z_scores")[place].alias("z_score"),
-        )
+    names = ("feature", "feature_value", "z_score")
+    arrays = (array.alias(name) for name, array in zip(names, ranked(scaler, n_features).values()))
+    return rows.select("*", F.posexplode(F.arrays_zip(*arrays))).select(
+        *rows.drop(*scaler.features).columns, (F.col("pos") + 1).alias("feature_rank"), "col.*"
     )

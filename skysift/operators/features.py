@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.functions.numeric import all_finite, finite_sql
-from skysift.schemas import COLOURS, DERIVED, FEATURES, LABEL, MAGNITUDES
+from skysift.schemas import COLOURS, DERIVED, FEATURES, LABEL, MAGNITUDES, PHOTOMETRY, SPECTROSCOPY
 
 
 def _derive(catalog: DataFrame, usable: Callable[[str], str]) -> DataFrame:
@@ -24,8 +24,16 @@ def with_derived(catalog: DataFrame) -> DataFrame:
     return _derive(catalog, finite_sql)
 
 
+def check_features(features: Sequence[str]) -> None:
+    """Raise unless these are distinct measurements; votes would give the label away."""
+    known = (*PHOTOMETRY, *SPECTROSCOPY, *DERIVED)
+    if not 0 < len(features) == len(set(features) & set(known)):
+        raise ValueError(f"features must be one or more of {list(known)}, each named once")
+
+
 def measured_rows(catalog: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Ids, features and label of the rows whose features are all finite, labelled or not."""
+    check_features(features)
     # A bad operand spoils the result and costs the row anyway, so it needs no test of its own.
     rows = _derive(catalog, lambda name: name).selectExpr("row_no", "objid", *features, LABEL)
     return rows.where(all_finite(features))

@@ -180,6 +180,17 @@ def rgb_composites(images: DataFrame) -> DataFrame:
     return map_batches(standard_shaped(images), work, "objid bigint, rgb array<float>")
 
 
+def prepared_composites(images: DataFrame) -> DataFrame:
+    """Replace ``pixels`` that are already prepared by their colour composite ``rgb``."""
+    keep = images.drop("pixels").columns
+
+    def work(batch: pa.RecordBatch):
+        prepared = to_matrix(batch["pixels"]).reshape(-1, *IMAGE_SHAPE)
+        yield {**{name: batch[name] for name in keep}, "rgb": to_rgb(prepared)}
+
+    return map_batches(images, work, extended_schema(images, keep, "rgb array<float>"))
+
+
 def pooled_features(images: DataFrame) -> DataFrame:
     """Block statistics of each standard image, and radial profile and asymmetry of its r band."""
     ring_of_pixel = polar_grid(IMAGE_SIDE)[0] // RING_WIDTH

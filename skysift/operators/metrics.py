@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.numeric import all_finite, over_summary, ratio_or_zero
-from skysift.schemas import CLASSES
+from skysift.operators.ranking import number_in_order
+from skysift.schemas import CLASSES, TABLES
 
 # Probabilities are kept this far from 0 and 1, so that every loss is finite.
 MIN_PROBABILITY = 1e-7
@@ -52,6 +53,13 @@ def counted_scores(scores: DataFrame, classes: Sequence[str] = CLASSES) -> DataF
     return judge(scores.select(*columns), classes).distinct()
 
 
+def as_logged_scores(scores: DataFrame, key: str) -> DataFrame:
+    """Fresh scores in the form of the ``model_scores`` table, numbered by model and ``key``."""
+    stamps = {"score_id": F.col("position") + 1, "scored_at": F.current_timestamp()}
+    numbered = number_in_order(scores, "model_name", key).withColumns(stamps)
+    return numbered.select(*TABLES["model_scores"].names)
+
+
 def errors(judged: DataFrame) -> DataFrame:
     """The wrong predictions, or the confusion counts off the diagonal."""
     return judged.where("y_true <> y_pred")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from skysift.errors import require_positive
 from skysift.functions.draws import DEFAULT_SEED, random_key
 from skysift.functions.numeric import over_summary
-from skysift.operators.execution import collect_bounded, local_table
+from skysift.operators.execution import collect_bounded, local_table, materialize
+from skysift.operators.profile import value_counts
 from skysift.operators.ranking import (
     bucket_spans,
     number_at_random,
@@ -17,6 +18,7 @@ from skysift.operators.ranking import (
     top_per_group,
     with_draw_buckets,
 )
+from skysift.operators.skew import salted_join
 from skysift.schemas import LABEL
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
@@ -105,6 +107,15 @@ def draw_split(
     return SplitRows(rows.withColumn("split", split.otherwise(TRAIN)), counts)
 
 
+def with_more_training(split: SplitRows, rows: DataFrame) -> SplitRows:
+    """The split's held-out rows, and for training all ``rows`` whose object is not held out."""
+    held = split.rows.where(F.col("split") != TRAIN).select(*rows.columns, "split")
+    train = salted_join(rows, held.select("objid"), "objid", "row_no", "left_anti")
+    widened = materialize(held.unionByName(train.withColumn("split", F.lit(TRAIN))))
+    n_train = value_counts(split_part(widened, TRAIN), LABEL)
+    return SplitRows(widened, split.counts | {TRAIN: n_train})
+
+
 def split_part(rows: DataFrame, split: str) -> DataFrame:
     """The rows of one split."""
     return rows.where(F.col("split") == split)

@@ -1,5 +1,7 @@
 """Jobs that turn the catalogue and its images into model-ready training sets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ CLASS_ORDER_TABLE = "models/class_order"
 SCALER_TABLE = "models/scaler"
 
 
-def read_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_complete(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The catalogue rows that have a label and all features."""
-    return complete_rows(read_table(spark, data_dir, "galaxies"))
+    return complete_rows(read_table(spark, data_dir, "galaxies"), features)
 
 
 def read_image_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +45,19 @@ def read_image_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return image_samples(read_spread(spark, data_dir, "cutouts"), labels)
 
 
-def read_fusion_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_fusion_samples(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The standard images as samples, with features and label of the first complete row."""
-    objects = first_per_key(read_complete(spark, data_dir), "objid", "row_no")
+    objects = first_per_key(read_complete(spark, data_dir, features), "objid", "row_no")
     return image_samples(read_spread(spark, data_dir, "cutouts"), objects)
 
 
-def store_features(workspace: Workspace, catalog: DataFrame) -> DataFrame:
+def store_features(
+    workspace: Workspace, catalog: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Write and verify the complete rows of ``catalog`` as ``processed/features``."""
-    rows = complete_rows(catalog)
+    rows = complete_rows(catalog, features)
     (stored, kept), n_read = run_together(
         workspace.spark,
         lambda: write_verified(workspace, FEATURE_TABLE, rows, "row_no", n_kept=F.count("*")),
@@ -60,11 +68,15 @@ def store_features(workspace: Workspace, catalog: DataFrame) -> DataFrame:
 
 
 def feature_store_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    features: tuple[str, ...] = FEATURES,
 ) -> DataFrame:
     """Store the unscaled features, labels and ids of all complete rows, and verify the table."""
     catalog = read_table(spark, data_dir, "galaxies")
-    return store_features(Workspace(spark, out_dir), catalog)
+    return store_features(Workspace(spark, out_dir), catalog, features)
 
 
 def label_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
