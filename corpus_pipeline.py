@@ -32,7 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of five-word shingles, and wordless texts."""
+    """Keep the smallest id of each group linked by 80% of five-word shingles; empty texts stay."""
     groups = link_similar_documents(docs, shingle_words=5, threshold=0.8)
     return _without(docs, groups.where("doc_id != component_id"))
 
