@@ -157,7 +157,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     totals = defaultdict(functools.partial(np.zeros, _N_NGRAMS + _N_SCRIPTS))
     for batch in batches:
         for lang in batch["lang"].unique():
-            texts, counts = batch["text"].filter(pc.equal(batch["lang"], lang)), totals[lang.as_py()]
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            counts = totals[lang.as_py()]
             for rows in chunks(texts, LARGE_CHUNK_BYTES):
                 words = Words(texts[rows])
                 distinct = Groups(words.hashes())

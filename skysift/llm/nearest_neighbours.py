@@ -127,7 +127,7 @@ class Forest:
         return ids[best], distances[best]
 
     def _closest(self, query: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k + 1`` nearest of these points and all that tie with them, with their distances."""
+        """The ``k + 1`` nearest of these points and any that tie, with their distances."""
         offsets = self._points.take(points, axis=0)
         offsets -= query
         distances = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))

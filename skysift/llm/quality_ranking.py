@@ -62,8 +62,8 @@ def rank_quality(
     """Per ``doc_id``: ``strength``, a ``score`` from 0 to 1 that rises with it, and ``kept``.
 
     It learns from ``preferences`` (``winner_id, loser_id``), or else from pairs of a good and a bad
-    document of ``labels`` (``doc_id``, ``quality`` 1 or 0). ``max_pairs`` bounds the sample of pairs
-    that the weights are fitted on; every other figure covers all rows.
+    document of ``labels`` (``doc_id``, ``quality`` 1 or 0). ``max_pairs`` bounds the sample of
+    pairs that the weights are fitted on; every other figure covers all rows.
 
     The weakest ``reject_share`` of ``docs`` is rejected, except that ties at the line are kept. By
     default it is the share that falls below the strength which best parts the labels. Scores are

@@ -40,7 +40,7 @@ def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
 def chunked_udf(
     function: Callable[..., Mapping], schema: str, chunk_bytes: int = SMALL_CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """A struct-valued UDF from a function that maps chunks of its columns, text first, to fields."""
+    """A UDF of structs, from a function that maps chunks of columns, text first, to fields."""
     fields = arrow_schema(schema)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:

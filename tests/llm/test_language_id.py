@@ -28,7 +28,8 @@ def model(spark):
 
 
 def test_mixed_text_is_cut_into_spans(spark, model):
-    parts = [("de", SENTENCES["de"]), ("ru", "по лесу"), ("en", f"{SENTENCES['en']}, " * 2 + "fine")]
+    parts = [("de", SENTENCES["de"]), ("ru", "по лесу")]
+    parts += [("en", f"{SENTENCES['en']}, " * 2 + "fine")]
     text = " 12 ".join(part for _, part in parts)
     loan = SENTENCES["en"].replace("woods", "Wald")
     found = keyed(identify_languages(documents(spark, ["é", text, loan], 1), model), "doc_id")

@@ -29,6 +29,7 @@ def test_pieces_give_back_the_ids_of_the_library(spark, monkeypatch, file_name):
     monkeypatch.setattr(word_cache, "MAX_CACHED_WORDS", 50)
     path = queries.tokenizer_path(file_name)
     texts = [*ODD_TEXTS, "a<|endoftext|>b <|startoftext|> ΟΔΟΣ it 's ́a İ", prose(0, 20_000)]
+    texts += ["<|ENDOFTEXT|>", "J\u030c", "IT'S A.B,c's? X!'re e\u037e K\u212a$5"]
     texts += [prose(seed, seed) for seed in range(80)]
     packed = pack_documents(documents(spark, texts), path, 2, 128, group_bytes=40_000)
     pieces = rows_of(packed.withColumn("token_ids", unpack_ids("token_ids")).orderBy("start"))

@@ -1,7 +1,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 from numpy.testing import assert_allclose
 
 from skysift.llm import queries
