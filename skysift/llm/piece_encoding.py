@@ -11,6 +11,7 @@ Texts are encoded where they are read; nothing is shuffled.
 import functools
 import math
 import re
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -21,11 +22,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skysift.errors import ModelError
-from skysift.llm.texts import LARGE_CHUNK_BYTES, bytes_of, chunked_udf, cut_bytes, text_of
-from skysift.llm.word_cache import ID_TYPE, WordCache, once_per_worker, read_tokenizer
+from skysift.llm.texts import bytes_of, chunked_udf, cut_bytes, text_of
+from skysift.llm.word_cache import (
+    ID_TYPE,
+    TOKENIZED_BYTES,
+    WordCache,
+    once_per_worker,
+    read_tokenizer,
+)
 
 SPACE_MARK = "▁"
-MAX_CACHED_PAIRS = 1 << 18
+MAX_CACHED_PAIRS = 1 << 17
 
 # Tells models apart that normalise text, drop blanks, lack byte pieces or do not merge.
 _PROBE = "  Unbelievably ﬁne   tokenisation,\r\n\t１2 été \U000e0041 "
@@ -35,7 +42,7 @@ _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 def encode_documents(
     docs: DataFrame, model_path: str, add_markers: bool = True, decode_again: bool = False
 ) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, its packed ``token_ids`` and their number ``n_tokens``.
+    """For every row of ``docs``: ``doc_id``, packed ``token_ids`` and their number ``n_tokens``.
 
     ``add_markers`` puts the begin and end ids around each text, and a null or empty text has only
     those. ``decode_again`` adds ``decoded``, the text that the ids stand for. Null and repeated ids
@@ -50,7 +57,7 @@ def encode_documents(
         return found | ({"decoded": codec().decode(ids)} if decode_again else {})
 
     schema = "token_ids binary, n_tokens bigint" + (", decoded string" if decode_again else "")
-    encoded = chunked_udf(encode, schema, LARGE_CHUNK_BYTES // 2)(text_of())
+    encoded = chunked_udf(encode, schema, TOKENIZED_BYTES)(text_of())
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
@@ -97,8 +104,12 @@ class PieceCodec:
                 self._scores[piece], self._ids[piece] = reader.get_score(number), _packed([number])
                 self._opens_word[number] = piece[0] == " "
         merged = [piece for piece in self._scores if len(piece) > 1]
-        if len(self._byte_ids) < 256 or any(re.search("[^ ] |\n", piece) for piece in merged):
-            raise ModelError("the model must have byte pieces, and no piece across words or lines")
+        if len(self._byte_ids) < 256:
+            raise ModelError("the model has no byte pieces to fall back on")
+        # Text can be cut into words between any two characters that no piece holds side by side.
+        self._is_cut = np.ones((256, 256), bool)
+        self._is_cut[:, 0x80:0xC0] = False
+        self._is_cut[*zip(*{pair for piece in merged for pair in pairwise(piece.encode())})] = False
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in merged:
@@ -112,9 +123,8 @@ class PieceCodec:
         texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         data, text_bounds = bytes_of(spaced)
-        # No piece runs from a word into the spaces after it, or across a line feed.
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32) | (data[1:] == 10) | (data[:-1] == 10)
+        is_cut[1:-1] = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._cache.encode(cut_bytes(data, cuts), np.searchsorted(cuts, text_bounds))

@@ -17,7 +17,9 @@ from skysift.llm.texts import bytes_of, cut_bytes
 from skysift.sources import files
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 600_000
+# Together these keep a worker at a few hundred megabytes.
+MAX_CACHED_WORDS = 450_000
+TOKENIZED_BYTES = 1 << 20
 
 
 class WordCache:
@@ -43,7 +45,7 @@ class WordCache:
 
 
 def once_per_worker[T](spark: SparkSession, model: bytes, load: Callable[[bytes], T]) -> Callable:
-    """A function for tasks that gives ``load(model)``, kept from one task of a worker to the next."""
+    """A function for tasks that gives ``load(model)``, kept between the tasks of a worker."""
     shared = spark.sparkContext.broadcast({"model": model})
 
     def loaded() -> T:
