@@ -6,7 +6,6 @@ The number of buckets grows with the corpus, which keeps each of them small, and
 n-gram is, its bucket hears of it only once or twice per chunk.
 """
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -20,13 +19,15 @@ from skysift.llm.texts import LARGE_CHUNK_BYTES, arrow_schema, chunks, text_of
 from skysift.operators.execution import task_count
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
+MAX_BUCKETS_PER_TASK = 32
 
 Columns = Mapping[str, np.ndarray]
 
 
 def bucket_count(spark: SparkSession, n_bytes: int) -> int:
-    """How many buckets the n-grams of that much text need."""
-    return max(task_count(spark), math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
+    """How many buckets the n-grams of that much text need, in equal numbers for all tasks."""
+    n_tasks = task_count(spark)
+    return n_tasks * (1 + n_bytes // (n_tasks * TEXT_BYTES_PER_BUCKET))
 
 
 def deal(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +51,9 @@ def flat(arrays: pa.ChunkedArray) -> np.ndarray:
 
 
 def by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
-    """Group by the column ``bucket``, with a task for each; hashing would pile some up."""
-    return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    """Group by the column ``bucket``, dealing buckets in turn; hashing would pile some up."""
+    n_tasks = max(task_count(rows.sparkSession), n_buckets // MAX_BUCKETS_PER_TASK)
+    return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
 
 
 def compare_in_buckets(

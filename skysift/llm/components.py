@@ -8,6 +8,7 @@ has most of the links. So no task ever holds a node's neighbours or a whole comp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysift.llm.rows import splittable
 from skysift.operators.execution import Store
 
 
@@ -32,7 +33,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(name, "smallest")
+    return splittable(edges.groupBy("node").agg(F.min("root")).toDF(name, "smallest"), name)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

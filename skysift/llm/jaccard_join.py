@@ -2,9 +2,9 @@
 
 No link is lost, and a large group of copies is never expanded into its pairs:
 
-1. Spark brings equal shingles together and tells each document which of its own occur elsewhere.
-   Most documents share too few to reach the threshold with anyone, and are done.
-2. Of documents that are interchangeable, such as exact copies, one stands for all.
+1. Spark brings equal shingles together and tells each document how many of its own occur
+   elsewhere. Most documents share too few to reach the threshold with anyone, and are done.
+2. Of documents with the same set, one stands in for all.
 3. The others are dealt into small shards, similar ones together, and each shard's inverted lists
    are searched by DivideSkip. A search skips the documents that its query is already linked with.
 4. Two similar documents share one of their rarest shingles. By those, a document visits every
@@ -24,22 +24,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysift.errors import require_positive
-from skysift.llm.buckets import compare_in_buckets, flat, nest
+from skysift.llm.buckets import compare_in_buckets, flat
 from skysift.llm.components import connected_components
 from skysift.llm.divide_skip import InvertedLists
-from skysift.llm.hashing import Groups, RollingHash, mix, ranges, run_starts, running_total
-from skysift.llm.rows import identified
-from skysift.llm.texts import Words
+from skysift.llm.hashing import Groups, RollingHash, ranges, run_starts, running_total
+from skysift.llm.rows import identified, splittable
+from skysift.llm.texts import Words, chunked_udf, text_of
 from skysift.operators.execution import Store, materialize, scratch_tables
+from skysift.operators.membership import KeyList
 from skysift.operators.skew import grouped_on_all_tasks
 
 # A shard is full at about this many documents or shingles, and so is a party of its visitors.
 SHARD_DOCS = 256
 SHARD_SHINGLES = 500_000
 
-# One finding of each document is the size of its set; the others are shared shingles.
-_NO_SIZE = -1
-
 
 def link_similar_documents(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
@@ -58,13 +56,14 @@ def link_similar_documents(
         raise ValueError(f"a similarity threshold cannot be {threshold}")
     docs = identified(docs.select("doc_id", "text"), "doc_id", "text")
     with scratch_tables(docs.sparkSession) as store:
-        sets = store(_shared_shingles(docs, shingle_words, least))
-        twins = store(_twins(sets, least))
+        sizes = store(_count_shared(docs, shingle_words))
+        hopeful = sizes.where(F.col("n_shared") >= F.greatest(_share_of_set(least), F.lit(1)))
+        sets = store(_shingle_sets(KeyList(hopeful.select("doc_id")).listed(docs), shingle_words))
+        twins = store(_twins(sets))
         distinct = sets.join(twins.where("doc_id = stand_in"), "doc_id", "left_semi")
-        records = store(_with_prefixes(distinct.where("shingles IS NOT NULL"), least))
-        roots = _components(_with_shards(records), least, store)
+        roots = _components(_with_shards(store(_with_prefixes(distinct, least))), least, store)
         return materialize(
-            sets.join(twins.join(roots, "stand_in", "left"), "doc_id", "left").select(
+            sizes.join(twins.join(roots, "stand_in", "left"), "doc_id", "left").select(
                 "doc_id",
                 "n_shingles",
                 F.coalesce("root", "stand_in", "doc_id").alias("component_id"),
@@ -72,64 +71,60 @@ def link_similar_documents(
         )
 
 
-def _shared_shingles(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """Per document ``n_shingles``, and the ``shingles`` that others hold, if enough for a link."""
-    above, below = least.as_integer_ratio()
-
-    def per_document(findings: pa.Table) -> pa.Table:
-        doc_ids, sizes = flat(findings["doc_ids"]), flat(findings["sizes"])
-        groups = Groups(mix(doc_ids))
-        is_size = sizes[groups.order] != _NO_SIZE
-        n_shingles, n_shared = sizes[groups.order[is_size]].astype(np.int64), groups.sizes - 1
-        may_link = (below * n_shared >= above * n_shingles) & (n_shared > 0)
-        shared = groups.order[np.repeat(may_link, groups.sizes) & ~is_size]
-        shingles = pa.ListArray.from_arrays(
-            running_total(n_shared * may_link),
-            flat(findings["hashes"])[shared],
-            mask=pa.array(~may_link),
-        )
-        return pa.table(
-            {"doc_id": doc_ids[groups.leaders], "n_shingles": n_shingles, "shingles": shingles}
-        )
-
-    sets = compare_in_buckets(
-        docs,
-        partial(_shared_in_chunk, width=width),
-        _shared_in_bucket,
-        per_document,
-        arrays="hashes array<bigint>, doc_ids array<bigint>, sizes array<int>",
-        schema="doc_id bigint, n_shingles bigint, shingles array<bigint>",
-    )
-    return sets.withColumn("shingles", F.sort_array("shingles"))
-
-
-def _shared_in_chunk(doc_ids: np.ndarray, texts: pa.Array, width: int) -> tuple:
-    """Two holders of a shingle tell its bucket that it is shared; further ones know already."""
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text after text, each distinct shingle, its text, and whether two earlier texts hold it."""
     words = Words(pc.ascii_lower(texts))
     widths = np.clip(words.counts, 1, width)
     at = ranges(words.bounds[:-1], words.counts - widths + 1)
     hashes = RollingHash(words.hashes()).of(at, widths[words.owners[at]])
     owners, order = words.owners[at], Groups(hashes).order
     distinct = order[run_starts(words.within_text(hashes, owners)[order])]
-    is_sent, is_further = np.zeros((2, len(at)), bool)
-    is_further[distinct[2:]] = hashes[distinct[2:]] == hashes[distinct[:-2]]
-    is_sent[distinct] = ~is_further[distinct]
-    sizes = words.per_text(owners[is_sent | is_further]).astype(np.int32)
-    findings = {
-        "doc_ids": np.append(doc_ids, doc_ids[owners[is_further]]),
-        "hashes": np.pad(hashes[is_further].view(np.int64), (len(doc_ids), 0)),
-        "sizes": np.pad(sizes, (0, is_further.sum()), constant_values=_NO_SIZE),
-    }
-    sent = hashes[is_sent]
-    return findings, sent, {"hashes": sent.view(np.int64), "doc_ids": doc_ids[owners[is_sent]]}
-
-
-def _shared_in_bucket(entries: pa.Table) -> dict:
-    hashes = flat(entries["hashes"])
-    groups = Groups(hashes)
-    shared = groups.order[np.repeat(groups.sizes > 1, groups.sizes)]
-    sizes = np.full(len(shared), _NO_SIZE, np.int32)
-    return {"doc_ids": flat(entries["doc_ids"])[shared], "hashes": hashes[shared], "sizes": sizes}
+    is_distinct, is_third = np.zeros((2, len(at)), bool)
+    is_distinct[distinct] = True
+    is_third[distinct[2:]] = hashes[distinct[2:]] == hashes[distinct[:-2]]
+    return hashes[is_distinct], owners[is_distinct], is_third[is_distinct]
+
+
+def _count_shared(docs: DataFrame, width: int) -> DataFrame:
+    """Per document ``n_shingles``, and as ``n_shared`` how many of them others may hold.
+
+    Only half of each hash travels. That can make a count a little too high, but never too low.
+    """
+
+    def in_chunk(doc_ids: np.ndarray, texts: pa.Array) -> tuple:
+        # Two holders tell a shingle's bucket that it is shared; further ones know already.
+        hashes, owners, is_known = _shingles(texts, width)
+        sizes, shared = (np.bincount(of, minlength=len(texts)) for of in (owners, owners[is_known]))
+        sent = hashes[~is_known]
+        entries = {"halves": (sent >> 32).astype(np.int32), "doc_ids": doc_ids[owners[~is_known]]}
+        return {"doc_ids": doc_ids, "sizes": sizes, "shared": shared}, sent, entries
+
+    def in_bucket(entries: pa.Table) -> dict:
+        groups = Groups(flat(entries["halves"]).astype(np.int64) << 32)
+        return {"doc_ids": flat(entries["doc_ids"])[groups.spread(groups.sizes > 1)]}
+
+    def per_document(findings: pa.Table) -> pa.Table:
+        # Each document has one finding from its chunk, and one for every shingle from a bucket.
+        own = findings.filter(pc.is_valid(findings["sizes"]))
+        doc_ids, n_findings = np.unique(flat(findings["doc_ids"]), return_counts=True)
+        order = np.argsort(flat(own["doc_ids"]))
+        sizes, shared = flat(own["sizes"])[order], flat(own["shared"])[order] + n_findings - 1
+        return pa.table({"doc_id": doc_ids, "n_shingles": sizes, "n_shared": shared})
+
+    arrays = "halves array<int>, doc_ids array<bigint>, sizes array<bigint>, shared array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, n_shared bigint"
+    return compare_in_buckets(docs, in_chunk, in_bucket, per_document, arrays, schema)
+
+
+def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
+    def sets(texts: pa.Array) -> dict:
+        hashes, owners, _ = _shingles(texts, width)
+        bounds = running_total(np.bincount(owners, minlength=len(texts)))
+        return {"shingles": pa.ListArray.from_arrays(bounds, hashes.view(np.int64))}
+
+    shingles = F.sort_array(chunked_udf(sets, "shingles array<bigint>")(text_of())["shingles"])
+    found = docs.select(F.col("doc_id").cast("bigint"), shingles.alias("shingles"))
+    return found.withColumn("n_shingles", F.size("shingles").cast("bigint"))
 
 
 def _share_of_set(share: Fraction) -> Column:
@@ -138,22 +133,12 @@ def _share_of_set(share: Fraction) -> Column:
     return F.expr(f"(n_shingles * {above} + {below - 1}) div {below}")
 
 
-def _overlap_of_equals(least: Fraction) -> Column:
-    """The overlap that a document needs with one of its own size; a larger one needs more."""
-    return _share_of_set(2 * least / (1 + least))
-
-
-def _twins(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The ``stand_in`` of each document that may link.
-
-    Documents of one size that share the very same shingles have the same links. If they also link
-    with each other, the smallest id stands in for them.
-    """
-    apart = F.when(F.size("shingles") < _overlap_of_equals(least), F.col("doc_id"))
-    halves = (F.xxhash64(F.lit(seed), "n_shingles", "shingles", apart) for seed in (1, 2))
-    prints = sets.where("shingles IS NOT NULL").select("doc_id", *halves).toDF("doc_id", "a", "b")
+def _twins(sets: DataFrame) -> DataFrame:
+    """The ``stand_in`` of each document: the smallest id with the same set."""
+    halves = (F.xxhash64(F.lit(seed), "shingles") for seed in (1, 2))
+    prints = sets.select("doc_id", *halves).toDF("doc_id", "a", "b")
     smallest = prints.groupBy("a", "b").agg(F.min("doc_id").alias("stand_in"))
-    return prints.join(smallest, ["a", "b"]).select("doc_id", "stand_in")
+    return prints.join(splittable(smallest, "a"), ["a", "b"]).select("doc_id", "stand_in")
 
 
 def _with_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -164,17 +149,18 @@ def _with_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     """
     postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").count().where("count > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     ordered = (
-        postings.join(holders, "shingle")
+        postings.join(splittable(holders, "shingle"), "shingle")
         .repartition("doc_id")
         .groupBy("doc_id", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles"))
+        .agg(rarest_first["shingle"].alias("shingles"))
     )
     n_prefix = F.size("shingles") - _share_of_set(least) + 1
     return ordered.where(n_prefix > 0).withColumns(
         {
             "prefix": F.slice("shingles", 1, n_prefix.cast("int")),
-            "n_core": F.size("shingles") - _overlap_of_equals(least) + 1,
+            "n_core": F.size("shingles") - _share_of_set(2 * least / (1 + least)) + 1,
             "min_hash": F.array_min("shingles"),
             "load": F.greatest(F.lit(SHARD_SHINGLES // SHARD_DOCS), F.size("shingles")),
         }
@@ -188,7 +174,7 @@ def _with_shards(records: DataFrame) -> DataFrame:
     """
     sizes = records.groupBy("min_hash").agg(_parts_needed().alias("n_parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("n_parts")) + 1
-    return records.join(sizes, "min_hash").withColumns(
+    return records.join(splittable(sizes, "min_hash"), "min_hash").withColumns(
         {
             "shard": F.xxhash64("min_hash", part),
             "parent": F.when(part > 1, F.xxhash64("min_hash", F.shiftright(part, 1))),
@@ -210,11 +196,11 @@ def _components(records: DataFrame, least: Fraction, store: Store) -> DataFrame:
     labels = records.join(near.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("component")
     )
-    sizes = near.groupBy(F.col("root").alias("component")).count()
+    sizes = splittable(near.groupBy(F.col("root").alias("component")).count(), "component")
     labels = store(labels.join(sizes, "component", "left").fillna(0, "count"))
     labelled = records.join(labels, "doc_id")
     visits = store(_visits(labelled))
-    parties = visits.groupBy("shard").agg(_parts_needed().alias("n_parties"))
+    parties = splittable(visits.groupBy("shard").agg(_parts_needed().alias("n_parties")), "shard")
     members = labelled.join(parties, "shard").withColumn(
         "party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1))
     )
@@ -241,9 +227,9 @@ def _visits(labelled: DataFrame) -> DataFrame:
     hosts = entries.groupBy("shingle", "shard", "is_core").agg(F.max("rank"))
     hosts = hosts.toDF("shingle", "host", "host_core", "host_rank")
     top = hosts.groupBy("shingle").agg(F.max("host_rank").alias("top_rank"))
+    outranked = entries.join(splittable(top, "shingle"), "shingle").where("rank < top_rank")
     return (
-        entries.join(top, "shingle")
-        .where("rank < top_rank")
+        splittable(outranked, "shingle")
         .join(hosts, "shingle")
         .where("rank < host_rank AND shard != host AND (is_core OR host_core)")
         .selectExpr("doc_id", "load", "host AS shard")

@@ -1,4 +1,4 @@
-"""What counts as one row for the operators that relate rows to each other by id."""
+"""Small steps on tables that the operators share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,15 @@ def identified(table: DataFrame, key: str, *content: str) -> DataFrame:
     return known.groupBy(key).agg(picked.alias("picked")).select("picked.*")
 
 
+def splittable(table: DataFrame, key: str) -> DataFrame:
+    """Hide from Spark that a table is already partitioned by an integer ``key``.
+
+    Spark splits the hot keys of a join only if it shuffles both sides for that very join. It would
+    not when rows are joined with their own totals, and one task would get all rows of a hot key.
+    """
+    return table.withColumn(key, F.col(key).bitwiseXOR(0))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, plus one byte for each so that empty ones count too."""
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
