@@ -88,6 +88,7 @@ def _usable(table: DataFrame) -> DataFrame:
     is_whole = F.size(F.array_compact("embedding")) == F.size("embedding")
     # Spark orders NaN above infinity, so the maximum shows both.
     is_usable = is_whole & (low > -math.inf) & (high < math.inf) & ((low != 0) | (high != 0))
+    # Naming the columns afresh lets Spark tell two uses of one table apart.
     rows = table.selectExpr("bigint(vec_id) AS vec_id", "embedding AS embedding")
     return identified(rows, "vec_id", "embedding").where(is_usable)
 

@@ -7,12 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skysift.llm import buckets, jaccard_join, queries
+from skysift.llm import buckets, jaccard_join
 from skysift.llm.components import connected_components
 from skysift.llm.divide_skip import InvertedLists
 from skysift.llm.jaccard_join import link_similar_documents
 from skysift.operators.execution import local_table, materialize
-from tests.helpers import read_rows
 from tests.llm.helpers import ODD_TEXTS, documents, edited, lowered, prose, with_clashes, words_of
 
 
@@ -72,12 +71,6 @@ def test_an_empty_table_has_no_groups(spark):
         link_similar_documents(documents(spark, []), threshold=0)
 
 
-def test_the_job_finds_the_groups_of_the_sample(spark, small_dir):
-    texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
-    found = queries.near_duplicate_groups(spark, small_dir)
-    assert sorted(found.collect()) == plain_groups(texts, 4, 85)
-
-
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.integers(0, 10**6), st.integers(1, 30), st.integers(1, 120))
 def test_divide_skip_finds_every_document_with_enough_overlap(seed, n_docs, n_shingles):

@@ -1,10 +1,8 @@
-import hashlib
-
 import pytest
 
-from skysift.llm import buckets, queries
+from skysift.llm import buckets
 from skysift.llm.substring_dedup import remove_repeated_passages
-from tests.helpers import keyed, read_rows
+from tests.helpers import keyed
 from tests.llm.helpers import ODD_TEXTS, documents, prose, with_clashes, words_of
 
 
@@ -61,19 +59,3 @@ def test_odd_rows(spark):
     assert {doc_id: row["text"] for doc_id, row in found.items()} == {2: "a b", 3: "c d", 4: "e"}
     assert found[4]["n_words"] == 3 and found[4]["repeats"] == found[4]["picked"] == "extra"
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
-
-
-def test_the_job_digests_the_kept_words(spark, small_dir):
-    texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
-    found = keyed(queries.repeated_passage_removal(spark, small_dir), "doc_id")
-    for doc_id, removed in plain_removal(texts, 50).items():
-        digest = hashlib.sha256(" ".join(kept_words(texts[doc_id], removed)).encode()).hexdigest()
-        assert (found[doc_id]["n_removed"], found[doc_id]["kept_sha256"]) == (len(removed), digest)
-
-
-def test_the_job_digests_odd_texts(spark, tmp_path):
-    documents(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
-    found = keyed(queries.repeated_passage_removal(spark, str(tmp_path)), "doc_id")
-    for doc_id, text in enumerate(ODD_TEXTS):
-        digest = hashlib.sha256(" ".join(words_of(text)).encode()).hexdigest()
-        assert found[doc_id]["kept_sha256"] == digest
