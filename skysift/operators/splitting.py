@@ -108,7 +108,11 @@ def draw_split(
 
 
 def with_more_training(split: SplitRows, rows: DataFrame) -> SplitRows:
-    """The split's held-out rows, and for training all ``rows`` whose object is not held out."""
+    """The split's held-out rows, and for training all ``rows`` whose object is not held out.
+
+    A class that the split does not have could never be tested, and is not added.
+    """
+    rows = rows.where(F.col(LABEL).isin(list(split.counts[TRAIN])))
     held = split.rows.where(F.col("split") != TRAIN).select(*rows.columns, "split")
     train = salted_join(rows, held.select("objid"), "objid", "row_no", "left_anti")
     widened = materialize(held.unionByName(train.withColumn("split", F.lit(TRAIN))))
