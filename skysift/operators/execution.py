@@ -67,7 +67,8 @@ def _store(table: DataFrame, path: str, **options: str) -> DataFrame:
     """Write and reread a table. Nothing needs its shuffle files afterwards, so Spark drops them."""
     spark = table.sparkSession
     keeps_shuffles = spark.conf.get(_RELEASE_SHUFFLES) == "false"
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    if keeps_shuffles:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         table.write.options(**parquet_options(table) | options).parquet(path)
     finally:
