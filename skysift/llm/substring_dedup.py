@@ -37,7 +37,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     """
     require_positive(window_words=window_words)
     docs = identified(docs, "doc_id", "text")
-    repeats = materialize(repeated_windows(docs, window_words))
+    # Runs of word numbers compress so well that Spark might otherwise broadcast them.
+    repeats = materialize(repeated_windows(docs, window_words)).hint("merge")
     cut = chunked_udf(partial(_cut_passages, width=window_words), _CUT)
     result = F.col("removed")
     return (
