@@ -15,7 +15,6 @@ to the threshold with each other without reaching it; even then every task stays
 """
 
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +59,7 @@ def link_similar_documents(
         hopeful = sizes.where(F.col("n_shared") >= F.greatest(_share_of_set(least), F.lit(1)))
         sets = store(_shingle_sets(KeyList(hopeful.select("doc_id")).listed(docs), shingle_words))
         twins = store(_twins(sets))
-        distinct = sets.join(twins.where("doc_id = stand_in"), "doc_id", "left_semi")
+        distinct = KeyList(twins.where("doc_id = stand_in").select("doc_id")).listed(sets)
         roots = _components(_with_shards(store(_with_prefixes(distinct, least))), least, store)
         return materialize(
             sizes.join(twins.join(roots, "stand_in", "left"), "doc_id", "left").select(
@@ -198,16 +197,24 @@ def _components(records: DataFrame, least: Fraction, store: Store) -> DataFrame:
     )
     sizes = splittable(near.groupBy(F.col("root").alias("component")).count(), "component")
     labels = store(labels.join(sizes, "component", "left").fillna(0, "count"))
-    labelled = records.join(labels, "doc_id")
-    visits = store(_visits(labelled))
+    visits = store(_visits(records.join(labels, "doc_id")))
+    visited = KeyList(visits.select("shard").distinct())
+    if not visited.n_keys:
+        return near.toDF("stand_in", "root")
+    # Most sets neither visit nor are visited, and are left out before anything is shuffled.
+    travelling = KeyList(visits.select("doc_id").distinct()).candidates(records).drop("shard")
     parties = splittable(visits.groupBy("shard").agg(_parts_needed().alias("n_parties")), "shard")
-    members = labelled.join(parties, "shard").withColumn(
-        "party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1))
+    members = (
+        visited.candidates(records)
+        .join(labels, "doc_id")
+        .join(parties, "shard")
+        .withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
     )
     visitors = (
         visits.join(parties, "shard")
         .withColumn("party", F.pmod(F.xxhash64("shard", "doc_id"), F.col("n_parties")))
-        .join(labelled.drop("shard"), "doc_id")
+        .join(labels, "doc_id")
+        .join(travelling, "doc_id")
     )
     far = connected_components(_search(members, visitors, least, among_members=False), store)
     return labels.join(far.toDF("component", "root"), "component", "left").select(
