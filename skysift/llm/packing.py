@@ -10,6 +10,7 @@ group is tokenized and packed by one task. That is the only shuffle.
 
 import heapq
 import math
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -21,10 +22,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skysift.errors import require_positive
-from skysift.llm.hashing import ranges, running_total
 from skysift.llm.rows import identified, text_bytes
-from skysift.llm.texts import Words, bytes_of, cut_bytes, text_of
-from skysift.llm.word_cache import ID_TYPE, WordCache, once_per_worker, read_tokenizer
+from skysift.llm.texts import Words, bytes_of, chunks, cut_bytes, text_of, translate
+from skysift.llm.word_cache import (
+    ID_TYPE,
+    TOKENIZED_BYTES,
+    WordCache,
+    once_per_worker,
+    read_tokenizer,
+)
 from skysift.operators.execution import task_count
 
 GROUP_BYTES = 4 << 20
@@ -34,8 +40,9 @@ TEXTS_PER_CALL = 2048
 _PLACE = ("start", "length", "sequence_id", "offset")
 _PIECES = """doc_id bigint, start bigint, length bigint, sequence_id bigint, offset bigint,
     doc_tokens bigint, token_ids binary"""
-# Shows whether a tokenizer lets blanks or neighbouring words change a word's ids.
-_PROBE = " The  cat's\tpaws,\n\n12 3\r\n-- é ́e\x0b<s>\x0cΣ 语言 ."
+_IS_PUNCTUATION = bytes(byte in b".,;:!?#$%&*" for byte in range(256))
+# Shows whether a tokenizer lets case, blanks or neighbouring words change a word's ids.
+_PROBE = " The  CAT'S\tpaws,\n\n12 3\r\n-- é\x0b<s>\x0cΣ 语言 a. b;1 c:) d!! e?' f# g$ h% i&j k*"
 
 
 def pack_documents(
@@ -67,20 +74,21 @@ def pack_documents(
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
-        ids = encoder().encode(group["text"].combine_chunks())
+        texts, encode = group["text"].combine_chunks(), encoder().encode
+        ids = pa.concat_arrays([encode(texts[rows]) for rows in chunks(texts, TOKENIZED_BYTES)])
         data, bounds = bytes_of(pc.binary_join_element_wise(ids, ending, b""))
         tokens, bounds = data.view(ID_TYPE), bounds // ID_TYPE.itemsize
         sizes = np.diff(bounds)
         placed = balance(sizes.tolist(), sequence_length, attention_scale)
         doc, start, length, sequence, offset = np.array(list(placed)).T
-        pieces = tokens[ranges(bounds[doc] + start, length)]
+        pieces = [tokens[at : at + n].tobytes() for at, n in zip(bounds[doc] + start, length)]
         sequence_id = (group["group"][0].as_py() << 32) + sequence
         return pa.table(
             {
                 "doc_id": group["doc_id"].take(doc),
                 **dict(zip(_PLACE, (start, length, sequence_id, offset))),
                 "doc_tokens": sizes[doc],
-                "token_ids": cut_bytes(pieces, running_total(length) * pieces.itemsize, pa.binary()),
+                "token_ids": pieces,
             }
         )
 
@@ -92,7 +100,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     return (
         pieces.groupBy("sequence_id")
@@ -108,7 +116,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def balance(sizes: list[int], capacity: int, attention_scale: float) -> Iterator[tuple]:
-    """Place documents in as few sequences as can be: (document, start, length, sequence, offset)."""
+    """Place documents in the fewest sequences: (document, start, length, sequence, offset)."""
     n_sequences = math.ceil(sum(sizes) / capacity)
     costs, room = np.zeros(n_sequences), np.full(n_sequences, capacity)
     waiting = [(-size, doc) for doc, size in enumerate(sizes)]
@@ -129,18 +137,36 @@ class _Encoder:
     """Encodes word by word through a cache if the tokenizer drops blanks, else text by text."""
 
     def __init__(self, model: bytes):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *apart = self._encode_each([_PROBE, *_PROBE.split()])
-        self._cache = WordCache(self._encode_each) if whole == b"".join(apart) else None
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._cache:
-            return pa.array(list(self._encode_each(texts.to_pylist())), pa.binary())
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._case_matters = "|".join([r"\pM", *(rf"\Q{token.content}\E" for token in added)])
+        self._cache, probe = WordCache(self._encode_each), pa.array([_PROBE])
+        ways = (lambda texts: self._by_word(self._folded(texts)), self._by_word, self._by_text)
+        self.encode = next(way for way in ways if way(probe) == self._by_text(probe))
+
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """The texts with fewer distinct words: in lower case, and with punctuation set apart.
+
+        A text with a combining mark or the name of a special token is left as it is.
+        """
+        data, bounds = bytes_of(pc.ascii_lower(texts))
+        is_mark = translate(data, _IS_PUNCTUATION).view(bool)
+        cuts = np.flatnonzero((data[:-1] - ord("a") < 26) & is_mark[1:]) + 1
+        folded = cut_bytes(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds))
+        is_delicate = pc.match_substring_regex(texts, self._case_matters, ignore_case=True)
+        return pc.if_else(is_delicate, texts, folded)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
         return self._cache.encode(words.strings(np.arange(len(words.starts))), words.bounds)
 
+    def _by_text(self, texts: pa.Array) -> pa.Array:
+        return pa.array(list(self._encode_each(texts.to_pylist())), pa.binary())
+
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_PER_CALL):
             some = texts[at : at + TEXTS_PER_CALL]
