@@ -53,9 +53,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # Parsing again costs less than storing all text and reading it back.
     lines = chunked_udf(_candidate_lines, "lines array<string>")(text_of("html"))["lines"]
     staying = F.zip_with("lines", "verdict.stays", lambda line, stays: F.when(stays, line))
+    # Verdicts grow with the pages, but compress so well that Spark might broadcast them.
     return (
         pages.select("page_id", "url", lines.alias("lines"))
-        .join(verdicts, "page_id")
+        .join(verdicts.hint("merge"), "page_id")
         .withColumn("blocks", F.array_compact(staying))
         .select("page_id", "url", "blocks", "partner_id", "verdict.n_shared")
     )
