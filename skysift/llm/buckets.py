@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from skysift.llm.hashing import Groups, mix, run_starts
 from skysift.llm.rows import text_bytes
-from skysift.llm.texts import LARGE_CHUNK_BYTES, arrow_schema, chunks, text_of
+from skysift.llm.texts import arrow_schema, chunks, limit_batches, release_memory, text_of
 from skysift.operators.execution import task_count
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
-MAX_BUCKETS_PER_TASK = 32
+TEXT_BYTES_PER_CHUNK = 2 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
+MAX_BUCKETS_PER_TASK = 64
 
 Columns = Mapping[str, np.ndarray]
 
@@ -71,6 +72,7 @@ def compare_in_buckets(
     and returns further findings. Findings go back in the same way, dealt by their ``doc_ids``, and
     ``per_document`` makes rows of ``schema`` from them. ``arrays`` declares the columns of both.
     """
+    limit_batches(docs.sparkSession)
     n_buckets = bucket_count(docs.sparkSession, text_bytes(docs))
     blocks = f"bucket int, is_finding boolean, {arrays}"
     fields = arrow_schema(blocks)
@@ -84,12 +86,14 @@ def compare_in_buckets(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"], LARGE_CHUNK_BYTES):
+            release_memory()
+            for rows in chunks(batch["text"], TEXT_BYTES_PER_CHUNK):
                 doc_ids, texts = batch[rows].columns
                 findings, hashes, entries = in_chunk(doc_ids.to_numpy(), texts)
                 yield from (dealt(entries, hashes), dealt(findings))
 
     def compare(rows: pa.Table) -> pa.Table:
+        release_memory()
         findings = in_bucket(rows.filter(pc.invert(rows["is_finding"])))
         passing = rows.filter(rows["is_finding"]).cast(fields)
         return pa.Table.from_batches([*passing.to_batches(), dealt(findings)])

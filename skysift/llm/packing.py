@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from skysift.errors import require_positive
 from skysift.llm.rows import identified, text_bytes
-from skysift.llm.texts import Words, bytes_of, chunks, cut_bytes, text_of, translate
+from skysift.llm.texts import Words, bytes_of, chunks, cut_bytes, release_memory, text_of, translate
 from skysift.llm.word_cache import (
     ID_TYPE,
     TOKENIZED_BYTES,
@@ -73,6 +73,7 @@ def pack_documents(
     ending = np.array(end_id, ID_TYPE).tobytes()
 
     def pack(group: pa.Table) -> pa.Table:
+        release_memory()
         group = group.sort_by("doc_id")
         texts, encode = group["text"].combine_chunks(), encoder().encode
         ids = pa.concat_arrays([encode(texts[rows]) for rows in chunks(texts, TOKENIZED_BYTES)])

@@ -1,17 +1,20 @@
 """How tasks see text: in Arrow chunks of bounded size, with words as offsets into their bytes."""
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skysift.llm.hashing import hash_spans, mix, ranges
+from skysift.session import SQL_DEFAULTS
 
 # Work on single documents is quickest in chunks that fit the processor's cache. Work that is
 # shared between the documents of a chunk, such as counting before a shuffle, gains from more.
@@ -19,6 +22,20 @@ SMALL_CHUNK_BYTES = 1 << 19
 LARGE_CHUNK_BYTES = 1 << 22
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have text reach Python in short batches, unless the session has chosen their size."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, SQL_DEFAULTS[setting])
+
+
+def release_memory() -> None:
+    """Hand back what a reused worker's allocators still hold, so that peaks do not add up."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_of(name: str = "text") -> Column:
     """A text column as tasks need it: empty for null, and with broken UTF-8 replaced."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
@@ -41,9 +58,11 @@ def chunked_udf(
     function: Callable[..., Mapping], schema: str, chunk_bytes: int = SMALL_CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A UDF of structs, from a function that maps chunks of columns, text first, to fields."""
+    limit_batches(SparkSession.active())
     fields = arrow_schema(schema)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
+        release_memory()
         batches = [
             pa.record_batch(function(*(column[rows] for column in columns)), schema=fields)
             for rows in chunks(columns[0], chunk_bytes)

@@ -48,7 +48,7 @@ def tangled_corpus() -> dict[int, str | None]:
 @pytest.mark.parametrize(("width", "percent", "shard_docs"), [(4, 85, 4), (2, 55, 256)])
 def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, width, percent, shard_docs):
     monkeypatch.setattr(jaccard_join, "SHARD_DOCS", shard_docs)
-    monkeypatch.setattr(buckets, "LARGE_CHUNK_BYTES", 8000)
+    monkeypatch.setattr(buckets, "TEXT_BYTES_PER_CHUNK", 8000)
     texts = tangled_corpus()
     found = link_similar_documents(documents(spark, texts.items()), width, percent / 100)
     assert sorted(found.collect()) == plain_groups(texts, width, percent)

@@ -24,7 +24,7 @@ def kept_words(text: str | None, removed: set[int]) -> list[str]:
 
 @pytest.mark.parametrize(("width", "chunk_bytes"), [(1, 500), (5, 500), (5, 1 << 22)])
 def test_removal_equals_a_plain_search(spark, monkeypatch, width, chunk_bytes):
-    monkeypatch.setattr(buckets, "LARGE_CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(buckets, "TEXT_BYTES_PER_CHUNK", chunk_bytes)
     texts = [prose(seed, seed, 4) for seed in range(60)] + ODD_TEXTS * 2 + ["a b " * 40] * 30
     texts = {doc_id * 37 % 211 - 50: text for doc_id, text in enumerate(texts)}
     found = keyed(remove_repeated_passages(documents(spark, texts.items()), width), "doc_id")
