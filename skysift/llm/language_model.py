@@ -70,7 +70,8 @@ def score_documents(
         cut = rows.toDF("doc_ids", "is_training", "texts").mapInArrow(_cut_chunks, _CHUNKS)
         numbered = cut.withColumn("chunk", F.monotonically_increasing_id())
         corpus = store(numbered, **_COMPACT, **{"parquet.block.row.count.limit": "2"})
-        n_chunks, n_bytes = corpus.agg(F.count("*"), F.sum("n_bytes")).first()
+        scan_task, place = F.shiftright("chunk", 33), F.col("chunk") % 2**33
+        n_chunks, n_bytes, stride = corpus.agg(F.count("*"), F.sum("n_bytes"), F.max(place)).first()
         n_buckets = bucket_count(spark, n_bytes or 0)
         # The longest n-grams make the largest shuffle, so they go first, while least is stored.
         counts = [
@@ -83,8 +84,10 @@ def score_documents(
             return _score_chunk(chunk, replies, n_buckets, smoothing, *totals)
 
         n_tasks = max(task_count(spark), n_chunks // CHUNKS_PER_TASK)
+        # Chunks are few and large, so they are dealt in turn; hashing would pile some up.
+        task = ((scan_task * ((stride or 0) + 1) + place) % n_tasks).cast("int")
         texts, replies = (
-            side.repartition(n_tasks, "chunk").groupBy("chunk")
+            side.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "chunk")
             for side in (corpus, reduce(DataFrame.union, counts))
         )
         return materialize(texts.cogroup(replies).applyInArrow(score, _SCORES))
@@ -231,7 +234,10 @@ class _BackoffAutomaton:
                 source, shorter, is_arc = own[context], own[rest], longer.counts > 0
         labels, targets, arc_weights = map(np.concatenate, zip(*arcs))
         order = Groups(labels << 63 - int(labels.max()).bit_length()).order
-        self._labels, self._targets, self._weights = labels[order], targets[order], arc_weights[order]
+        self._labels, self._targets = labels[order], targets[order]
+        self._weights = arc_weights[order]
+        n_arcs = np.bincount(self._labels // self._n_symbols, minlength=len(self._failure))
+        self._last_arc = np.cumsum(n_arcs) - 1
 
     def traverse(self, symbols: np.ndarray) -> np.ndarray:
         """The log10 probability of each symbol after those before it.
@@ -247,7 +253,10 @@ class _BackoffAutomaton:
             while len(lanes):
                 at, state = starts[lanes] + step, states[lanes]
                 label = state * self._n_symbols + symbols[at]
-                arc = np.searchsorted(self._labels, label, "right") - 1
+                # Most states have a single arc, and need no search.
+                arc = self._last_arc[state]
+                other = np.flatnonzero(self._labels[arc] != label)
+                arc[other] = np.searchsorted(self._labels, label[other], "right") - 1
                 found = self._labels[arc] == label
                 states[lanes] = np.where(found, self._targets[arc], self._failure[state])
                 if step >= 0:
