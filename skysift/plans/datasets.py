@@ -24,6 +24,7 @@ from skysift.sources.workspace import Workspace
 FEATURE_TABLE = "processed/features"
 CLASS_ORDER_TABLE = "models/class_order"
 SCALER_TABLE = "models/scaler"
+LOGGED_CLASSES = 100
 
 
 def read_complete(
@@ -151,11 +152,17 @@ def scaled_training_sets(
 
 
 def image_label_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Label every standard image by its object's last complete row; writes ``images/labels``."""
+    """Label every standard image by its object's last complete row.
+
+    Writes ``images/labels``, and its rows per label as ``reports/image_classes``. The log names the
+    commonest labels.
+    """
     ids = standard_ids(read_spread(spark, data_dir, "cutouts"))
     workspace = Workspace(spark, out_dir)
     stored = workspace.write("images/labels", ids.join(read_image_labels(spark, data_dir), "objid"))
-    workspace.report("image_labels", classes=value_counts(stored, LABEL))
+    counts = stored.groupBy(LABEL).count().toDF(LABEL, "n_rows")
+    commonest = workspace.write("reports/image_classes", counts).orderBy(F.desc("n_rows"), LABEL)
+    workspace.report("image_labels", classes=dict(commonest.take(LOGGED_CLASSES)))
     return stored
 
 
