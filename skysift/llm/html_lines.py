@@ -9,7 +9,8 @@ from typing import NamedTuple
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
 
 # Element names of the HTML standard, by what they mean for the text inside them.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p li dt dd td th caption figcaption blockquote pre".split())
 AROUND_TEXT = frozenset("nav aside footer form menu dialog".split())
 CONTAINERS = frozenset(
     """html body main article section header div center address details summary figure fieldset
@@ -24,8 +25,14 @@ FURNITURE_NAMES = frozenset(
     navigation newsletter notice pagination popup promo related share sidebar social sponsor
     sponsored subscribe""".split()
 )
+# In a longer name, such as "sidebar-right", these may also describe the layout of a whole page.
+LAYOUT_NAMES = frozenset("menu nav navbar navigation sidebar".split())
+# Accessibility roles of controls; as parts of a class they would say too little.
+CONTROL_ROLES = frozenset("alertdialog dialog menubar search toolbar".split())
 
 _BLOCKS = PROSE | AROUND_TEXT | CONTAINERS
+_CERTAIN_FURNITURE = (AROUND_TEXT - {"form"}) | NOT_TEXT
+_AROUND_ARTICLE = FURNITURE_NAMES | {"header"}
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
         | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -34,8 +41,12 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-# A class such as "has-sidebar" describes the layout around an article, not a sidebar.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
+# A class such as "has-sidebar" or "comments-open" describes an article, and names no furniture.
+_DESCRIPTION = re.compile(
+    r"(?:^|-)(?:has|with|no|category|tag)-|-(?:open|closed|enabled|disabled)$"
+)
+# Generated names, such as "sc-bAdXk", are not made of words.
+_CAMEL_CASE = re.compile(r"[A-Za-z][a-z]++(?:[A-Z][a-z]++)++")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -52,10 +63,22 @@ def visible_lines(page: str) -> list[Line]:
     """The page's lines in order, with references decoded and white space made single spaces.
 
     Any string is accepted, in time linear in its length. Unclosed elements end with their parent.
+
+    Some sites put the whole page into a form, or into a box that is named after its sidebar. If
+    that leaves nothing but links, such wrappers around the first article or title do not count.
     """
-    lines, parts, n_linked = [], [], 0
-    # Per open element: its name, its zone, and the block that its text belongs to.
-    stack, n_open = [("", BODY, "")], Counter()
+    lines, wrappers = _read(page, frozenset())
+    if wrappers and all(line.zone == FURNITURE or line.is_link for line in lines):
+        lines, _ = _read(page, wrappers)
+    return lines
+
+
+def _read(page: str, ignored: frozenset[int]) -> tuple[list[Line], frozenset[int]]:
+    """The lines, with the ``ignored`` tags taken as plain boxes, and the wrappers' numbers."""
+    lines, parts, n_linked, wrappers = [], [], 0, frozenset()
+    # Per open element: its name, its zone, the block that its text belongs to, whether it is or
+    # lies in certain furniture, and its tag's number if it may be a wrapper.
+    stack, n_open = [("", BODY, "", False, None)], Counter()
     part_zone, part_block = BODY, ""
 
     def end_line() -> None:
@@ -71,7 +94,7 @@ def visible_lines(page: str) -> list[Line]:
             n_open[stack.pop()[0]] -= 1
 
     pieces = iter([None] * 4 + _MARKUP.split(page))
-    for _, is_closing, name, attributes, text in zip(*[pieces] * 5):
+    for number, (_, is_closing, name, attributes, text) in enumerate(zip(*[pieces] * 5)):
         if name:
             name = name.lower()
             if name in _BLOCKS and parts:
@@ -81,34 +104,70 @@ def visible_lines(page: str) -> list[Line]:
             elif name not in VOID and (name in _BLOCKS or not attributes.endswith("/")):
                 if name in _BLOCKS and stack[-1][2] in PROSE and stack[-1][2] in ("p", name):
                     close(stack[-1][2])
-                _, outer, block = stack[-1]
-                zone = _zone(name, attributes, outer)
-                stack.append((name, zone, name if name in _BLOCKS else block))
+                _, outer, block, is_certain, _ = stack[-1]
+                in_code = n_open["pre"] + n_open["code"] > 0
+                kind = "box" if number in ignored else _kind(name, attributes, outer, in_code)
+                is_certain |= kind == "furniture"
+                block = name if name in _BLOCKS else block
+                wrapper = number if kind == "wrapper" else None
+                stack.append((name, zone := _zone(kind, outer), block, is_certain, wrapper))
                 n_open[name] += 1
+                if name in ("article", "h1") and zone == FURNITURE and not (is_certain or wrappers):
+                    wrappers = frozenset(tag for *_, tag in stack if tag)
         if text:
-            _, zone, block = stack[-1]
+            zone, block = stack[-1][1:3]
             if zone != part_zone and parts:
+                # Furniture inside a line, such as a hidden word, does not break that line.
+                if zone == FURNITURE:
+                    continue
                 end_line()
             parts.append(html.unescape(text))
             part_zone, part_block = zone, block
             n_linked += len(parts[-1].strip()) if n_open["a"] else 0
     end_line()
-    return lines
+    return lines, wrappers
+
 
+def _zone(kind: str, outer: int) -> int:
+    if kind == "main":
+        return max(MAIN, outer)
+    if kind in ("furniture", "wrapper"):
+        return FURNITURE
+    return ARTICLE if kind == "article" and outer != FURNITURE else outer
 
-def _zone(name: str, attributes: str, outer: int) -> int:
-    names = set()
+
+def _kind(name: str, attributes: str, outer: int, in_code: bool) -> str:
+    """One of main, article, box, furniture, and wrapper: furniture unless it holds the page."""
+    labels = []
     if attributes and name not in ("html", "body"):
-        given = dict(_ATTRIBUTE.findall(attributes.lower()))
-        if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
-            return FURNITURE
-        named = " ".join(given.get(key, "") for key in ("class", "id", "role"))
-        names = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", named)))
-        name = "main" if "main" in given.get("role", "") else name
+        given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        roles = given.get("role", "").lower().split()
+        is_hidden = "hidden" in given or _INVISIBLE.search(given.get("style", "").lower())
+        if is_hidden or CONTROL_ROLES.intersection(roles):
+            return "furniture"
+        name = "main" if "main" in roles else name
+        # Classes in code colour its syntax, and a heading's id only repeats its words.
+        if not in_code:
+            anchor = "" if name in HEADINGS else given.get("id", "")
+            labels = [*given.get("class", "").split(), *anchor.split(), *roles]
     if name == "main":
-        return max(MAIN, outer)
+        return name
     # An article's own header holds its title.
-    is_page_header = (name == "header" or "header" in names) and outer != ARTICLE
-    if is_page_header or name in AROUND_TEXT or name in NOT_TEXT or names & FURNITURE_NAMES:
-        return FURNITURE
-    return ARTICLE if name == "article" and outer != FURNITURE else outer
+    around = FURNITURE_NAMES if outer == ARTICLE else _AROUND_ARTICLE
+    is_wrapper = name == "form"
+    for words in map(_words, labels):
+        if named := around.intersection(words):
+            if len(words) == 1 or not named <= LAYOUT_NAMES:
+                return "furniture"
+            is_wrapper = True
+    if name in _CERTAIN_FURNITURE or (name == "header" and outer != ARTICLE):
+        return "furniture"
+    return "wrapper" if is_wrapper else name if name == "article" else "box"
+
+
+def _words(label: str) -> list[str]:
+    """The words of a class, id or role, without their numbering; none if it only describes."""
+    if _CAMEL_CASE.fullmatch(label):
+        label = re.sub("(?=[A-Z])", "-", label)
+    words = [word.rstrip("0123456789") for word in re.findall("[a-z0-9]+", label.lower())]
+    return [] if _DESCRIPTION.search("-".join(words)) else words
