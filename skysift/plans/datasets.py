@@ -16,7 +16,7 @@ from skysift.operators.ranking import first_per_key, last_per_key
 from skysift.operators.samples import image_samples, unpack
 from skysift.operators.scaling import Scaler, feature_vector
 from skysift.operators.splitting import BATCH_SIZE, TRAIN
-from skysift.plans.outputs import write_summaries, write_verified
+from skysift.plans.outputs import write_class_counts, write_summaries, write_verified
 from skysift.schemas import FEATURES, LABEL
 from skysift.sources.tables import read_spread, read_table
 from skysift.sources.workspace import Workspace
@@ -24,7 +24,6 @@ from skysift.sources.workspace import Workspace
 FEATURE_TABLE = "processed/features"
 CLASS_ORDER_TABLE = "models/class_order"
 SCALER_TABLE = "models/scaler"
-LOGGED_CLASSES = 100
 
 
 def read_complete(
@@ -160,9 +159,8 @@ def image_label_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     ids = standard_ids(read_spread(spark, data_dir, "cutouts"))
     workspace = Workspace(spark, out_dir)
     stored = workspace.write("images/labels", ids.join(read_image_labels(spark, data_dir), "objid"))
-    counts = stored.groupBy(LABEL).count().toDF(LABEL, "n_rows")
-    commonest = workspace.write("reports/image_classes", counts).orderBy(F.desc("n_rows"), LABEL)
-    workspace.report("image_labels", classes=dict(commonest.take(LOGGED_CLASSES)))
+    commonest = write_class_counts(workspace, "reports/image_classes", stored)
+    workspace.report("image_labels", classes=commonest)
     return stored
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from skysift.operators.execution import observed, run_together
 from skysift.operators.verification import checksum, verify_stored
+from skysift.schemas import LABEL
 from skysift.sources.workspace import Workspace
 
+LOGGED_CLASSES = 100
+
 
 def write_counted(workspace: Workspace, tables: Mapping[str, DataFrame]) -> list[int]:
     """Store several tables side by side and return their row counts."""
@@ -44,3 +47,9 @@ def write_verified(
 
     stored = workspace.write(name, sent, verify=verify)
     return stored, {figure: seen.get[figure] for figure in figures}
+
+
+def write_class_counts(workspace: Workspace, name: str, labelled: DataFrame) -> dict:
+    """Store the rows per label as a table of any size, and return the commonest for the log."""
+    counts = workspace.write(name, labelled.groupBy(LABEL).count().toDF(LABEL, "n_rows"))
+    return dict(counts.orderBy(counts["n_rows"].desc(), LABEL).take(LOGGED_CLASSES))
