@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from skysift.llm.hashing import Groups, mix, run_starts
 from skysift.llm.rows import text_bytes
-from skysift.llm.texts import arrow_schema, chunks, limit_batches, release_memory, text_of
+from skysift.llm.texts import arrow_schema, chunks, release_memory, text_of
 from skysift.operators.execution import task_count
+from skysift.session import limit_batches
 
 TEXT_BYTES_PER_CHUNK = 2 << 20
 TEXT_BYTES_PER_BUCKET = 4 << 20

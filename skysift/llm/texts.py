@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skysift.llm.hashing import hash_spans, mix, ranges
-from skysift.session import SQL_DEFAULTS
+from skysift.session import limit_batches
 
 # Work on single documents is quickest in chunks that fit the processor's cache. Work that is
 # shared between the documents of a chunk, such as counting before a shuffle, gains from more.
@@ -22,13 +22,6 @@ SMALL_CHUNK_BYTES = 1 << 19
 LARGE_CHUNK_BYTES = 1 << 22
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have text reach Python in short batches, unless the session has chosen their size."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, SQL_DEFAULTS[setting])
-
-
 def release_memory() -> None:
     """Hand back what a reused worker's allocators still hold, so that peaks do not add up."""
     pa.default_memory_pool().release_unused()

@@ -7,6 +7,7 @@ from skysift.errors import require_positive
 from skysift.functions.draws import DEFAULT_SEED
 from skysift.operators.execution import materialize
 from skysift.operators.images import standard_ids
+from skysift.operators.membership import KeyList
 from skysift.operators.neighbours import DEFAULT_PROBES
 from skysift.operators.oversampling import (
     balance_summary,
@@ -15,10 +16,11 @@ from skysift.operators.oversampling import (
     synthetic_samples,
 )
 from skysift.operators.profile import value_counts
-from skysift.operators.samples import image_samples, unpack
+from skysift.operators.samples import decompress, image_samples, unpack
 from skysift.operators.scaling import Scaler
 from skysift.plans.datasets import read_fusion_samples, read_image_labels, read_image_samples
 from skysift.schemas import LABEL
+from skysift.session import limit_image_scans
 from skysift.sources.tables import read_spread, read_table
 from skysift.sources.workspace import Workspace
 
@@ -38,11 +40,13 @@ def minority_neighbours_approx(
 
 def _minority_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
     """The samples of the smaller classes, and the sizes of all; the largest is only counted."""
+    limit_image_scans(spark)
     cutouts = read_spread(spark, data_dir, "cutouts")
     labels = materialize(standard_ids(cutouts).join(read_image_labels(spark, data_dir), "objid"))
     class_sizes = value_counts(labels, LABEL)
     minorities = labels.where(F.col(LABEL).isin(list(minority_sizes(class_sizes))))
-    return image_samples(cutouts, minorities), class_sizes
+    wanted = KeyList(minorities.select("objid")).candidates(cutouts)
+    return image_samples(wanted, minorities), class_sizes
 
 
 def oversample_images(
@@ -85,7 +89,7 @@ def _store_balanced(
 ) -> DataFrame:
     class_sizes = value_counts(samples, LABEL)
     synthetic = synthetic_samples(samples, class_sizes, seed, probes)
-    originals = samples.select("objid", LABEL, "scaled", "packed")
+    originals = decompress(samples.select("objid", LABEL, "scaled", "packed"))
     balanced = originals.unionByName(synthetic, allowMissingColumns=True)
     stored = workspace.write(f"sets/{name}", balanced.withColumn("weight", F.lit(1.0)))
     workspace.report(name, **balance_summary(class_sizes))
