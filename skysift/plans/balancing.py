@@ -91,7 +91,8 @@ def _store_balanced(
     synthetic = synthetic_samples(samples, class_sizes, seed, probes)
     originals = decompress(samples.select("objid", LABEL, "scaled", "packed"))
     balanced = originals.unionByName(synthetic, allowMissingColumns=True)
-    stored = workspace.write(f"sets/{name}", balanced.withColumn("weight", F.lit(1.0)))
+    balanced = balanced.withColumn("weight", F.lit(1.0))
+    stored = workspace.write(f"sets/{name}", balanced, compression="zstd")
     workspace.report(name, **balance_summary(class_sizes))
     return unpack(stored.where("synthetic_no IS NOT NULL").select(*synthetic.columns))
 

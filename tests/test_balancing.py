@@ -1,6 +1,8 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
@@ -138,6 +140,14 @@ def test_synthetic_rows_lie_between_neighbours(spark, any_dir, out_dir, name):
     assert last_report(out_dir, f"balanced_{name}")["before"] == training.sizes
 
 
+def test_the_balanced_set_holds_plain_floats_in_little_room(spark, small_dir, out_dir):
+    balancing.oversample_fusion(spark, small_dir, out_dir)
+    files = list(Path(out_dir, "sets/balanced_fusion").rglob("*.parquet"))
+    packed = [image for file in files for image in pq.read_table(file)["packed"].to_pylist()]
+    assert set(map(len, packed)) == {64 * 64 * 3 * 4}
+    assert sum(file.stat().st_size for file in files) < 0.15 * sum(map(len, packed))
+
+
 def test_a_tiny_class_is_drawn_evenly_and_repeatably(spark):
     vectors = dict(enumerate(np.random.default_rng(1).random((4, 8), np.float32)))
     samples = as_samples(spark, vectors, dict.fromkeys(vectors, "rare"))
