@@ -62,7 +62,7 @@ def oversample_images(
     Writes originals and synthetic rows as ``sets/balanced_images``. Neighbours are exact unless
     ``probes`` is given.
     """
-    samples = read_image_samples(spark, data_dir)
+    samples = read_image_samples(spark, data_dir, sketched=bool(probes))
     workspace = Workspace(spark, out_dir)
     return _store_balanced(workspace, "balanced_images", samples, seed, probes).drop("scaled")
 
@@ -80,7 +80,8 @@ def oversample_fusion(
     Writes originals and synthetic rows as ``sets/balanced_fusion`` and returns the synthetic ones.
     """
     scaler = Scaler.from_table(read_table(spark, data_dir, "saved_scaler"))
-    samples = read_fusion_samples(spark, data_dir).withColumn("scaled", scaler.scaled())
+    samples = read_fusion_samples(spark, data_dir, sketched=bool(probes))
+    samples = samples.withColumn("scaled", scaler.scaled())
     return _store_balanced(Workspace(spark, out_dir), "balanced_fusion", samples, seed, probes)
 
 
